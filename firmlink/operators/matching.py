@@ -266,3 +266,37 @@ def union_stages(ice: DataFrame, rc: DataFrame, fuzzy: DataFrame) -> DataFrame:
         .unionByName(with_stage(rc, "rc"))
         .unionByName(with_stage(fuzzy, "fuzzy"))
     )
+
+
+def iterative_fuzzy_rounds(
+    clients: DataFrame,
+    registry: DataFrame,
+    as_of,
+    folder: str,
+    params: MatchParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Fuzzy rounds until one matches nothing: round r + 1 runs on the rows
+    whose ids no earlier round matched. Output: MATCH_COLUMNS plus
+    ``round``.
+
+    Each round's matches and the shrunken sides are written under
+    ``folder`` and read back, which cuts the lineage, so round r plans as
+    one stage and a lost executor recomputes only the current round.
+    """
+    spark = clients.sparkSession
+    rnd = 0
+    while True:
+        rnd += 1
+        found = fuzzy_match(clients, registry, as_of, params).matches
+        path = f"{folder}/matches/round={rnd}"
+        found.write.mode("overwrite").parquet(path)
+        found = spark.read.parquet(path)
+        if found.limit(1).count() == 0:
+            break
+        clients, registry = residue(clients, registry, found)
+        clients.write.mode("overwrite").parquet(f"{folder}/clients/{rnd}")
+        registry.write.mode("overwrite").parquet(f"{folder}/registry/{rnd}")
+        clients = spark.read.parquet(f"{folder}/clients/{rnd}")
+        registry = spark.read.parquet(f"{folder}/registry/{rnd}")
+    rounds = spark.read.parquet(f"{folder}/matches")
+    return rounds.select(F.col("round").cast("int").alias("round"), *MATCH_COLUMNS)

@@ -152,6 +152,7 @@ def incremental_run(
     as_of: str,
     work_folder: str,
     params: MatchParams = DEFAULT_PARAMS,
+    stop_after: str | None = None,
 ) -> DataFrame:
     """One scheduled run, safe to restart with the same ``as_of``.
 
@@ -163,6 +164,9 @@ def incremental_run(
     A journal table records each finished step, so a rerun after a stop
     resumes where the earlier attempt ended and a rerun after completion
     changes nothing. Returns this run's matches (with stage).
+
+    ``stop_after`` ('staged' or 'history') ends the run right after that
+    step, the way a stopped job would; restart drills use it.
     """
     run_id = _run_id(as_of)
     done = _journal_steps(spark, tables, run_id)
@@ -191,6 +195,8 @@ def incremental_run(
         )
         new_ledger.write.mode("overwrite").saveAsTable(next_ledger)
         _journal(spark, tables, run_id, "staged")
+    if stop_after == "staged":
+        return spark.table(staged)
 
     if "history" not in done:
         # A stop between the append and its journal entry leaves this run's
@@ -201,6 +207,8 @@ def incremental_run(
         if not appended:
             append_by_name(spark.table(staged), tables.history)
         _journal(spark, tables, run_id, "history")
+    if stop_after == "history":
+        return spark.table(staged)
 
     if "ledger" not in done:
         replace_table(spark, spark.table(next_ledger), tables.ledger)

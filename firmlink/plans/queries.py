@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import minhash as mh
 from firmlink.functions import text as tx
-from firmlink.operators import blocking, enrich, ledger, matching, prepare
+from firmlink.operators import blocking, clusters, enrich, estimates, ledger, matching, prepare, reports
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
-from firmlink.plans.jobs import Sources, match_job, prepare_job, prepared_frames
+from firmlink.plans.jobs import RunTables, Sources, incremental_run, match_job, prepare_job
 from firmlink.session import run_database, run_folder
 from firmlink.sources import sinks, tables
+from firmlink.sources.tables import MATCH_COLUMNS
 
 # Match time written by the query entry points; a fixed run time keeps
 # their results reproducible. Its month has no registry data, so the
@@ -367,3 +368,184 @@ def pick_card(spark: SparkSession, folder: str) -> DataFrame:
 def merge_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     clients, keys, pages = _lookups(spark, folder)
     return enrich.merge_enrichment(clients, enrich.picked_cards(keys, pages))
+
+
+# ------------------------------------------------------ scheduled runs
+
+
+def _run_tables(spark: SparkSession, folder: str) -> RunTables:
+    """History and ledger as catalog tables of a fresh database, loaded
+    from the given tables, so a run can append to and replace them."""
+    db = run_database(spark, "run")
+    t = RunTables(f"{db}.matched_pairs", f"{db}.match_trace")
+    _t(spark, folder, "matched_pairs").write.saveAsTable(t.history)
+    _t(spark, folder, "match_trace").write.saveAsTable(t.ledger)
+    return t
+
+
+def incremental_match_run(spark: SparkSession, folder: str) -> DataFrame:
+    t = _run_tables(spark, folder)
+    return incremental_run(spark, Sources.load(spark, folder), t, AS_OF, run_folder(spark, "incremental"))
+
+
+def restart_match_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A run that stops right after appending to the history, then is
+    started again with the same run time; returns the history after it."""
+    t = _run_tables(spark, folder)
+    src = Sources.load(spark, folder)
+    work = run_folder(spark, "restart")
+    incremental_run(spark, src, t, AS_OF, work, stop_after="history")
+    incremental_run(spark, src, t, AS_OF, work)
+    return spark.table(t.history)
+
+
+def append_match_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _run_tables(spark, folder)
+    new = run_cascade(spark, folder).matches  # already written and read back
+    sinks.append_by_name(new, t.history)
+    return spark.table(t.history)
+
+
+def replace_ledger_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = _run_tables(spark, folder)
+    run = run_cascade(spark, folder)
+    new = ledger.update_ledger(spark.table(t.ledger), ledger.best_score_per_pair(run.candidates), run.matches, AS_OF)
+    sinks.replace_table(spark, new, t.ledger)
+    return spark.table(t.ledger)
+
+
+def ledger_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _run_tables(spark, folder)
+    sinks.replace_table(spark, ledger.ledger_cleanup(spark.table(t.ledger), spark.table(t.history)), t.ledger)
+    return spark.table(t.ledger)
+
+
+# ------------------------------------------------------------- reports
+
+
+def match_rate_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_cascade(spark, folder)
+    return reports.match_rate_by_stage(run.matches, run.clients, run.registry)
+
+
+def shared_identifier_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.shared_identifier_report(*_std(spark, folder))
+
+
+def tied_version_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tied_version_report(*_std(spark, folder))
+
+
+def composite_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.composite_key_collisions(_t(spark, folder, "personne_host"))
+
+
+def unknown_court_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unknown_court_report(_t(spark, folder, "signalitique_info"), _t(spark, folder, "villes"))
+
+
+def many_to_many_exact_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.many_to_many_exact_matches(run_cascade(spark, folder).matches)
+
+
+def ice_conflicts_in_rc_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ice_conflicts_in_rc_matches(run_cascade(spark, folder).matches)
+
+
+def unmatched_clients_report(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_cascade(spark, folder)
+    return reports.unmatched_clients_report(run.clients, run.matches, run.candidates)
+
+
+def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    _, keys, pages = _lookups(spark, folder)
+    return reports.enrichment_coverage(keys, enrich.resolve_lookups(keys, pages), enrich.picked_cards(keys, pages))
+
+
+def enriched_match_gain(spark: SparkSession, folder: str) -> DataFrame:
+    enriched = run_cascade(spark, folder, enrich_clients=True).matches
+    plain = run_cascade(spark, folder, enrich_clients=False).matches
+    return reports.enriched_match_gain(enriched, plain)
+
+
+def name_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.name_token_frequency(*_std(spark, folder), k=100)
+
+
+def duplicate_clients_by_ice(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_clients_by_ice(_std(spark, folder)[0])
+
+
+def fuzzy_rivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    best = best_per_client(spark, folder)
+    return reports.fuzzy_rivals_report(best, matching.one_to_one(best, AS_OF))
+
+
+def enrichment_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    _, keys, pages = _lookups(spark, folder)
+    resolved = enrich.resolve_lookups(keys, pages).where(F.col("html").isNotNull())
+    cards = enrich.extract_cards(resolved)
+    return reports.enrichment_consistency(enrich.pick_card(cards), cards)
+
+
+# ------------------------------------------------- entities and rounds
+
+
+def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    edges = clusters.match_edges(run_cascade(spark, folder).matches, _t(spark, folder, "matched_pairs"))
+    return clusters.connected_components(edges)
+
+
+def iterative_fuzzy_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy rounds on the cascade's fuzzy-stage input until a round adds
+    nothing; each round's matches are written before the next round."""
+    run = run_cascade(spark, folder)
+    exact = run.matches.where(F.col("stage").isin("ice", "rc"))
+    clients, registry = matching.residue(run.clients, run.registry, exact)
+    return matching.iterative_fuzzy_rounds(clients, registry, AS_OF, run_folder(spark, "fuzzy_rounds"))
+
+
+# ----------------------------------------------------------- estimates
+
+
+def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, c, r = _name_inputs(spark, folder)
+    return estimates.approx_distinct_names(c, r)
+
+
+def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.score_quantiles(weighted_score(spark, folder))
+
+
+def candidate_volume_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, c, r = _name_inputs(spark, folder)
+    return estimates.candidate_volume_estimate(c, r, 0.5)
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    clients, registry, c, r = _name_inputs(spark, folder)
+    ice = matching.exact_match(clients, registry, "ice", AS_OF)
+    labels = (
+        ice.join(c.select(CLIENT_ID).distinct(), CLIENT_ID, "left_semi")
+        .join(r.select(REGISTRY_ID).distinct(), REGISTRY_ID, "left_semi")
+        .where(F.col("rs_client").isNotNull() & F.col("rs_registry").isNotNull())
+    )
+    return estimates.threshold_sweep(blocking.name_candidates(c, r, 0.5), labels)
+
+
+def learn_score_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Top name candidates of the full standardized sides, labelled 1 when
+    the pair is also linked by the exact ICE or register-key stage."""
+    clients, registry = _std(spark, folder)
+    scored = attach_evidence(spark, folder).select(
+        CLIENT_ID, REGISTRY_ID, (F.lit(1.0) - F.col("jaccardDist")).alias("sim_name"),
+        *[tx.edit_similarity(f"{e}_client", f"{e}_registry").alias(f"sim_{n}")
+          for e, n in (("rc_and_ct", "rc"), ("sigle", "sigle"), ("ice", "ice"))],
+    )
+    confirmed = (
+        matching.exact_match(clients, registry, "ice", AS_OF)
+        .unionByName(matching.exact_match(clients, registry, "rc_and_ct", AS_OF))
+        .select(CLIENT_ID, REGISTRY_ID).distinct().withColumn("label", F.lit(1.0))
+    )
+    features = scored.join(confirmed, [CLIENT_ID, REGISTRY_ID], "left").fillna(0.0, ["label"])
+    return estimates.learn_score_weights(features)
