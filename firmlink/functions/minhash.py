@@ -16,13 +16,16 @@ def _hash_seed(seed: int, i: int) -> int:
     return seed * 1_000_003 + i
 
 
+def _hasher(s: int):
+    # One-argument lambda: F.transform passes (element, index) to a
+    # two-argument one, which would hash positions instead of bigrams.
+    return lambda g: F.xxhash64(F.lit(s), g)
+
+
 def minhash_signature(grams: Column, n: int = 48, seed: int = 17) -> Column:
     """array<bigint> of ``n`` MinHash values of a non-empty string array."""
     return F.array(
-        *[
-            F.array_min(F.transform(grams, lambda g, s=_hash_seed(seed, i): F.xxhash64(F.lit(s), g)))
-            for i in range(n)
-        ]
+        *[F.array_min(F.transform(grams, _hasher(_hash_seed(seed, i)))) for i in range(n)]
     )
 
 

@@ -42,30 +42,50 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return rows.select("skey", "grams", "n").dropDuplicates(["skey"])
 
 
-def _prefix_length(n: F.Column, max_distance: float) -> F.Column:
-    # Jaccard similarity >= t needs a shared token within the first
-    # n - ceil(t * n) + 1 tokens of each set in one global order.
-    t = 1.0 - max_distance
-    return n - F.ceil(n * F.lit(t)).cast("int") + 1
-
-
 def _size_compatible(nc: F.Column, nr: F.Column, max_distance: float) -> F.Column:
     # |A ∩ B| / |A ∪ B| <= min / max, so similarity above t needs min > t * max.
     t = 1.0 - max_distance
     return (F.least(nc, nr) > F.greatest(nc, nr) * F.lit(t)) | (F.lit(t) <= 0)
 
 
+def _min_overlap(n: F.Column, t: float) -> F.Column:
+    # Similarity above t with a partner of any size needs an overlap above
+    # t * n, and (for sets outside the tiny class) at least two tokens.
+    return F.greatest(F.ceil(n * F.lit(t)).cast("int"), F.lit(2))
+
+
+def _token_pairs(pref: F.Column) -> F.Column:
+    """Every (a, b) with a before b in the sorted prefix array."""
+    return F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.size(pref) - 1),
+            lambda i: F.transform(
+                F.slice(pref, i + 1, F.size(pref) - i),
+                lambda y: F.struct(F.element_at(pref, i).alias("a"), y.alias("b")),
+            ),
+        )
+    )
+
+
 def set_pairs_exact(
     sets_c: DataFrame, sets_r: DataFrame, max_distance: float = 0.5
 ) -> DataFrame:
     """(skey_c, skey_r, jaccardDist) for every pair of distinct bigram sets
     with distance strictly below ``max_distance``.
 
-    Prefix filtering: bigrams are ranked rarest first over both sides; two
-    sets can only be that close when their short prefixes share a bigram.
-    Each pair is emitted once, at the first prefix bigram it shares, so no
-    de-duplication shuffle is needed before the exact check.
+    Prefix filtering on token pairs: bigrams are ranked rarest first over
+    both sides. Two sets of sizes n and m at similarity above t share at
+    least a = max(ceil(t n), 2) tokens, so their (n - a + 2)-prefixes share
+    at least two tokens. Each set emits every token pair of its prefix and
+    the join keys on the pair: with 36 * 36 possible bigrams a single-token
+    key has too few values to spread the work, a pair key has about 840
+    thousand. Each set pair is emitted once, at the first two prefix tokens
+    it shares, so no de-duplication shuffle is needed before the exact
+    check. Pairs that can reach the threshold with one shared token (both
+    sets smaller than 1 / t, single bigrams at the default threshold) are
+    found by a separate equality-style join on their only tokens.
     """
+    t = 1.0 - max_distance
     tagged = sets_c.select("skey", "grams").union(sets_r.select("skey", "grams"))
     freq = (
         tagged.select(F.explode("grams").alias("g"))
@@ -75,37 +95,62 @@ def set_pairs_exact(
     # At most MAX_BIGRAMS rows: a global order over them is cheap and bounded.
     ranks = freq.select("g", F.row_number().over(Window.orderBy("f", "g")).alias("rk"))
 
-    def prefixes(sets: DataFrame) -> DataFrame:
+    def ordered(sets: DataFrame) -> DataFrame:
         ranked = sets.select("skey", "n", "grams", F.explode("grams").alias("g")).join(
             F.broadcast(ranks), "g"
         )
+        return ranked.groupBy("skey").agg(
+            F.first("n").alias("n"),
+            F.first("grams").alias("grams"),
+            F.array_sort(F.collect_list("rk")).alias("order"),
+        )
+
+    oc, orr = ordered(sets_c), ordered(sets_r)
+
+    def pair_keys(o: DataFrame) -> DataFrame:
+        pref = F.slice("order", 1, F.least(F.col("n"), F.col("n") - _min_overlap(F.col("n"), t) + 2))
         return (
-            ranked.groupBy("skey")
-            .agg(
-                F.first("n").alias("n"),
-                F.first("grams").alias("grams"),
-                F.array_sort(F.collect_list("rk")).alias("order"),
-            )
-            .withColumn("pref", F.slice("order", 1, _prefix_length(F.col("n"), max_distance)))
-            .select("skey", "n", "grams", "pref", F.explode("pref").alias("rk"))
+            o.where(F.col("n") >= 2)
+            .withColumn("pref", pref)
+            .select("skey", "n", "grams", "pref", F.explode(_token_pairs(F.col("pref"))).alias("k"))
+            .select("skey", "n", "grams", "pref", F.col("k.a").alias("a"), F.col("k.b").alias("b"))
         )
 
-    pc = prefixes(sets_c).alias("c")
-    pr = prefixes(sets_r).alias("r")
+    pc = pair_keys(oc).alias("c")
+    pr = pair_keys(orr).alias("r")
+    shared = F.array_intersect(F.col("c.pref"), F.col("r.pref"))
     cond = (
-        (F.col("c.rk") == F.col("r.rk"))
+        (F.col("c.a") == F.col("r.a"))
+        & (F.col("c.b") == F.col("r.b"))
         & _size_compatible(F.col("c.n"), F.col("r.n"), max_distance)
-        & (F.col("c.rk") == F.array_min(F.array_intersect(F.col("c.pref"), F.col("r.pref"))))
+        & (F.element_at(shared, 1) == F.col("c.a"))
+        & (F.element_at(shared, 2) == F.col("c.b"))
     )
-    return (
-        pc.join(pr, cond, "inner")
+    wide = pc.join(pr, cond, "inner").select(
+        F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"),
+        F.col("c.grams").alias("gc"), F.col("r.grams").alias("gr"),
+    )
+
+    # Tiny sets (n < 1 / t) can reach the threshold with one shared token;
+    # they only ever pair with other tiny sets.
+    def tiny(o: DataFrame) -> DataFrame:
+        small = F.col("n") * F.lit(t) < 1 if t > 0 else F.lit(True)
+        return o.where(small).select("skey", "grams", F.explode("order").alias("rk"))
+
+    tc, tr = tiny(oc).alias("c"), tiny(orr).alias("r")
+    small_pairs = (
+        tc.join(tr, F.col("c.rk") == F.col("r.rk"), "inner")
         .select(
-            F.col("c.skey").alias("skey_c"),
-            F.col("r.skey").alias("skey_r"),
-            jaccard_distance(F.col("c.grams"), F.col("r.grams")).alias("jaccardDist"),
+            F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"),
+            F.col("c.grams").alias("gc"), F.col("r.grams").alias("gr"),
         )
-        .where(F.col("jaccardDist") < F.lit(max_distance))
+        # Pairs sharing two or more tokens come from the token-pair join.
+        .where(F.size(F.array_intersect("gc", "gr")) < 2)
     )
+    pairs = wide.unionByName(small_pairs)
+    return pairs.select(
+        "skey_c", "skey_r", jaccard_distance(F.col("gc"), F.col("gr")).alias("jaccardDist")
+    ).where(F.col("jaccardDist") < F.lit(max_distance))
 
 
 def set_pairs_lsh(
