@@ -21,6 +21,7 @@ from firmlink.plans.jobs import RunTables, Sources, incremental_run, match_job,
 from firmlink.session import run_database, run_folder
 from firmlink.sources import sinks, tables
 from firmlink.sources.tables import MATCH_COLUMNS
+from firmlink.streaming import upserts
 
 # Match time written by the query entry points; a fixed run time keeps
 # their results reproducible. Its month has no registry data, so the
@@ -549,3 +550,36 @@ def learn_score_weights(spark: SparkSession, folder: str) -> DataFrame:
     )
     features = scored.join(confirmed, [CLIENT_ID, REGISTRY_ID], "left").fillna(0.0, ["label"])
     return estimates.learn_score_weights(features)
+
+
+# ----------------------------------------------------------- streaming
+
+
+def stream_latest_client_versions(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_versions")
+    schema = _t(spark, folder, "personne_host").schema
+    stream = upserts.table_stream(spark, folder, schema, "personne_host.parquet")
+    return upserts.latest_client_versions_stream(stream, f"{root}/state", f"{root}/checkpoint").read()
+
+
+def stream_client_ice(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_ice")
+    schema = _t(spark, folder, "identifiant_personne").schema
+    stream = upserts.table_stream(spark, folder, schema, "identifiant_personne.parquet")
+    return upserts.client_ice_stream(stream, f"{root}/state", f"{root}/checkpoint").read()
+
+
+def stream_extract_cards(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_cards")
+    schema = _t(spark, folder, "directory_pages").schema
+    stream = upserts.table_stream(spark, folder, schema, "directory_pages.parquet")
+    return spark.read.parquet(upserts.cards_stream(stream, f"{root}/cards", f"{root}/checkpoint"))
+
+
+def stream_match_new_clients(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_matches")
+    registry = prepare.standardize_registry(_t(spark, folder, "signalitique_info"), _t(spark, folder, "villes"))
+    job = upserts.StreamMatches(spark, root, _t(spark, folder, "identifiant_personne"), registry, AS_OF)
+    schema = _t(spark, folder, "personne_host").schema
+    job.run(upserts.table_stream(spark, folder, schema, "personne_host.parquet"), f"{root}/checkpoint")
+    return job.matches()
