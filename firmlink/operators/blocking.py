@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions.minhash import band_keys, minhash_signature
 from firmlink.functions.text import jaccard_distance, name_features
+from firmlink.session import scratch_root
 
 # Cleaned names keep only a-z and 0-9, so there are at most 36 * 36 distinct
 # bigrams; any table keyed by bigram is bounded by this and safe to broadcast.
@@ -55,13 +56,16 @@ def _min_overlap(n: F.Column, t: float) -> F.Column:
 
 
 def _token_pairs(pref: F.Column) -> F.Column:
-    """Every (a, b) with a before b in the sorted prefix array."""
+    """Every (a, b, jb) with a before b in the sorted prefix array, jb being
+    the 1-based position of b."""
     return F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.size(pref) - 1),
             lambda i: F.transform(
-                F.slice(pref, i + 1, F.size(pref) - i),
-                lambda y: F.struct(F.element_at(pref, i).alias("a"), y.alias("b")),
+                F.sequence(i + 1, F.size(pref)),
+                lambda j: F.struct(
+                    F.element_at(pref, i).alias("a"), F.element_at(pref, j).alias("b"), j.alias("jb")
+                ),
             ),
         )
     )
@@ -112,45 +116,53 @@ def set_pairs_exact(
         return (
             o.where(F.col("n") >= 2)
             .withColumn("pref", pref)
-            .select("skey", "n", "grams", "pref", F.explode(_token_pairs(F.col("pref"))).alias("k"))
-            .select("skey", "n", "grams", "pref", F.col("k.a").alias("a"), F.col("k.b").alias("b"))
+            .select("skey", "n", "order", "pref", F.explode(_token_pairs(F.col("pref"))).alias("k"))
+            .select("skey", "n", "order", "pref", "k.a", "k.b", "k.jb")
         )
 
     pc = pair_keys(oc).alias("c")
     pr = pair_keys(orr).alias("r")
-    shared = F.array_intersect(F.col("c.pref"), F.col("r.pref"))
+
+    def distance(x: str, y: str) -> F.Column:
+        o = F.size(F.array_intersect(F.col(f"{x}.order"), F.col(f"{y}.order")))
+        return F.lit(1.0) - o / (F.col(f"{x}.n") + F.col(f"{y}.n") - o)
+
+    # Overlap needed for similarity above t: o > t (n + m) / (1 + t).
+    need = (F.col("c.n") + F.col("r.n")) * F.lit(t / (1.0 + t))
+    # Conditions run left to right, cheapest first. The exact distance test
+    # is part of the join condition, last, so that no later filter is
+    # pushed into the join ahead of the cheap ones.
     cond = (
         (F.col("c.a") == F.col("r.a"))
         & (F.col("c.b") == F.col("r.b"))
         & _size_compatible(F.col("c.n"), F.col("r.n"), max_distance)
-        & (F.element_at(shared, 1) == F.col("c.a"))
-        & (F.element_at(shared, 2) == F.col("c.b"))
+        # Positional filter: when a and b are the first two shared tokens,
+        # only tokens after b in both sets can add to the overlap.
+        & (F.least(F.col("c.n") - F.col("c.jb"), F.col("r.n") - F.col("r.jb")) + 2 > need)
+        & (F.slice(F.array_intersect(F.col("c.pref"), F.col("r.pref")), 1, 2) == F.array(F.col("c.a"), F.col("c.b")))
+        & (distance("c", "r") < F.lit(max_distance))
     )
     wide = pc.join(pr, cond, "inner").select(
-        F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"),
-        F.col("c.grams").alias("gc"), F.col("r.grams").alias("gr"),
+        F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"), distance("c", "r").alias("jaccardDist"),
     )
 
     # Tiny sets (n < 1 / t) can reach the threshold with one shared token;
     # they only ever pair with other tiny sets.
     def tiny(o: DataFrame) -> DataFrame:
         small = F.col("n") * F.lit(t) < 1 if t > 0 else F.lit(True)
-        return o.where(small).select("skey", "grams", F.explode("order").alias("rk"))
+        return o.where(small).select("skey", "n", "order", F.explode("order").alias("rk"))
 
     tc, tr = tiny(oc).alias("c"), tiny(orr).alias("r")
-    small_pairs = (
-        tc.join(tr, F.col("c.rk") == F.col("r.rk"), "inner")
-        .select(
-            F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"),
-            F.col("c.grams").alias("gc"), F.col("r.grams").alias("gr"),
-        )
+    tiny_cond = (
+        (F.col("c.rk") == F.col("r.rk"))
         # Pairs sharing two or more tokens come from the token-pair join.
-        .where(F.size(F.array_intersect("gc", "gr")) < 2)
+        & (F.size(F.array_intersect(F.col("c.order"), F.col("r.order"))) < 2)
+        & (distance("c", "r") < F.lit(max_distance))
     )
-    pairs = wide.unionByName(small_pairs)
-    return pairs.select(
-        "skey_c", "skey_r", jaccard_distance(F.col("gc"), F.col("gr")).alias("jaccardDist")
-    ).where(F.col("jaccardDist") < F.lit(max_distance))
+    small_pairs = tc.join(tr, tiny_cond, "inner").select(
+        F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"), distance("c", "r").alias("jaccardDist"),
+    )
+    return wide.unionByName(small_pairs)
 
 
 def set_pairs_lsh(
@@ -183,19 +195,17 @@ def set_pairs_lsh(
     first_band = F.array_position(
         F.zip_with(F.col("c.bk"), F.col("r.bk"), lambda x, y: x == y), True
     ) - 1
+    dist = jaccard_distance(F.col("c.grams"), F.col("r.grams"))
+    # The exact distance test goes last in the join condition, after the
+    # cheap band checks, so no later filter is pushed in ahead of them.
     cond = (
         (F.col("c.band") == F.col("r.band"))
         & (F.col("c.key") == F.col("r.key"))
         & (F.col("c.band") == first_band)
+        & (dist < F.lit(max_distance))
     )
-    return (
-        bc.join(br, cond, "inner")
-        .select(
-            F.col("c.skey").alias("skey_c"),
-            F.col("r.skey").alias("skey_r"),
-            jaccard_distance(F.col("c.grams"), F.col("r.grams")).alias("jaccardDist"),
-        )
-        .where(F.col("jaccardDist") < F.lit(max_distance))
+    return bc.join(br, cond, "inner").select(
+        F.col("c.skey").alias("skey_c"), F.col("r.skey").alias("skey_r"), dist.alias("jaccardDist"),
     )
 
 
@@ -213,8 +223,13 @@ def name_candidates(
     Output: numero_personne_host, bilid, rs_client, rs_registry, jaccardDist;
     a repeated input row repeats its pairs.
     """
-    rc = name_rows(clients, "numero_personne_host", stop_words)
-    rr = name_rows(registry, "bilid", stop_words)
+    # Name rows feed the set search and the expansion back to rows, and
+    # each set feeds several branches of the search: checkpointing them
+    # (to the session's shared checkpoint folder) computes the upstream
+    # preparation once and cuts its lineage.
+    scratch_root(clients.sparkSession)
+    rc = name_rows(clients, "numero_personne_host", stop_words).checkpoint()
+    rr = name_rows(registry, "bilid", stop_words).checkpoint()
     sc, sr = _distinct_sets(rc), _distinct_sets(rr)
     if method == "exact":
         pairs = set_pairs_exact(sc, sr, max_distance)
