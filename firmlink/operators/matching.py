@@ -182,7 +182,10 @@ def fuzzy_match(
         params.max_distance, method, seed, params.stop_words,
     )
     top = top_k_candidates(cands, params.top_k)
-    scored = weighted_score(attach_evidence(top, clients, registry), params)
+    # The scored candidates (at most top_k per client) feed both the match
+    # selection and the candidate output: checkpoint them once, so the
+    # candidate search runs once however many outputs are written.
+    scored = weighted_score(attach_evidence(top, clients, registry), params).checkpoint()
     best = best_per_client(scored)
     if params.min_score > 0:
         best = best.where(F.col("score") >= F.lit(params.min_score))
