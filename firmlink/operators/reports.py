@@ -34,18 +34,19 @@ def match_rate_by_stage(matches: DataFrame, clients: DataFrame, registry: DataFr
         "stage", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "clients", "companies")]
     )
     lost_c = (
-        clients.select(CLIENT_ID).where(F.col(CLIENT_ID).isNotNull()).distinct()
-        .join(matches.select(CLIENT_ID), CLIENT_ID, "left_anti")
-        .agg(F.count(F.lit(1)).alias("clients"))
+        clients.select(F.col(CLIENT_ID).alias("id")).where(F.col("id").isNotNull()).distinct()
+        .join(matches.select(F.col(CLIENT_ID).alias("id")), "id", "left_anti")
+        .select(F.lit(1).alias("c"), F.lit(0).alias("r"))
     )
     lost_r = (
-        registry.select(REGISTRY_ID).where(F.col(REGISTRY_ID).isNotNull()).distinct()
-        .join(matches.select(REGISTRY_ID), REGISTRY_ID, "left_anti")
-        .agg(F.count(F.lit(1)).alias("companies"))
-    )
-    none = lost_c.crossJoin(lost_r).select(
-        F.lit("none").alias("stage"), F.col("clients").alias("rows"), "clients", "companies"
-    )
+        registry.select(F.col(REGISTRY_ID).alias("id")).where(F.col("id").isNotNull()).distinct()
+        .join(matches.select(F.col(REGISTRY_ID).alias("id")), "id", "left_anti")
+        .select(F.lit(0).alias("c"), F.lit(1).alias("r"))
+    )
+    none = lost_c.unionByName(lost_r).agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("clients"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("companies"),
+    ).select(F.lit("none").alias("stage"), F.col("clients").alias("rows"), "clients", "companies")
     return staged.unionByName(none)
 
 
