@@ -148,11 +148,12 @@ def set_pairs_exact(
 
     # Tiny sets (n < 1 / t) can reach the threshold with one shared token;
     # they only ever pair with other tiny sets.
-    def tiny(o: DataFrame) -> DataFrame:
+    def tiny(sets: DataFrame) -> DataFrame:
+        # Filter before ordering, so only tiny sets are ranked again.
         small = F.col("n") * F.lit(t) < 1 if t > 0 else F.lit(True)
-        return o.where(small).select("skey", "n", "order", F.explode("order").alias("rk"))
+        return ordered(sets.where(small)).select("skey", "n", "order", F.explode("order").alias("rk"))
 
-    tc, tr = tiny(oc).alias("c"), tiny(orr).alias("r")
+    tc, tr = tiny(sets_c).alias("c"), tiny(sets_r).alias("r")
     tiny_cond = (
         (F.col("c.rk") == F.col("r.rk"))
         # Pairs sharing two or more tokens come from the token-pair join.
