@@ -1,11 +1,15 @@
-"""Connected components of the match graph, as iterated DataFrame joins.
+"""Connected components of a graph, as alternating star contraction.
 
-Nodes are 'c:<client id>' and 'r:<bilid>'; every match is an edge. Labels
-start as the node itself and each round every node takes the smallest label
-among itself and its neighbours (label propagation), until no label
-changes. Each round's labels are checkpointed into the session's checkpoint
-folder, so the plan never grows with the number of rounds and a lost
-executor recomputes one round, not the whole history.
+The graph of a match run has one node per record ('c:<client id>' and
+'r:<bilid>') and one edge per match; ``component_labels`` takes edges between
+any comparable ids. Every round hooks each node's neighbours to the smallest
+node it knows, first its larger neighbours, then its smaller ones. Chains
+halve and stars stay, so rounds grow with the logarithm of a component's
+width. Edges are written once per round to the session's shared folder: the
+plan never grows, and a lost executor recomputes one round. Per-node minima
+are combined before they are shuffled, and the only joins are equi-joins of
+an edge list with one row per node, which adaptive execution splits where a
+node has very many edges.
 """
 
 from __future__ import annotations
@@ -14,52 +18,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
+from firmlink.session import run_folder
 
 
 def match_edges(*links: DataFrame) -> DataFrame:
-    """Distinct undirected edges (src, dst), both directions, of match tables."""
+    """Distinct edges (src, dst) from clients to companies of match tables."""
     pairs = None
     for df in links:
         e = df.where(F.col(CLIENT_ID).isNotNull() & F.col(REGISTRY_ID).isNotNull()).select(
-            F.concat(F.lit("c:"), F.col(CLIENT_ID)).alias("a"),
-            F.concat(F.lit("r:"), F.col(REGISTRY_ID)).alias("b"),
+            F.concat(F.lit("c:"), F.col(CLIENT_ID)).alias("src"),
+            F.concat(F.lit("r:"), F.col(REGISTRY_ID)).alias("dst"),
         )
         pairs = e if pairs is None else pairs.unionByName(e)
-    pairs = pairs.distinct()
-    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
+    return pairs.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(node, cluster, size): cluster is the smallest node of the component.
+def _hook_larger(edges: DataFrame) -> DataFrame:
+    """Attach every node's larger neighbours to the smallest node near it."""
+    both = edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "near")
+    nearest = both.groupBy("node").agg(F.min("near").alias("near"))
+    nearest = nearest.select(F.col("node").alias("low"), F.least("node", "near").alias("root"))
+    return edges.join(nearest, "low").select("high", F.col("root").alias("low")).distinct()
 
-    Runs until no label changes (``max_rounds`` only guards a runaway loop
-    and raises when hit, it never returns partial components).
+
+def _hook_smaller(edges: DataFrame) -> DataFrame:
+    """Attach every node and its smaller neighbours to the smallest of them."""
+    nearest = edges.groupBy("high").agg(F.min("low").alias("root"))
+    moved = edges.join(nearest, "high").where(F.col("low") != F.col("root")).select(F.col("low").alias("high"), "root")
+    return moved.unionByName(nearest).select("high", F.col("root").alias("low")).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, cluster) for every node on an edge of ``edges`` (src, dst).
+
+    cluster is the smallest node of the component. Direction, repeated edges
+    and edges of a node with itself make no difference; edges with a null end
+    are ignored.
     """
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("cluster", F.col("node"))
-    labels = labels.checkpoint()
-    rounds = 0
+    spark = edges.sparkSession
+    folder = run_folder(spark, "components")
+    given = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    given.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct().write.parquet(f"{folder}/0")
+    start = spark.read.parquet(f"{folder}/0")
+    current, state, step = start.where("high != low"), None, 0
     while True:
-        rounds += 1
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "cluster"
-        )
-        new = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("cluster").alias("cluster"))
-            .checkpoint()
-        )
-        changed = (
-            new.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.cluster") != F.col("o.cluster"))
-            .limit(1).count()
-        )
-        labels = new
-        if changed == 0:
+        step += 1
+        _hook_smaller(_hook_larger(current)).write.parquet(f"{folder}/{step}")
+        current = spark.read.parquet(f"{folder}/{step}")
+        before, state = state, current.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == before or state[0] == 0:
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    roots = current.select("low").union(start.where("high = low").select("low")).distinct()
+    alone = roots.join(current, roots.low == current.high, "left_anti")
+    return current.select(F.col("high").alias("node"), F.col("low").alias("cluster")).union(alone.select("low", "low"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, cluster, size): ``component_labels`` with each component's node count."""
+    labels = component_labels(edges)
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster").select("node", "cluster", "size")

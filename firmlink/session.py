@@ -1,31 +1,22 @@
 """Where jobs keep intermediate and output tables.
 
-Jobs cut lineage and stage tables in the shared folder named by the
-session's ``spark.checkpoint.dir``. On a local master with no such setting a
-private folder is created for the session; on a cluster the setting is
-required, because a machine-local folder is not visible to executors.
+Jobs cut lineage and stage tables in the shared folder named by the session's
+``spark.checkpoint.dir``. Where that is unset, they use a folder of the SQL
+warehouse, which the cluster's machines share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (set locally if absent)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for the session's intermediate tables."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="firmlink-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

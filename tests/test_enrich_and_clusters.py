@@ -89,3 +89,20 @@ def test_components_equal_union_find(spark):
     got = {r.node: (r.cluster, r.size) for r in clusters.connected_components(clusters.match_edges(df)).collect()}
     expected = _components([(f"c:{a}", f"r:{b}") for a, b in links])
     assert got == expected
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(i, i + 1) for i in range(1, 200)]
+    hub = [(1000 + i, 5000) for i in range(300)]
+    odd = [(7000, 7000), (None, 3), (8001, 8000), (8000, 8001)]
+    df = spark.createDataFrame(chain + hub + odd, "src long, dst long")
+    got = {r.node: r.cluster for r in clusters.component_labels(df).collect()}
+    assert len(got) == 200 + 301 + 1 + 2
+    assert {got[i] for i in range(1, 201)} == {1}
+    assert {got[i] for i in [*range(1000, 1300), 5000]} == {1000}
+    assert got[7000] == 7000 and got[8001] == 8000
+
+
+def test_components_of_no_edges(spark):
+    df = spark.createDataFrame([], "src long, dst long")
+    assert clusters.component_labels(df).count() == 0
