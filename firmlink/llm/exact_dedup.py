@@ -66,15 +66,17 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "recipes")
-    recipes(docs, id_column, text_column).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    recipes(docs, id_column, text_column).write.parquet(f"{folder}/documents")
+    rows = spark.read.parquet(f"{folder}/documents")
     names = "recipe.proof" if ambiguous_identifiers(rows).take(1) else "recipe.id"
     rows = rows.select("id", "n_points", "text_sha256", F.col(names).alias("recipe"))
     groups = rows.groupBy("recipe").agg(
         F.count("*").alias("group_size"),
         F.min_by("id", F.struct(-F.col("n_points"), "id")).alias("keep_id"),
     )
-    repeated = groups.where("group_size > 1").select("recipe", "group_size", "keep_id")
+    # Written, so that the join shuffles both sides and can split a very large group.
+    groups.where("group_size > 1").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
     return rows.join(repeated, "recipe", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("keep_id", "id").alias("keep_id"),

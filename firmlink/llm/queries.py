@@ -3,13 +3,40 @@ and returns a DataFrame over every row of the table it reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm import exact_dedup, simhash
+from firmlink.llm import encoding, exact_dedup, language, packing, quality, simhash, toxicity, vectors
 from firmlink.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as training sequences of at most 1024 tokens, one row per piece."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_group"
+    )
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(_fold(3) != 1).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    ranker = quality.train_ranker(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    scored = quality.score_documents(docs, ranker)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
 def drop_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
@@ -19,3 +46,25 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints (16 hex digits) and near-duplicate groups of the documents."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document."""
+    return encoding.encode_documents(read_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity and toxic spans of every document, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    tagger = toxicity.train_tagger(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    tagged = toxicity.tag_documents(docs, tagger)
+    return tagged.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    known = language.learn_languages(docs.where(_fold(4) != 2).select("text", "lang"))
+    found = language.identify_documents(docs, known)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")

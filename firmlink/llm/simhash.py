@@ -23,6 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +79,13 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
     """(id, fingerprint long) per document; a null text counts as empty."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": prints.view(np.int64)})
+            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], names=["id", "fingerprint"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
 def _bucket_masks(max_bits: int) -> list[int]:
@@ -160,5 +161,7 @@ def near_duplicates(
     groups = component_labels(links).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(groups, "fingerprint", "left").withColumn("cluster", F.coalesce("cluster", "fingerprint"))
     smallest = labelled.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
-    of_print = labelled.join(smallest, "cluster").select("fingerprint", "component_id")
+    # Written, so that the join shuffles both sides and can split a very common fingerprint.
+    labelled.join(smallest, "cluster").select("fingerprint", "component_id").write.parquet(f"{folder}/components")
+    of_print = docs.sparkSession.read.parquet(f"{folder}/components")
     return rows.join(of_print, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
