@@ -132,6 +132,8 @@ def learn_languages(docs: DataFrame, learning: Learning = Learning(), tokenizer_
 
 def identify(texts: list[str | None], languages: Languages, pieces: PieceTransducer) -> list[tuple[str, float]]:
     """Per text the likeliest language and its probability; (und, 0) without any letter."""
+    if not languages.names:
+        return [(UNKNOWN, 0.0)] * len(texts)
     found = [WORD.findall(lower_in_place(t or "")) for t in texts]
     words = list({w for f in found for w in f})
     place = dict(zip(words, range(len(words))))
@@ -139,7 +141,7 @@ def identify(texts: list[str | None], languages: Languages, pieces: PieceTransdu
     chances = np.concatenate(parts) if parts else None
     out = []
     for text in found:
-        if not languages.names or not any(any(map(str.isalpha, w)) for w in text):
+        if not any(any(map(str.isalpha, w)) for w in text):
             out.append((UNKNOWN, 0.0))
             continue
         total = chances[np.fromiter(map(place.__getitem__, text), np.int64, len(text))].sum(axis=0)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm import encoding, exact_dedup, language, packing, quality, simhash, toxicity, vectors
+from firmlink.llm import encoding, exact_dedup, language, packing, pii, quality, sharding, simhash, toxicity, vectors
 from firmlink.sources.tables import read_table
 
 
@@ -68,3 +68,25 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     known = language.learn_languages(docs.where(_fold(4) != 2).select("text", "lang"))
     found = language.identify_documents(docs, known)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document.
+
+    The counts and ``base_sha256`` cover what the rules found, ``spans`` lists all
+    findings; both write a span as kind:start:end.
+    """
+    docs = read_table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, pii.train_field(docs))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, each of at most 64 MiB of text."""
+    return sharding.assign_shards(read_table(spark, folder, "documents"), 64 << 20, ["doc_id"])

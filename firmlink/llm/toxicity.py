@@ -260,6 +260,13 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return Tagger(tagger.weights, bias, moves, total)
 
 
+def score_summaries(summaries: list[tuple[float, float, float]], tagger: Tagger | None) -> np.ndarray:
+    """The probability that a document is toxic, from each summary; 0 without a tagger."""
+    if tagger is None or not summaries:
+        return np.zeros(len(summaries))
+    return 1 / (1 + np.exp(-np.clip(np.array(summaries) @ tagger.total[:-1] + tagger.total[-1], -30, 30)))
+
+
 def tag_documents(docs: DataFrame, tagger: Tagger | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, score, spans) per document.
 
@@ -272,11 +279,21 @@ def tag_documents(docs: DataFrame, tagger: Tagger | None, id_column: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(tag_texts((t.as_py() for t in batch.column("text")), tagger)) if tagger else [((0, 0, 0), [])] * len(batch)
-            at = np.array([[*s, 1.0] for s, _ in found]).reshape(len(found), 4)
-            score = 1 / (1 + np.exp(-np.clip(at @ tagger.total, -30, 30))) if tagger else np.zeros(len(found))
+            score = score_summaries([s for s, _ in found], tagger)
             spans = pa.array([s for _, s in found], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), spans], names=["id", "score", "spans"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, score double, spans {SPANS}"
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_column)
+
+
+def keep_clean(docs: DataFrame, tagger: Tagger | None, text_column: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose score is below ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = score_summaries([s for s, _ in tag_texts((t.as_py() for t in batch.column(text_column)), tagger)], tagger)
+            yield batch.filter(pa.array(scores < least))
+
+    return docs.mapInArrow(run, docs.schema) if tagger else docs
