@@ -7,9 +7,8 @@ node it knows, first its larger neighbours, then its smaller ones. Chains
 halve and stars stay, so rounds grow with the logarithm of a component's
 width. Edges are written once per round to the session's shared folder: the
 plan never grows, and a lost executor recomputes one round. Per-node minima
-are combined before they are shuffled, and the only joins are equi-joins of
-an edge list with one row per node, which adaptive execution splits where a
-node has very many edges.
+are combined before they are shuffled, and the edges of one node are joined in
+``SPREAD`` parts, so that no task gets all edges of a node with very many.
 """
 
 from __future__ import annotations
@@ -21,6 +20,9 @@ from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
 from firmlink.session import run_folder
 
 
+SPREAD = 16
+
+
 def match_edges(*links: DataFrame) -> DataFrame:
     """Distinct edges (src, dst) from clients to companies of match tables."""
     pairs = None
@@ -33,18 +35,24 @@ def match_edges(*links: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def _join_nearest(edges: DataFrame, nearest: DataFrame, node: str, other: str) -> DataFrame:
+    """Give every edge the ``root`` of its ``node``; its ``other`` end decides the part."""
+    parts = nearest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return edges.withColumn("part", F.pmod(F.xxhash64(other), F.lit(SPREAD)).cast("int")).join(parts, [node, "part"])
+
+
 def _hook_larger(edges: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to the smallest node near it."""
     both = edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "near")
     nearest = both.groupBy("node").agg(F.min("near").alias("near"))
     nearest = nearest.select(F.col("node").alias("low"), F.least("node", "near").alias("root"))
-    return edges.join(nearest, "low").select("high", F.col("root").alias("low")).distinct()
+    return _join_nearest(edges, nearest, "low", "high").select("high", F.col("root").alias("low")).distinct()
 
 
 def _hook_smaller(edges: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     nearest = edges.groupBy("high").agg(F.min("low").alias("root"))
-    moved = edges.join(nearest, "high").where(F.col("low") != F.col("root")).select(F.col("low").alias("high"), "root")
+    moved = _join_nearest(edges, nearest, "high", "low").where(F.col("low") != F.col("root")).select(F.col("low").alias("high"), "root")
     return moved.unionByName(nearest).select("high", F.col("root").alias("low")).distinct()
 
 
