@@ -1,92 +1,53 @@
-"""Keyed tables that micro-batches upsert into, and the streaming jobs.
-
-A ``KeyedTable`` stores rows keyed by one column as Parquet partitions by
-key bucket. A micro-batch reads only the buckets its keys fall in, merges
-them with its rows, and rewrites just those buckets (dynamic partition
-overwrite), so the cost of a batch follows the batch, not the table. Every
-rewritten bucket also gets one marker row, so a bucket whose rows all went
-away is still replaced. Merges are idempotent (a batch replayed after a
-restart gives the same table), which together with the stream checkpoint
-gives each row exactly one effect.
+"""Streaming jobs that keep a table per key up to date.
+
+Every micro-batch appends what it changes to a log: one folder of Parquet files
+per batch, never altered later. The current table is a reduction of the log
+(a client's latest version, its smallest identifier, its newest matches) that
+does not depend on how rows were dealt into batches. A batch that stopped midway
+is written anew under the same number when the stream resumes from its
+checkpoint, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from firmlink.operators import enrich, matching, prepare
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
 
-BUCKET = "_bucket"
-MARKER = "_marker"
+BATCH = "batch"
 
 
-def key_bucket(key: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+class BatchLog:
+    """Rows of ``schema`` appended batch by batch under ``path``."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        # An empty first batch, so that the log can be read before any data arrived.
+        self.write(spark.createDataFrame([], schema), -1)
 
-class KeyedTable:
-    """Rows of ``schema`` keyed by ``key``, upserted bucket by bucket."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch, replacing what an earlier attempt at it left."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 64):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
-        self.stored = StructType(
-            list(schema.fields) + [StructField(MARKER, BooleanType()), StructField(BUCKET, IntegerType())]
-        )
+    def read(self) -> DataFrame:
+        """All rows with the number of their ``batch``."""
+        return self.spark.read.schema(StructType([*self.schema.fields, StructField(BATCH, LongType())])).parquet(self.path)
 
-    def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.stored).parquet(self.path)
-        except AnalysisException:  # nothing written yet
-            return self.spark.createDataFrame([], self.stored)
+    def rows(self) -> DataFrame:
+        return self.read().drop(BATCH)
 
-    def read(self) -> DataFrame:
-        return self._stored().where(~F.col(MARKER)).select(*self.schema.names)
-
-    def upsert(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the rows of every bucket ``batch`` touches by
-        ``merge(old rows of those buckets, batch)``."""
-        b = batch.withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
-        # At most ``buckets`` rows: bounded, safe to broadcast.
-        touched = b.select(BUCKET).distinct()
-        old = self._stored().join(F.broadcast(touched), BUCKET, "left_semi").where(~F.col(MARKER))
-        merged = merge(old.select(*self.schema.names), b.drop(BUCKET)).select(*self.schema.names)
-        rows = merged.select(
-            *self.schema.names, F.lit(False).alias(MARKER), key_bucket(F.col(self.key), self.buckets).alias(BUCKET)
-        )
-        markers = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.lit(True).alias(MARKER), BUCKET,
-        )
-        # Stage first: the merge reads the table it replaces.
-        staged = f"{self.path}__staged/{batch_id}"
-        rows.unionByName(markers).write.mode("overwrite").parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-
-
-def table_stream(
-    spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``glob``,
-    oldest first, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", glob)
-        .parquet(folder)
-    )
+
+def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Stream a Parquet table, one file or a folder of part files, oldest first."""
+    # Spark takes a plain path for a folder; as a pattern it may be a file too.
+    either = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(either)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -95,43 +56,26 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# ------------------------------------------------------------ the jobs
-
+def _each_batch(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
+    """Run ``step`` on every micro-batch of the rows that are there, then stop."""
+    _run(stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-def latest_client_versions_stream(
-    stream: DataFrame, state_path: str, checkpoint: str
-) -> KeyedTable:
-    """Upsert each client's latest version rows as client rows arrive.
-
-    Late rows older than the current latest are dropped by the merge; rows
-    tied with it are added; exact repeats stay single.
-    """
-    spark = stream.sparkSession
-    table = KeyedTable(spark, state_path, CLIENT_ID, stream.schema)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        valid = prepare.latest_client_versions(df)  # drops null ids and unreadable times
-        table.upsert(valid, batch_id, lambda old, new: prepare.latest_client_versions(old.unionByName(new)))
-
-    _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return table
 
+# ------------------------------------------------------------ the jobs
 
-def client_ice_stream(stream: DataFrame, state_path: str, checkpoint: str) -> KeyedTable:
-    """Keep the smallest type-09 identifier per client as identifier rows arrive."""
-    spark = stream.sparkSession
-    schema = StructType([StructField(CLIENT_ID, stream.schema[CLIENT_ID].dataType), StructField("ice", stream.schema["valeur_identifiant"].dataType)])
-    table = KeyedTable(spark, state_path, CLIENT_ID, schema)
 
-    def as_identifiers(rows: DataFrame) -> DataFrame:
-        return rows.select(CLIENT_ID, F.lit(prepare.ICE_TYPE).alias("code_type_identifiant"), F.col("ice").alias("valeur_identifiant"))
+def latest_client_versions_stream(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
+    """Every client's latest version rows after all arrived rows, late ones included."""
+    log = BatchLog(stream.sparkSession, state_path, stream.schema)
+    _each_batch(stream, checkpoint, lambda rows, n: log.write(prepare.latest_client_versions(rows), n))
+    return prepare.latest_client_versions(log.rows())
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = prepare.one_ice_per_client(df)
-        table.upsert(fresh, batch_id, lambda old, new: prepare.one_ice_per_client(as_identifiers(old.unionByName(new))))
 
-    _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return table
+def client_ice_stream(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
+    """Every client's smallest company identifier after all arrived rows."""
+    log = BatchLog(stream.sparkSession, state_path, prepare.one_ice_per_client(stream).schema)
+    _each_batch(stream, checkpoint, lambda rows, n: log.write(prepare.one_ice_per_client(rows), n))
+    return log.rows().groupBy(CLIENT_ID).agg(F.min("ice").alias("ice"))
 
 
 def cards_stream(stream: DataFrame, out_path: str, checkpoint: str) -> str:
@@ -146,52 +90,45 @@ def cards_stream(stream: DataFrame, out_path: str, checkpoint: str) -> str:
 
 
 class StreamMatches:
-    """Exact matches of streamed client versions against a fixed registry."""
+    """Exact matches of streamed client versions against a fixed registry.
 
-    def __init__(self, spark: SparkSession, root: str, identifiers: DataFrame, registry_std: DataFrame, as_of):
+    A batch looks up the current versions of the clients it changes and logs
+    their matches by identifier and by register key, with the clients themselves:
+    a client's newest batch replaces its earlier matches, also by none. Whether
+    a register match counts depends on all identifier matches, so that is decided
+    when the matches are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, identifiers: DataFrame, registry_std: DataFrame, as_of) -> None:
         self.spark, self.root, self.identifiers, self.as_of = spark, root, identifiers, as_of
         registry_std.write.mode("overwrite").parquet(f"{root}/registry")
         self.registry = spark.read.parquet(f"{root}/registry")
-        self.versions: KeyedTable | None = None
-        self.ice: KeyedTable | None = None
+        self.changed = BatchLog(spark, f"{root}/changed", StructType([StructField(CLIENT_ID, StringType())]))
+        no_clients = spark.createDataFrame([], ", ".join(f"{c} string" for c in (CLIENT_ID, "raison_sociale", *matching.EVIDENCE)))
+        self.found = BatchLog(spark, f"{root}/found", self._match(no_clients).schema)
 
-    def rc_path(self) -> str:
-        return f"{self.root}/rc"
+    def _match(self, clients: DataFrame) -> DataFrame:
+        stages = (("ice", "ice"), ("rc", "rc_and_ct"))
+        by_ice, by_rc = (matching.with_stage(matching.exact_match(clients, self.registry, c, self.as_of), s) for s, c in stages)
+        return by_ice.unionByName(by_rc)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        self.versions = KeyedTable(self.spark, f"{self.root}/versions", CLIENT_ID, stream.schema)
-        probe = matching.exact_match(
-            prepare.standardize_clients(self.spark.createDataFrame([], stream.schema), self.identifiers),
-            self.registry, "ice", self.as_of,
-        )
-        self.ice = KeyedTable(self.spark, f"{self.root}/ice", CLIENT_ID, probe.schema)
-        versions, ice = self.versions, self.ice
-
-        def batch(df: DataFrame, batch_id: int) -> None:
-            valid = prepare.latest_client_versions(df)
-            versions.upsert(valid, batch_id, lambda old, new: prepare.latest_client_versions(old.unionByName(new)))
-            changed = valid.select(CLIENT_ID).distinct()
-            current = versions.read().join(changed, CLIENT_ID, "left_semi")
-            fresh = matching.exact_match(
-                prepare.standardize_clients(current, self.identifiers), self.registry, "ice", self.as_of
-            )
-
-            def replace_clients(old: DataFrame, new: DataFrame) -> DataFrame:
-                return old.join(changed, CLIENT_ID, "left_anti").unionByName(new)
-
-            ice.upsert(fresh, batch_id, replace_clients)
-            # The register-key stage excludes every id the ICE stage matched,
-            # on both sides, so it is recomputed from the current tables.
-            all_ice = ice.read()
-            clients = prepare.standardize_clients(versions.read(), self.identifiers)
-            c, r = matching.residue(clients, self.registry, all_ice)
-            rc = matching.exact_match(c, r, "rc_and_ct", self.as_of)
-            rc.write.mode("overwrite").parquet(f"{self.rc_path()}/b={batch_id}")
-
-        _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        versions = BatchLog(self.spark, f"{self.root}/versions", stream.schema)
+
+        def step(rows: DataFrame, batch_id: int) -> None:
+            versions.write(prepare.latest_client_versions(rows), batch_id)
+            arrived = versions.read().where(F.col(BATCH) == batch_id).select(CLIENT_ID).distinct()
+            self.changed.write(arrived, batch_id)
+            current = prepare.latest_client_versions(versions.rows().join(arrived, CLIENT_ID, "left_semi"))
+            self.found.write(self._match(prepare.standardize_clients(current, self.identifiers)), batch_id)
+
+        _each_batch(stream, checkpoint, step)
 
     def matches(self) -> DataFrame:
-        versions = self.spark.read.parquet(self.rc_path())
-        latest = versions.agg(F.max("b")).first()[0]
-        rc = versions.where(F.col("b") == latest).drop("b")
-        return matching.with_stage(self.ice.read(), "ice").unionByName(matching.with_stage(rc, "rc"))
+        """The current matches of all clients, with stage."""
+        newest = self.changed.read().groupBy(CLIENT_ID).agg(F.max(BATCH).alias(BATCH))
+        current = self.found.read().join(newest, [CLIENT_ID, BATCH], "left_semi").drop(BATCH)
+        ice = current.where("stage = 'ice'")
+        clients, companies = matching.matched_ids(ice)
+        rc = current.where("stage = 'rc'").join(clients, CLIENT_ID, "left_anti").join(companies, REGISTRY_ID, "left_anti")
+        return ice.unionByName(rc)
