@@ -31,10 +31,18 @@ def clean_text(c: Column | str) -> Column:
     return F.trim(F.lower(_col(c)))
 
 
-def composite_key(number: Column | str, court: Column | str) -> Column:
-    """Register key: trimmed number then trimmed court code, no separator,
-    lower-cased; null when either part is null."""
-    return F.lower(F.concat(F.trim(_col(number)), F.trim(_col(court))))
+def composite_key(first: Column | str, second: Column | str, separator: str = "", skip_missing: bool = False) -> Column:
+    """Both parts trimmed, joined by ``separator`` and lower-cased.
+
+    Null when a part is null, and with a separator also when one is empty.
+    ``skip_missing`` joins the parts that are there, and is null without any.
+    """
+    parts = [F.trim(_col(first)), F.trim(_col(second))]
+    if separator or skip_missing:
+        parts = [F.nullif(p, F.lit("")) for p in parts]
+    if skip_missing:
+        return F.lower(F.nullif(F.concat_ws(separator, *parts), F.lit("")))
+    return F.lower(F.concat(parts[0], F.lit(separator), parts[1]))
 
 
 def normalize_key(c: Column | str) -> Column:
@@ -123,14 +131,9 @@ def jaccard_distance(a: Column | str, b: Column | str) -> Column:
 
 
 def edit_similarity(a: Column | str, b: Column | str) -> Column:
-    """1 - levenshtein / longer length, in characters; 0.0 when either side
-    is null or empty."""
-    x, y = _col(a), _col(b)
-    return F.when(
-        x.isNull() | y.isNull() | (F.length(x) == 0) | (F.length(y) == 0), F.lit(0.0)
-    ).otherwise(
-        F.lit(1.0) - F.levenshtein(x, y).cast("double") / F.greatest(F.length(x), F.length(y)).cast("double")
-    )
+    """One minus the edit distance as a share of the longer text; 0.0 without any text."""
+    longest = F.nullif(F.greatest(F.length(_col(a)), F.length(_col(b))), F.lit(0))
+    return F.coalesce(1 - F.levenshtein(_col(a), _col(b)) / longest, F.lit(0.0))
 
 
 def digits_to_long(c: Column | str) -> Column:

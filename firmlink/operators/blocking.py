@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions.minhash import band_keys, minhash_signature
 from firmlink.functions.text import jaccard_distance, name_features
+from firmlink.params import DEFAULT_PARAMS, MatchParams
 from firmlink.session import scratch_root
 
 # Cleaned names keep only a-z and 0-9, so there are at most 36 * 36 distinct
@@ -213,53 +214,54 @@ def set_pairs_lsh(
 def name_candidates(
     clients: DataFrame,
     registry: DataFrame,
-    max_distance: float = 0.5,
-    method: str = "exact",
-    seed: int = 17,
-    stop_words=None,
+    params: MatchParams = DEFAULT_PARAMS,
+    nearest: int | None = None,
 ) -> DataFrame:
-    """Client and registry row pairs with name distance below ``max_distance``.
+    """Client and registry row pairs with name distance below ``params.max_distance``.
 
     Inputs carry ``numero_personne_host`` / ``bilid`` and ``raison_sociale``.
     Output: numero_personne_host, bilid, rs_client, rs_registry, jaccardDist;
     a repeated input row repeats its pairs.
+
+    With ``nearest``, only that many rows per client are returned, in the order
+    of ``top_k_candidates``. They are cut once per client name before the rows of
+    the clients with that name are built: a row outside its name's nearest is
+    outside those of every such client.
     """
     # Name rows feed the set search and the expansion back to rows, and
     # each set feeds several branches of the search: checkpointing them
     # (to the session's shared checkpoint folder) computes the upstream
     # preparation once and cuts its lineage.
     scratch_root(clients.sparkSession)
-    rc = name_rows(clients, "numero_personne_host", stop_words).checkpoint()
-    rr = name_rows(registry, "bilid", stop_words).checkpoint()
+    rc = name_rows(clients, "numero_personne_host", params.stop_words).checkpoint()
+    rr = name_rows(registry, "bilid", params.stop_words).checkpoint()
     sc, sr = _distinct_sets(rc), _distinct_sets(rr)
-    if method == "exact":
-        pairs = set_pairs_exact(sc, sr, max_distance)
-    elif method == "lsh":
-        pairs = set_pairs_lsh(sc, sr, max_distance, seed)
+    if params.search == "exact":
+        pairs = set_pairs_exact(sc, sr, params.max_distance)
+    elif params.search == "minhash":
+        pairs = set_pairs_lsh(sc, sr, params.max_distance, params.seed, params.bands, params.rows_per_band)
     else:
-        raise ValueError(f"unknown method {method!r}")
+        raise ValueError(f"unknown search {params.search!r}")
     c = rc.select(F.col("skey").alias("skey_c"), F.col("id").alias("numero_personne_host"), F.col("name").alias("rs_client"))
     r = rr.select(F.col("skey").alias("skey_r"), F.col("id").alias("bilid"), F.col("name").alias("rs_registry"))
-    return (
-        pairs.join(c, "skey_c")
-        .join(r, "skey_r")
-        .select("numero_personne_host", "bilid", "rs_client", "rs_registry", "jaccardDist")
-    )
+    near = pairs.join(r, "skey_r")
+    if nearest is not None:
+        near = _first_rows(near, "skey_c", ["jaccardDist", "bilid", "rs_registry"], nearest)
+    rows = near.join(c, "skey_c").select("numero_personne_host", "bilid", "rs_client", "rs_registry", "jaccardDist")
+    return rows if nearest is None else top_k_candidates(rows, nearest)
+
+
+def _first_rows(rows: DataFrame, group: str, order: list[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group. The filter on the row number trims
+    each group before the shuffle, so a large group stays small."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
 
 
 def top_k_candidates(candidates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest rows per client: distance, then bilid, rs_registry,
-    rs_client in text order. ``row_number() <= k`` gets a partial group limit
-    before the shuffle, so a client with many candidates is trimmed map-side.
-    """
-    w = Window.partitionBy("numero_personne_host").orderBy(
-        "jaccardDist", "bilid", "rs_registry", "rs_client"
-    )
-    return (
-        candidates.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= k)
-        .drop("_rn")
-    )
+    rs_client in text order."""
+    return _first_rows(candidates, "numero_personne_host", ["jaccardDist", "bilid", "rs_registry", "rs_client"], k)
 
 
 def lsh_recall_bound(similarity: float, bands: int = 20, rows_per_band: int = 3) -> float:

@@ -82,25 +82,34 @@ def resolve_lookups(lookups: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per distinct non-null lookup with its stored page (the greatest
     html when a lookup was stored twice), or null html when none is stored."""
     wanted = lookups.where(F.col("search_type").isNotNull()).select("search_type", "query").distinct()
-    stored = pages.groupBy("search_type", "query").agg(F.max("html").alias("html"))
-    return wanted.join(stored, ["search_type", "query"], "left")
+    return wanted.join(_wanted_pages(wanted, pages), ["search_type", "query"], "left")
+
+
+def _wanted_pages(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """One page per stored lookup in ``wanted``; other pages are not shuffled further."""
+    asked = pages.join(wanted, ["search_type", "query"], "left_semi")
+    return asked.groupBy("search_type", "query").agg(F.max("html").alias("html"))
+
+
+def _page_cards(html: str | None) -> list[dict]:
+    try:
+        return card_parser.extract_cards(html) if isinstance(html, str) and html else []
+    except Exception:  # a page that cannot be read has no cards
+        return []
+
+
+def _card_row(search_type: str, query: str, position: int, card: dict) -> tuple:
+    return (search_type, query, position, *(card[c] for c in ("name", "legal_form_and_capital", "activity", "address", "fields")))
 
 
 def _cards_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in CARD_SCHEMA.fields]
-    for pdf in batches:
-        rows = []
-        for st, q, html in zip(pdf["search_type"], pdf["query"], pdf["html"]):
-            if not isinstance(html, str) or not html:
-                continue
-            try:
-                found = card_parser.extract_cards(html)
-            except Exception:  # a page that cannot be read has no cards
-                found = []
-            for pos, c in enumerate(found):
-                rows.append((st, q, pos, c["name"], c["legal_form_and_capital"],
-                             c["activity"], c["address"], c["fields"]))
-        yield pd.DataFrame(rows, columns=cols)
+    for pages in batches:
+        rows = [
+            _card_row(st, q, position, card)
+            for st, q, html in zip(pages["search_type"], pages["query"], pages["html"])
+            for position, card in enumerate(_page_cards(html))
+        ]
+        yield pd.DataFrame(rows, columns=CARD_SCHEMA.names)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -142,12 +151,28 @@ def pick_card(cards: DataFrame) -> DataFrame:
     )
 
 
+def _picked_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pages in batches:
+        rows = []
+        for st, q, html in zip(pages["search_type"], pages["query"], pages["html"]):
+            cards = _page_cards(html)
+            named = [(name_ratio(q, c["name"]), c["name"], -i) for i, c in enumerate(cards) if st == "name" and c["name"]]
+            best = max((n for n in named if n[0] >= NAME_CUTOFF), default=None)
+            if cards:
+                position = -best[2] if best else 0
+                rows.append((*_card_row(st, q, position, cards[position]), "best_name" if best else "first"))
+        yield pd.DataFrame(rows, columns=[*CARD_SCHEMA.names, "pick"])
+
+
 def picked_cards(lookups: DataFrame, pages: DataFrame) -> DataFrame:
-    """The picked card of every resolved lookup, with all its fields."""
-    resolved = resolve_lookups(lookups, pages).where(F.col("html").isNotNull())
-    cards = extract_cards(resolved)
-    picks = pick_card(cards)
-    return cards.join(picks, ["search_type", "query", "position"])
+    """The picked card of every resolved lookup, with all its fields.
+
+    The choice is that of ``pick_card``. All cards of a lookup stand on one
+    page, so it is made where the page is parsed, and each page is parsed once.
+    """
+    wanted = lookups.where(F.col("search_type").isNotNull()).select("search_type", "query").distinct()
+    schema = StructType([*CARD_SCHEMA.fields, StructField("pick", StringType())])
+    return _wanted_pages(wanted, pages).select("search_type", "query", "html").mapInPandas(_picked_of_pages, schema)
 
 
 def merge_enrichment(
@@ -156,7 +181,11 @@ def merge_enrichment(
     """Every client row with six directory fields and ``pick``; with
     ``overwrite`` the card's ICE and register key replace the client's when
     the card has those labels."""
-    base = clients.withColumn("search_type", _lookup_type()).withColumn("query", _lookup_query())
+    # Clients without a lookup get keys of their own, which spread them over
+    # tasks; no card has such a key.
+    nothing = F.concat(F.lit("none "), F.xxhash64(CLIENT_ID, "sigle").cast("string"))
+    base = clients.withColumn("search_type", F.coalesce(_lookup_type(), F.lit("none")))
+    base = base.withColumn("query", F.coalesce(_lookup_query(), nothing))
     j = base.join(picked.alias("p"), ["search_type", "query"], "left")
     fields = F.col("p.fields")
 

@@ -171,17 +171,18 @@ def fuzzy_match(
     registry: DataFrame,
     as_of=None,
     params: MatchParams = DEFAULT_PARAMS,
-    method: str = "exact",
-    seed: int = 17,
+    candidates: DataFrame | None = None,
 ) -> FuzzyResult:
     """Name-similarity stage: candidates below the distance threshold, the
-    top k per client, evidence, score, best per client, then one per bilid."""
-    cands = name_candidates(
-        usable_name_filter(clients, CLIENT_ID),
-        usable_name_filter(registry, REGISTRY_ID),
-        params.max_distance, method, seed, params.stop_words,
-    )
-    top = top_k_candidates(cands, params.top_k)
+    top k per client, evidence, score, best per client, then one per bilid.
+
+    ``candidates`` are rows of ``name_candidates`` found before; without them
+    the names are searched."""
+    if candidates is None:
+        names = usable_name_filter(clients, CLIENT_ID), usable_name_filter(registry, REGISTRY_ID)
+        top = name_candidates(*names, params, nearest=params.top_k)
+    else:
+        top = top_k_candidates(candidates, params.top_k)
     # The scored candidates (at most top_k per client) feed both the match
     # selection and the candidate output: checkpoint them once, so the
     # candidate search runs once however many outputs are written.
@@ -229,7 +230,6 @@ def match_cascade(
     registry: DataFrame,
     as_of=None,
     params: MatchParams = DEFAULT_PARAMS,
-    method: str = "exact",
     persist: bool = False,
 ) -> CascadeResult:
     """Exact ICE, then exact register key on what is left, then fuzzy names
@@ -253,7 +253,7 @@ def match_cascade(
     rc = exact_match(c1, r1, "rc_and_ct", as_of)
     c2, r2 = residue(c1, r1, rc)
     c2, r2 = hold(c2), hold(r2)
-    fz = fuzzy_match(c2, r2, as_of, params, method)
+    fz = fuzzy_match(c2, r2, as_of, params)
     matches = (
         with_stage(ice, "ice")
         .unionByName(with_stage(rc, "rc"))
@@ -282,24 +282,26 @@ def iterative_fuzzy_rounds(
     whose ids no earlier round matched. Output: MATCH_COLUMNS plus
     ``round``.
 
-    Each round's matches and the shrunken sides are written under
-    ``folder`` and read back, which cuts the lineage, so round r plans as
-    one stage and a lost executor recomputes only the current round.
+    Names are searched once: the pairs of a later round are those of the first
+    without the ids matched since. Pairs and each round's matches are written
+    under ``folder``, so a lost executor recomputes only the current round.
     """
     spark = clients.sparkSession
+    names = usable_name_filter(clients, CLIENT_ID), usable_name_filter(registry, REGISTRY_ID)
+    name_candidates(*names, params).write.mode("overwrite").parquet(f"{folder}/pairs/0")
+    pairs = spark.read.parquet(f"{folder}/pairs/0")
     rnd = 0
     while True:
         rnd += 1
-        found = fuzzy_match(clients, registry, as_of, params).matches
+        found = fuzzy_match(clients, registry, as_of, params, pairs).matches
         path = f"{folder}/matches/round={rnd}"
         found.write.mode("overwrite").parquet(path)
         found = spark.read.parquet(path)
         if found.limit(1).count() == 0:
             break
-        clients, registry = residue(clients, registry, found)
-        clients.write.mode("overwrite").parquet(f"{folder}/clients/{rnd}")
-        registry.write.mode("overwrite").parquet(f"{folder}/registry/{rnd}")
-        clients = spark.read.parquet(f"{folder}/clients/{rnd}")
-        registry = spark.read.parquet(f"{folder}/registry/{rnd}")
+        settled_clients, settled_companies = matched_ids(found)
+        pairs = pairs.join(settled_clients, CLIENT_ID, "left_anti").join(settled_companies, REGISTRY_ID, "left_anti")
+        pairs.write.mode("overwrite").parquet(f"{folder}/pairs/{rnd}")
+        pairs = spark.read.parquet(f"{folder}/pairs/{rnd}")
     rounds = spark.read.parquet(f"{folder}/matches")
     return rounds.select(F.col("round").cast("int").alias("round"), *MATCH_COLUMNS)

@@ -92,16 +92,19 @@ def attach_ice(clients: DataFrame, identifiers: DataFrame) -> DataFrame:
 
 
 def latest_per_key(
-    df: DataFrame, key: str, order: str, columns: list[str]
+    df: DataFrame, key: str, order: str, columns: list[str], one_row: bool = False
 ) -> DataFrame:
     """Rows at each key's greatest ``order`` value, projected to ``columns``,
     exact repeats dropped. Ties survive; null keys and null orders do not.
+    With ``one_row`` the first of tied rows stays, by ``columns`` ascending with
+    nulls last.
 
     ``rank() == 1`` lets Spark insert a partial group limit before the
     shuffle, so a key with a large share of the rows (a walk-in account)
     is cut down to its local latest rows on each map task.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    ties = [F.col(c).asc_nulls_last() for c in columns if c != key] if one_row else []
+    w = Window.partitionBy(key).orderBy(F.col(order).desc(), *ties)
     return (
         df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
         .withColumn("_rank", F.rank().over(w))
@@ -147,37 +150,46 @@ def court_code_lookup(registry: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def standardize_registry(registry: DataFrame, cities: DataFrame) -> DataFrame:
-    """bilid, raison_sociale, sigle, rc_and_ct, ice at each company's latest date."""
+def standardize_registry(registry: DataFrame, cities: DataFrame, unique: bool = False) -> DataFrame:
+    """bilid, raison_sociale, sigle, rc_and_ct, ice at each company's latest date.
+
+    With ``unique`` every company has one row, and '/' stands between register
+    number and court.
+    """
     std = court_code_lookup(registry, cities).select(
         REGISTRY_ID,
         clean_text("denomination").alias("raison_sociale"),
         clean_text("sigle").alias("sigle"),
-        composite_key("rc", "tribunal_code").alias("rc_and_ct"),
+        composite_key("rc", "tribunal_code", "/" if unique else "").alias("rc_and_ct"),
         F.col("ice"),
         parse_iso_date("date_technique").alias("_d"),
     )
     return latest_per_key(
-        std, REGISTRY_ID, "_d", [REGISTRY_ID, "raison_sociale", "sigle", "rc_and_ct", "ice"]
+        std, REGISTRY_ID, "_d", [REGISTRY_ID, "raison_sociale", "sigle", "rc_and_ct", "ice"], unique
     )
 
 
-def standardize_clients(clients: DataFrame, identifiers: DataFrame) -> DataFrame:
+def standardize_clients(clients: DataFrame, identifiers: DataFrame, unique: bool = False) -> DataFrame:
     """numero_personne_host, raison_sociale, sigle, rc_and_ct, ice at each
     client's latest time, with the attached ICE.
 
     The ICE depends only on the client number, so it is attached after the
     latest versions are kept: the join then sees one row per version kept
     instead of every raw version.
+
+    With ``unique`` every client has one row, a name with a missing part is the
+    other part, a blank joins both, and '/' stands between register number and
+    court.
     """
+    name = composite_key("raisoc1_nom", "raisoc2_prenom", " ", skip_missing=True) if unique else composite_key("raisoc1_nom", "raisoc2_prenom")
     std = clients.select(
         CLIENT_ID,
-        composite_key("raisoc1_nom", "raisoc2_prenom").alias("raison_sociale"),
+        name.alias("raison_sociale"),
         clean_text("sigle").alias("sigle"),
-        composite_key("no_rgcom", "centr_imm").alias("rc_and_ct"),
+        composite_key("no_rgcom", "centr_imm", "/" if unique else "").alias("rc_and_ct"),
         parse_client_time("time").alias("_t"),
     )
-    latest = latest_per_key(std, CLIENT_ID, "_t", [CLIENT_ID, "raison_sociale", "sigle", "rc_and_ct"])
+    latest = latest_per_key(std, CLIENT_ID, "_t", [CLIENT_ID, "raison_sociale", "sigle", "rc_and_ct"], unique)
     return latest.join(one_ice_per_client(identifiers), CLIENT_ID, "left").select(
         CLIENT_ID, "raison_sociale", "sigle", "rc_and_ct", "ice"
     )

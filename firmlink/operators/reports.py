@@ -98,13 +98,9 @@ def composite_key_collisions(raw_clients: DataFrame) -> DataFrame:
 
 
 def unknown_court_report(raw_registry: DataFrame, cities: DataFrame) -> DataFrame:
-    """Registry court names (null included) that equal no city name exactly.
-
-    The city table is about fifty rows and does not grow with the data, so
-    the anti join broadcasts it.
-    """
+    """Registry court names (null included) that equal no city name exactly."""
     names = cities.select(F.col("ville").alias("tribunal")).where(F.col("tribunal").isNotNull()).distinct()
-    unknown = raw_registry.join(F.broadcast(names), "tribunal", "left_anti")
+    unknown = raw_registry.join(names, "tribunal", "left_anti")
     return unknown.groupBy("tribunal").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct(REGISTRY_ID).alias("companies")
     )

@@ -16,6 +16,8 @@ class MatchParams:
         is strictly above this value.
     weights: name, register key, acronym and ICE weights of the score.
     min_score: matches scoring below this are dropped (0 keeps all).
+    search: how name pairs are found, 'exact' or 'minhash'.
+    seed, bands, rows_per_band: of the MinHash search.
     """
 
     max_distance: float = 0.5
@@ -26,6 +28,10 @@ class MatchParams:
     w_sigle: float = 0.05
     w_ice: float = 0.30
     min_score: float = 0.0
+    search: str = "exact"
+    seed: int = 17
+    bands: int = 20
+    rows_per_band: int = 3
     stop_words: tuple[str, ...] | None = field(default=None)
 
 

@@ -7,11 +7,12 @@ folders or table names; they never name a data location themselves.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.operators.blocking import name_candidates
 from firmlink.operators.enrich import enrich_clients
 from firmlink.operators.ledger import (
     best_score_per_pair,
@@ -21,13 +22,14 @@ from firmlink.operators.ledger import (
     update_ledger,
 )
 from firmlink.operators.matching import CascadeResult, as_of_literal, match_cascade
-from firmlink.operators.prepare import CLIENT_ID, standardize_clients, standardize_registry
+from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID, standardize_clients, standardize_registry, usable_name_filter
 from firmlink.params import DEFAULT_PARAMS, MatchParams
-from firmlink.sources.sinks import append_by_name, replace_table
-from firmlink.sources.tables import read_table
+from firmlink.sources.sinks import aligned, append_by_name, read_csv, replace_table, save_tables, write_csv
+from firmlink.sources.tables import SOURCE_SCHEMAS, catalog_scan_companies, read_csv_table, read_table
 
 log = logging.getLogger(__name__)
 
+SOURCE_NAMES = ("personne_host", "identifiant_personne", "signalitique_info", "villes", "directory_pages")
 STANDARD = ("raison_sociale", "sigle", "rc_and_ct", "ice")
 
 
@@ -43,11 +45,19 @@ class Sources:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Sources":
-        return cls(*[
-            read_table(spark, folder, n)
-            for n in ("personne_host", "identifiant_personne", "signalitique_info",
-                      "villes", "directory_pages")
-        ])
+        """Parquet tables ``<folder>/<table>.parquet``."""
+        return cls(*[read_table(spark, folder, n) for n in SOURCE_NAMES])
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str) -> "Sources":
+        """CSV exports ``<folder>/<table>.csv``, each a file or a folder of files."""
+        return cls(*[read_csv_table(spark, f"{folder.rstrip('/')}/{n}.csv", SOURCE_SCHEMAS[n]) for n in SOURCE_NAMES])
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, tables: dict[str, str]) -> "Sources":
+        """Catalog tables, named in ``tables`` by source; of the clients only companies take part."""
+        clients, *others = SOURCE_NAMES
+        return cls(catalog_scan_companies(spark, tables[clients]), *[spark.table(tables[n]) for n in others])
 
 
 def prepared_frames(
@@ -108,6 +118,47 @@ def match_job(
     return path
 
 
+def minhash_match_job(
+    clients: DataFrame, registry: DataFrame, out_folder: str, as_of: str, params: MatchParams = DEFAULT_PARAMS, compare: bool = True
+) -> DataFrame:
+    """The cascade with the MinHash name search, for very large registries.
+
+    Returns the written matches (kind 'match'). With ``compare`` the exact search
+    runs too, and each pair that the MinHash search missed follows (kind 'lost').
+    """
+    spark = clients.sparkSession
+    params = replace(params, search="minhash")
+    cascade = match_cascade(clients, registry, as_of, params, persist=True)
+    try:
+        cascade.matches.write.mode("overwrite").parquet(f"{out_folder}/matches")
+        rows = spark.read.parquet(f"{out_folder}/matches").withColumn("kind", F.lit("match"))
+        if compare:
+            names = usable_name_filter(cascade.residue_clients, CLIENT_ID), usable_name_filter(cascade.residue_registry, REGISTRY_ID)
+            lost = name_candidates(*names, replace(params, search="exact")).exceptAll(name_candidates(*names, params))
+            lost.write.mode("overwrite").parquet(f"{out_folder}/lost")
+            lost = spark.read.parquet(f"{out_folder}/lost").withColumns({"kind": F.lit("lost"), "stage": F.lit("fuzzy")})
+            rows = rows.unionByName(lost, allowMissingColumns=True)
+    finally:
+        cascade.release()
+    return rows.select("kind", *cascade.matches.columns)
+
+
+def csv_match_job(src: Sources, out_folder: str, as_of: str, params: MatchParams = DEFAULT_PARAMS) -> DataFrame:
+    """Prepare and match with every table written as CSV; returns the matches read back.
+
+    The folders ``clients``, ``registry`` and ``matches`` under ``out_folder`` are
+    replaced.
+    """
+    spark = src.clients.sparkSession
+    written = []
+    for name, rows in zip(("clients", "registry"), prepared_frames(src)):
+        write_csv(rows, f"{out_folder}/{name}")
+        written.append(read_csv(spark, f"{out_folder}/{name}", rows.schema))
+    matches = match_cascade(*written, as_of, params).matches
+    write_csv(matches, f"{out_folder}/matches")
+    return read_csv(spark, f"{out_folder}/matches", matches.schema)
+
+
 # ------------------------------------------------------- incremental run
 
 
@@ -128,6 +179,10 @@ class RunTables:
     def staged_ledger(self, run_id: str) -> str:
         return f"{self.ledger}__next_{run_id}"
 
+    def earlier_rows(self, run_id: str) -> str:
+        """History rows that carried the run's time before the run."""
+        return f"{self.history}__before_{run_id}"
+
 
 def _run_id(as_of: str) -> str:
     return "".join(ch for ch in str(as_of) if ch.isdigit())
@@ -145,6 +200,22 @@ def _journal(spark: SparkSession, t: RunTables, run_id: str, step: str) -> None:
     spark.createDataFrame([(run_id, step)], "run_id string, step string").write.insertInto(t.journal)
 
 
+def _append_missing(spark: SparkSession, t: RunTables, run_id: str, as_of: str) -> None:
+    """Append the run's matches that the history lacks.
+
+    All of them carry the run's time. At that time the history is to hold what
+    it held before the run plus the run's matches; whatever part of an append
+    survived a stop, only the difference is added.
+    """
+    history = spark.table(t.history)
+    wanted = spark.table(t.earlier_rows(run_id)).unionByName(aligned(spark.table(t.staged_matches(run_id)), history))
+    present = history.where(F.col("match_time") == as_of_literal(as_of))
+    rest = f"{t.history}__rest_{run_id}"
+    wanted.exceptAll(present).write.mode("overwrite").saveAsTable(rest)
+    append_by_name(spark.table(rest), t.history)
+    spark.sql(f"DROP TABLE {rest}")
+
+
 def incremental_run(
     spark: SparkSession,
     src: Sources,
@@ -153,6 +224,7 @@ def incremental_run(
     work_folder: str,
     params: MatchParams = DEFAULT_PARAMS,
     stop_after: str | None = None,
+    prepared_tables: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One scheduled run, safe to restart with the same ``as_of``.
 
@@ -165,6 +237,9 @@ def incremental_run(
     resumes where the earlier attempt ended and a rerun after completion
     changes nothing. Returns this run's matches (with stage).
 
+    ``prepared_tables`` names catalog tables for the prepared clients and
+    registry; without it they are files under ``work_folder``.
+
     ``stop_after`` ('staged' or 'history') ends the run right after that
     step, the way a stopped job would; restart drills use it.
     """
@@ -182,6 +257,9 @@ def incremental_run(
         run_src = Sources(clients_raw, src.identifiers, registry_raw, src.cities, src.pages)
         prepared = prepare_job(run_src, f"{work_folder}/prepared")
         clients, registry = prepared.read(spark)
+        if prepared_tables:
+            save_tables(dict(zip(prepared_tables, (clients, registry))))
+            clients, registry = map(spark.table, prepared_tables)
         res = match_cascade(clients, registry, as_of, params, persist=True)
         try:
             res.matches.write.mode("overwrite").saveAsTable(staged)
@@ -193,19 +271,15 @@ def incremental_run(
         new_ledger = update_ledger(
             ledger, best_score_per_pair(spark.read.parquet(cand)), matches, as_of
         )
+        at_run_time = history.where(F.col("match_time") == as_of_literal(as_of))
+        at_run_time.write.mode("overwrite").saveAsTable(tables.earlier_rows(run_id))
         new_ledger.write.mode("overwrite").saveAsTable(next_ledger)
         _journal(spark, tables, run_id, "staged")
     if stop_after == "staged":
         return spark.table(staged)
 
     if "history" not in done:
-        # A stop between the append and its journal entry leaves this run's
-        # rows (match_time = as_of) in the history: do not append twice.
-        appended = (
-            spark.table(tables.history).where(F.col("match_time") == as_of_literal(as_of)).limit(1).count() > 0
-        )
-        if not appended:
-            append_by_name(spark.table(staged), tables.history)
+        _append_missing(spark, tables, run_id, as_of)
         _journal(spark, tables, run_id, "history")
     if stop_after == "history":
         return spark.table(staged)
@@ -213,12 +287,7 @@ def incremental_run(
     if "ledger" not in done:
         replace_table(spark, spark.table(next_ledger), tables.ledger)
         _journal(spark, tables, run_id, "ledger")
+        for finished in (next_ledger, tables.earlier_rows(run_id)):
+            spark.sql(f"DROP TABLE IF EXISTS {finished}")
 
     return spark.table(staged)
-
-
-def finish_run(spark: SparkSession, tables: RunTables, as_of: str) -> None:
-    """Drop a completed run's staging tables."""
-    run_id = _run_id(as_of)
-    if {"history", "ledger"} <= _journal_steps(spark, tables, run_id):
-        spark.sql(f"DROP TABLE IF EXISTS {tables.staged_ledger(run_id)}")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import minhash as mh
 from firmlink.functions import text as tx
-from firmlink.operators import blocking, clusters, enrich, estimates, ledger, matching, prepare, reports
+from firmlink.operators import blocking, clusters, enrich, estimates, ledger, matching, prepare, reports, review
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
-from firmlink.plans.jobs import RunTables, Sources, incremental_run, match_job, prepare_job
+from firmlink.plans.jobs import RunTables, Sources, incremental_run, match_job, minhash_match_job, prepare_job
+from firmlink.params import MatchParams
 from firmlink.session import run_database, run_folder
 from firmlink.sources import sinks, tables
 from firmlink.sources.tables import MATCH_COLUMNS
@@ -105,13 +106,12 @@ def write_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_csv(spark, target, registry.schema)
 
 
-def save_prepared_tables(spark: SparkSession, folder: str) -> DataFrame:
+def save_prepared_tables(spark: SparkSession, folder: str, fallback_folder: str | None = None) -> DataFrame:
+    """Both prepared tables in the catalog; files are written instead only
+    when the catalog fails and the caller names a ``fallback_folder``."""
     clients, registry = _std(spark, folder)
     db = run_database(spark, "prepared")
-    where = sinks.save_tables(
-        {f"{db}.clients": clients, f"{db}.registry": registry},
-        fallback_folder=run_folder(spark, "prepared_files"),
-    )
+    where = sinks.save_tables({f"{db}.clients": clients, f"{db}.registry": registry}, fallback_folder=fallback_folder)
     c = sinks.read_saved(spark, where[f"{db}.clients"])
     r = sinks.read_saved(spark, where[f"{db}.registry"])
     return _sides(c, r).select(*SIDE_COLUMNS)
@@ -209,12 +209,12 @@ def _name_inputs(spark: SparkSession, folder: str):
 
 def name_candidates_exact(spark: SparkSession, folder: str) -> DataFrame:
     _, _, c, r = _name_inputs(spark, folder)
-    return blocking.name_candidates(c, r, 0.5, "exact")
+    return blocking.name_candidates(c, r)
 
 
 def name_candidates_lsh(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
     _, _, c, r = _name_inputs(spark, folder)
-    return blocking.name_candidates(c, r, 0.5, "lsh", seed)
+    return blocking.name_candidates(c, r, MatchParams(search="minhash", seed=seed))
 
 
 def top_k_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +223,7 @@ def top_k_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_evidence(spark: SparkSession, folder: str) -> DataFrame:
     clients, registry, c, r = _name_inputs(spark, folder)
-    top = blocking.top_k_candidates(blocking.name_candidates(c, r), 10)
+    top = blocking.name_candidates(c, r, nearest=10)
     return matching.attach_evidence(top, clients, registry)
 
 
@@ -329,10 +329,13 @@ def freshness_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger table after it was replaced by its new version."""
     run = run_cascade(spark, folder)
-    return ledger.update_ledger(
-        _t(spark, folder, "match_trace"), ledger.best_score_per_pair(run.candidates), run.matches, AS_OF
-    )
+    table = f"{run_database(spark, 'ledger')}.match_trace"
+    _t(spark, folder, "match_trace").write.saveAsTable(table)
+    renewed = ledger.update_ledger(spark.table(table), ledger.best_score_per_pair(run.candidates), run.matches, AS_OF)
+    sinks.replace_table(spark, renewed, table)
+    return spark.table(table)
 
 
 def match_history_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,6 +492,42 @@ def enrichment_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enrichment_consistency(enrich.pick_card(cards), cards)
 
 
+# ------------------------------------------------- further matching jobs
+
+
+def lsh_cascade_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The matching job with the MinHash name search, and the pairs it loses."""
+    work = run_folder(spark, "minhash")
+    clients, registry = prepare_job(Sources.load(spark, folder), f"{work}/prepared").read(spark)
+    return minhash_match_job(clients, registry, work, AS_OF)
+
+
+def match_unique_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The matching job on one row per client and company, with unambiguous register keys."""
+    work = run_folder(spark, "unique")
+    clients = prepare.standardize_clients(_t(spark, folder, "personne_host"), _t(spark, folder, "identifiant_personne"), unique=True)
+    registry = prepare.standardize_registry(_t(spark, folder, "signalitique_info"), _t(spark, folder, "villes"), unique=True)
+    return spark.read.parquet(match_job(clients, registry, work, AS_OF))
+
+
+def match_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return review.match_quality(run_cascade(spark, folder).matches, _t(spark, folder, "labelled_pairs"))
+
+
+def recheck_match_history(spark: SparkSession, folder: str) -> DataFrame:
+    clients, registry = prepare_job(Sources.load(spark, folder), run_folder(spark, "recheck")).read(spark)
+    return review.recheck_history(_t(spark, folder, "matched_pairs"), clients, registry)
+
+
+def linked_client_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The written client master with companies from old matches and a new run's."""
+    history = _t(spark, folder, "matched_pairs")
+    links = history.unionByName(incremental_match_run(spark, folder).drop("stage"))
+    path = f"{run_folder(spark, 'client_master')}/linked"
+    review.linked_clients(*_std(spark, folder), links).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------- entities and rounds
 
 
@@ -531,55 +570,52 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
         .join(r.select(REGISTRY_ID).distinct(), REGISTRY_ID, "left_semi")
         .where(F.col("rs_client").isNotNull() & F.col("rs_registry").isNotNull())
     )
-    return estimates.threshold_sweep(blocking.name_candidates(c, r, 0.5), labels)
+    return estimates.threshold_sweep(blocking.name_candidates(c, r), labels)
 
 
 def learn_score_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Top name candidates of the full standardized sides, labelled 1 when
-    the pair is also linked by the exact ICE or register-key stage."""
+    """Score weights from the nearest name candidates. Pairs confirmed by one
+    identifier teach the weights of the other, and the other way round."""
     clients, registry = _std(spark, folder)
     scored = attach_evidence(spark, folder).select(
         CLIENT_ID, REGISTRY_ID, (F.lit(1.0) - F.col("jaccardDist")).alias("sim_name"),
         *[tx.edit_similarity(f"{e}_client", f"{e}_registry").alias(f"sim_{n}")
           for e, n in (("rc_and_ct", "rc"), ("sigle", "sigle"), ("ice", "ice"))],
     )
-    confirmed = (
-        matching.exact_match(clients, registry, "ice", AS_OF)
-        .unionByName(matching.exact_match(clients, registry, "rc_and_ct", AS_OF))
-        .select(CLIENT_ID, REGISTRY_ID).distinct().withColumn("label", F.lit(1.0))
-    )
-    features = scored.join(confirmed, [CLIENT_ID, REGISTRY_ID], "left").fillna(0.0, ["label"])
-    return estimates.learn_score_weights(features)
+    features = scored
+    for column, label in (("ice", "by_ice"), ("rc_and_ct", "by_rc")):
+        confirmed = matching.exact_match(clients, registry, column, AS_OF).select(CLIENT_ID, REGISTRY_ID).distinct()
+        features = features.join(confirmed.withColumn(label, F.lit(1.0)), [CLIENT_ID, REGISTRY_ID], "left").fillna(0.0, [label])
+    path = run_folder(spark, "score_features")
+    features.write.parquet(path)
+    return estimates.learn_score_weights(spark.read.parquet(path))
 
 
 # ----------------------------------------------------------- streaming
 
 
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return upserts.table_stream(spark, f"{folder.rstrip('/')}/{name}.parquet", _t(spark, folder, name).schema)
+
+
 def stream_latest_client_versions(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_versions")
-    schema = _t(spark, folder, "personne_host").schema
-    stream = upserts.table_stream(spark, folder, schema, "personne_host.parquet")
-    return upserts.latest_client_versions_stream(stream, f"{root}/state", f"{root}/checkpoint").read()
+    return upserts.latest_client_versions_stream(_stream(spark, folder, "personne_host"), f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_client_ice(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_ice")
-    schema = _t(spark, folder, "identifiant_personne").schema
-    stream = upserts.table_stream(spark, folder, schema, "identifiant_personne.parquet")
-    return upserts.client_ice_stream(stream, f"{root}/state", f"{root}/checkpoint").read()
+    return upserts.client_ice_stream(_stream(spark, folder, "identifiant_personne"), f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_extract_cards(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_cards")
-    schema = _t(spark, folder, "directory_pages").schema
-    stream = upserts.table_stream(spark, folder, schema, "directory_pages.parquet")
-    return spark.read.parquet(upserts.cards_stream(stream, f"{root}/cards", f"{root}/checkpoint"))
+    return spark.read.parquet(upserts.cards_stream(_stream(spark, folder, "directory_pages"), f"{root}/cards", f"{root}/checkpoint"))
 
 
 def stream_match_new_clients(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_matches")
     registry = prepare.standardize_registry(_t(spark, folder, "signalitique_info"), _t(spark, folder, "villes"))
     job = upserts.StreamMatches(spark, root, _t(spark, folder, "identifiant_personne"), registry, AS_OF)
-    schema = _t(spark, folder, "personne_host").schema
-    job.run(upserts.table_stream(spark, folder, schema, "personne_host.parquet"), f"{root}/checkpoint")
+    job.run(_stream(spark, folder, "personne_host"), f"{root}/checkpoint")
     return job.matches()

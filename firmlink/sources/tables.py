@@ -61,24 +61,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# How CSV files write null, and texts that could be taken for it.
+NULL_MARK = "\\N"
+NULL_LIKE = r"^\\+N$"
+
+
 def read_csv_table(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
 ) -> DataFrame:
-    """Read a CSV export with a header and a declared schema, values untouched.
+    """Read a CSV export, one file or a folder of them, with values untouched.
 
-    Blanks around values are kept, quotes escape by doubling, and a quoted
-    value may span lines.
+    Columns are found by the names in the header, in any order that all files
+    share; a missing one raises a ValueError that names it. Blanks around values
+    are kept, quotes escape by doubling, and a quoted value may span lines. An
+    unquoted ``\\N`` or empty field is null, ``""`` is an empty text. Files whose
+    values never span lines can be split among tasks with ``multi_line`` off.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    def reader():
+        return (
+            spark.read.option("header", True)
+            .option("multiLine", multi_line)
+            .option("escape", '"')
+            .option("nullValue", NULL_MARK)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+
+    header = reader().csv(path).columns
+    if missing := [c for c in schema.names if c not in header]:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+    types = {f.name: f.dataType for f in schema.fields}
+    stored = StructType([StructField(c, types.get(c, StringType())) for c in header])
+    rows = reader().option("enforceSchema", False).schema(stored).csv(path)
+    return rows.select(*[
+        F.when(F.col(f.name).rlike(NULL_LIKE), F.substring(f.name, 2, 1 << 30)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def as_field_map(df: DataFrame, table_name: str) -> DataFrame:

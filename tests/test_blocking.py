@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from firmlink.params import MatchParams
 from firmlink.operators import blocking
 from firmlink.operators.estimates import candidate_volume_estimate
 
@@ -58,7 +59,7 @@ def test_exact_candidates_equal_brute_force(spark):
     c, r, clients, registry = _frames(spark)
     got = {
         (x.numero_personne_host, x.bilid, round(x.jaccardDist, 9))
-        for x in blocking.name_candidates(clients, registry, 0.5, "exact").collect()
+        for x in blocking.name_candidates(clients, registry).collect()
     }
     assert got == _brute(c, r)
 
@@ -67,7 +68,7 @@ def test_exact_candidates_other_threshold(spark):
     c, r, clients, registry = _frames(spark, seed=5)
     got = {
         (x.numero_personne_host, x.bilid, round(x.jaccardDist, 9))
-        for x in blocking.name_candidates(clients, registry, 0.7, "exact").collect()
+        for x in blocking.name_candidates(clients, registry, MatchParams(max_distance=0.7)).collect()
     }
     assert got == _brute(c, r, 0.7)
 
@@ -77,7 +78,7 @@ def test_lsh_candidates_are_true_pairs_with_high_recall(spark):
     truth = _brute(c, r)
     got = {
         (x.numero_personne_host, x.bilid, round(x.jaccardDist, 9))
-        for x in blocking.name_candidates(clients, registry, 0.5, "lsh", 11).collect()
+        for x in blocking.name_candidates(clients, registry, MatchParams(search="minhash", seed=11)).collect()
     }
     assert got <= truth
     assert len(got) >= 0.85 * len(truth)

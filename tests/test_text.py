@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import difflib
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,10 +44,10 @@ def test_name_bigrams(spark):
 def test_jaccard_and_edit_similarity(spark):
     rows = spark.createDataFrame([(["ab", "bc"], ["bc", "cd"])], "a array<string>, b array<string>")
     assert rows.select(tx.jaccard_distance("a", "b")).first()[0] == pytest.approx(1 - 1 / 3)
-    pairs = spark.createDataFrame([("kitten", "sitting"), ("", "x"), (None, "x")], "a string, b string")
+    pairs = spark.createDataFrame([("kitten", "sitting"), ("", "x"), (None, "x"), ("x", ""), (None, None), ("", ""), ("é", "é")], "a string, b string")
     got = [r[0] for r in pairs.select(tx.edit_similarity("a", "b")).collect()]
     assert got[0] == pytest.approx(1 - 3 / 7)
-    assert got[1] == 0.0 and got[2] == 0.0
+    assert got[1:] == [0.0, 0.0, 0.0, 0.0, 0.0, 1.0]
 
 
 def test_client_time_forms(spark):
@@ -72,9 +70,10 @@ def test_minhash_agreement_estimates_jaccard(spark):
     assert same[0] == same[1]
 
 
-def test_name_ratio_matches_difflib():
+def test_name_ratio_counts_common_blocks():
     from firmlink.operators.enrich import name_ratio
-    for a, b in [("Atlas SARL", "atlas sarl"), ("abc", "xyz"), ("Maroc Telecom", "Maroc Télécom SA")]:
-        assert name_ratio(a, b) == pytest.approx(
-            difflib.SequenceMatcher(None, b.lower(), a.lower(), autojunk=False).ratio()
-        )
+    # Twice the characters in common blocks over both lengths.
+    assert name_ratio("Atlas SARL", "atlas sarl") == 1.0
+    assert name_ratio("abc", "xyz") == 0.0
+    assert name_ratio("abcd", "bcde") == pytest.approx(2 * 3 / 8)
+    assert name_ratio("Maroc Bois", "maroc") == pytest.approx(2 * 5 / 15)
