@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from firmlink.llm.pieces import PieceTransducer, load_pieces
 from firmlink.llm.text import WORD, lower_in_place
+from firmlink.session import run_folder
 
 UNKNOWN = "und"
 WORDS_AT_ONCE = 200_000
@@ -28,7 +29,7 @@ WORDS_AT_ONCE = 200_000
 
 @dataclass(frozen=True)
 class Learning:
-    """words: most frequent words counted per language. rounds: of expectation
+    """words: about how many most used words are learned from per language. rounds: of expectation
     maximisation. prior: pseudo-count spread over all pieces."""
 
     words: int = 30000
@@ -109,17 +110,33 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
 
 
+def frequent_words(counted: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` most used words per language.
+
+    The least count that still fits is read from a table of counts, which is
+    small; words with exactly that count are drawn by a hash.
+    """
+    levels = counted.groupBy("lang", "uses").agg(F.count("*").alias("words"))
+    above = F.sum("words").over(Window.partitionBy("lang").orderBy(F.desc("uses"))) - F.col("words")
+    last = levels.withColumn("above", above).where(F.col("above") < limit)
+    last = last.groupBy("lang").agg(F.min(F.struct("uses", "words", "above")).alias("last"))
+    luck = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / (1 << 30)
+    fits = (F.col("uses") > F.col("last.uses")) | ((F.col("uses") == F.col("last.uses")) & (luck * F.col("last.words") < limit - F.col("last.above")))
+    return counted.join(last, "lang").where(fits).select("lang", "word", "uses")
+
+
 def learn_languages(docs: DataFrame, learning: Learning = Learning(), tokenizer_folder: str | None = None) -> Languages:
     """Learn from the texts of ``docs`` (text, lang); rows with a null are left out."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    rows = count_words(docs).withColumn("place", place).where(F.col("place") <= learning.words).toPandas()
+    folder = run_folder(docs.sparkSession, "words")
+    count_words(docs).write.parquet(folder)
+    rows = frequent_words(docs.sparkSession.read.parquet(folder), learning.words).toPandas()
     names = sorted(rows["lang"].unique())
     if not names:
         return Languages([], np.zeros((0, 0)))
     pieces = load_pieces(tokenizer_folder)
     columns = []
     for name in names:
-        own = rows[rows["lang"] == name].sort_values("place")
+        own = rows[rows["lang"] == name].sort_values(["uses", "word"])
         words, counts = own["word"].to_list(), own["uses"].to_numpy(dtype=float)
         even = np.full(len(pieces.cost), 1 / len(pieces.cost))
         chances = -pieces.cost

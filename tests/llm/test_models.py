@@ -111,6 +111,14 @@ def test_languages_of_held_out_documents(spark):
     assert found[8000] == found[8001] == ("und", 0.0) and found[8002][0] in ("aa", "bb")
 
 
+def test_frequent_words_are_limited_per_language(spark):
+    rows = [("aa", f"w{i}", 1 + i // 10) for i in range(100)] + [("bb", "only", 3)]
+    got = language.frequent_words(spark.createDataFrame(rows, "lang string, word string, uses long"), 25).collect()
+    counts = sorted(r.uses for r in got if r.lang == "aa")
+    assert counts[-20:] == [9] * 10 + [10] * 10 and set(counts[:-20]) <= {8} and 20 <= len(counts) < 30
+    assert [r.word for r in got if r.lang == "bb"] == ["only"]
+
+
 def _segmentations(unit, pieces, usable):
     if not unit:
         yield []
