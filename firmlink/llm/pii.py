@@ -40,7 +40,7 @@ DIGIT = re.compile(r"[0-9]")
 LOOKALIKE = re.compile(
     r"(?<![\w.+-])(?:"
     r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-    r"|(?:[0-9]{1,3} )?\([0-9]{2,4}\) ?[0-9][0-9.-]{4,20}[0-9]"
+    r"|(?:[+]?[0-9]{1,3} )?\([0-9]{2,4}\) ?[0-9][0-9.-]{4,20}[0-9]"
     r"|[0-9][0-9./-]{5,28}[0-9]"
     r")(?!\w)"
 )
@@ -200,7 +200,7 @@ def find_spans(texts: list[str], field: Field | None) -> list[list[tuple[int, in
     return [sorted(s) for s in spans]
 
 
-def train_field(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", documents: int = 20000, steps: int = 300) -> Field | None:
+def train_field(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", documents: int = 20000, steps: int = 1500) -> Field | None:
     """Learn from at most ``documents`` documents, drawn by a hash of their id; None if they hold no token to learn from."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

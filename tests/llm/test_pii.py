@@ -61,6 +61,7 @@ def test_repeated_data_is_found_in_other_forms(spark):
     field = pii.train_field(_training(spark))
     texts = {
         1: "call +1 (555) 555-0123 today, yes (555) 555-0123 again",
+        7: "+1 (555) 555-0124 10.0.0.7",
         2: "cards 4111111111111111 5500005555555559 and 5500005555555559.",
         3: "order 123456789/7 and 2024-01-15 10 20, no data",
         4: None,
@@ -72,7 +73,7 @@ def test_repeated_data_is_found_in_other_forms(spark):
     assert ("phone", "+1 (555) 555-0123", True) in found[1] and ("phone", "(555) 555-0123", False) in found[1]
     assert found[2] == [("card", "4111111111111111", False), ("card", "5500005555555559", False), ("card", "5500005555555559", True)]
     assert found[3] == [] and found[4] == [] and found[5] == []
-    assert ("email", "ann(at)example.com", False) in found[6]
+    assert ("email", "ann(at)example.com", False) in found[6] and ("phone", "+1 (555) 555-0124", False) in found[7]
     masked = {r.doc_id: r for r in pii.mask_documents(df, field).collect()}
     assert masked[1].text == "call [PHONE] today, yes [PHONE] again"
     assert masked[4].text is None and masked[3].text == texts[3] and masked[1].kind == "y"
