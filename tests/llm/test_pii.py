@@ -53,7 +53,7 @@ def _training(spark):
         phone = f"+1 ({rnd.randint(200, 999)}) 555-{rnd.randint(1000, 9999)}"
         card = rnd.choice(["4111111111111111", "5500005555555559", "4012888888881881"])
         number = f"{rnd.randint(10**8, 10**9)}"
-        rows.append((i, f"call {phone} or {phone}, pay {card}, mail ann{i}@example.com from 10.0.0.{i}, order {number}/7", "x", 1, "y"))
+        rows.append((i, f"call {phone}{f' or {phone}' * (i % 3 == 0)}, pay {card}, mail ann{i}@example.com from 10.0.0.{i}, order {number}/7", "x", 1, "y"))
     return spark.createDataFrame(rows + [(900, None, "x", 1, "y"), (None, "+1 555 010 9999", "x", 1, "y")], SCHEMA)
 
 
