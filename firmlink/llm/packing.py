@@ -22,7 +22,6 @@ from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +56,16 @@ class Piece:
         return Piece(self.row, self.start, self.ids[:length]), Piece(self.row, self.start + length, self.ids[length:])
 
 
-@lru_cache(maxsize=2)
-def _encoding(folder: str) -> tiktoken.Encoding:
+def load_encoding(folder: str) -> tiktoken.Encoding:
+    """The vocabulary in ``folder``, ready to encode."""
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str | None, folder: str) -> np.ndarray:
+def token_ids(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
     """The ids of a text, special strings read as plain text, and the end token."""
-    return np.append(_encoding(folder).encode_to_numpy(text or "", disallowed_special=()), END_TOKEN).astype("<u4")
+    return np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_TOKEN).astype("<u4")
 
 
 class Pool:
@@ -147,7 +146,7 @@ def step_groups(sequences: list[tuple[int, list[Piece]]], step_tokens: int) -> l
 
 def _pack_partition(plan: PackingPlan, folder: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = folder or os.environ["TOKENIZER_DIR"]
+        tokenizer = load_encoding(folder or os.environ["TOKENIZER_DIR"])
         next_sequence = next_group = TaskContext.get().partitionId() << 40
         names: list[pa.Scalar] = []
         sizes: list[int] = []

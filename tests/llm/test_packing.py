@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from firmlink.llm.packing import PackingPlan, pack_documents, step_groups, token_ids
+from firmlink.llm.packing import PackingPlan, load_encoding, pack_documents, step_groups, token_ids
 
 SMALL = PackingPlan(tiers=(64, 32, 16), step_tokens=256, buffer_tokens=700)
 SCHEMA = "doc_id long, text string, id string, ids int, start string"
@@ -25,8 +25,9 @@ def test_ids_equal_the_tokenizer_file():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
+    encoding = load_encoding(folder)
     for text in _texts():
-        assert token_ids(text, folder).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        assert token_ids(text, encoding).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_every_token_is_packed_once_into_full_sequences(spark):
@@ -34,6 +35,7 @@ def test_every_token_is_packed_once_into_full_sequences(spark):
     rows = [(i, t, "x", 1, "y") for i, t in enumerate(texts)] + [(None, "no id", "x", 1, "y")]
     df = spark.createDataFrame(rows, SCHEMA).repartition(3, "id", "ids").coalesce(1)
     pieces = pack_documents(df, plan=SMALL).collect()
+    encoding = load_encoding(os.environ["TOKENIZER_DIR"])
     documents, sequences, steps = defaultdict(list), defaultdict(list), defaultdict(set)
     for p in pieces:
         assert p.length * 4 == len(p.ids) and p.length > 0
@@ -44,7 +46,7 @@ def test_every_token_is_packed_once_into_full_sequences(spark):
     for i, parts in documents.items():
         ids = np.frombuffer(b"".join(bytes(p.ids) for p in sorted(parts, key=lambda p: p.start)), "<u4")
         text = "no id" if i is None else texts[i]
-        assert np.array_equal(ids, token_ids(text, os.environ["TOKENIZER_DIR"]))
+        assert np.array_equal(ids, token_ids(text, encoding))
         assert {p.doc_tokens for p in parts} == {len(ids)}
     for parts in sequences.values():
         at = 0
