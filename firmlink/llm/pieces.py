@@ -26,6 +26,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # More than any piece costs, so bytes are a last resort.
 BYTE_COST = 40.0
+RANK_SHIFT = 250
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ class PieceTransducer:
             if model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece):
                 continue
             self.bytes[piece] = model.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
-            # The file scores pieces by minus their rank; by Zipf's law the cost (log
-            # of one over the frequency) grows with the log of the rank.
-            self.cost[piece] = np.log1p(min(-model.get_score(piece), count))
+            # The file scores pieces by minus their rank. By the Zipf-Mandelbrot law
+            # frequencies fall with the shifted rank, and costs are their negative logs.
+            self.cost[piece] = np.log(RANK_SHIFT + min(-model.get_score(piece), count))
             self._enter(children, final, piece)
         for piece in fallback:
             if self.bytes[piece][0] not in children[0] or final[children[0][self.bytes[piece][0]]] < 0:
