@@ -122,7 +122,8 @@ def frequent_words(counted: DataFrame, limit: int) -> DataFrame:
     last = last.groupBy("lang").agg(F.min(F.struct("uses", "words", "above")).alias("last"))
     luck = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / (1 << 30)
     fits = (F.col("uses") > F.col("last.uses")) | ((F.col("uses") == F.col("last.uses")) & (luck * F.col("last.words") < limit - F.col("last.above")))
-    return counted.join(last, "lang").where(fits).select("lang", "word", "uses")
+    # One row per language, as many as the columns of the model.
+    return counted.join(F.broadcast(last), "lang").where(fits).select("lang", "word", "uses")
 
 
 def learn_languages(docs: DataFrame, learning: Learning = Learning(), tokenizer_folder: str | None = None) -> Languages:
