@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from firmlink.operators import blocking, enrich, ledger, matching, prepare, reports, review
+from firmlink.operators import blocking, enrich, estimates, ledger, matching, prepare, reports, review
 from firmlink.plans import jobs
 from firmlink.plans import queries as Q
 from firmlink.plans.jobs import Sources, incremental_run
@@ -246,3 +246,11 @@ def test_run_completes_a_history_append_that_stopped(spark, tiny, monkeypatch):
     history = spark.table(t.history)
     assert history.count() == before + new
     assert sinks.aligned(staged, history).exceptAll(history).count() == 0
+
+
+def test_thresholds_compare_stored_distances(spark):
+    pair = "numero_personne_host string, bilid string"
+    candidates = spark.createDataFrame([("1", "9", 1 - 4 / 5), ("1", "9", 0.4), ("2", "8", 1 - 1 / 2), ("3", "7", 0.05)], f"{pair}, jaccardDist double")
+    labels = spark.createDataFrame([("1", "9"), ("4", "6"), ("4", "6")], pair)
+    got = {r.threshold: (r.pairs, r.found, r.labels, r.recall) for r in estimates.threshold_sweep(candidates, labels).collect()}
+    assert got[0.1] == (1, 0, 2, 0.0) and got[0.2] == (2, 1, 2, 0.5) and got[0.5] == (2, 1, 2, 0.5)
