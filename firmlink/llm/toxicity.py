@@ -37,7 +37,7 @@ SPANS = "array<struct<start:int,end:int>>"
 @dataclass(frozen=True)
 class Training:
     """documents: labelled documents used per label, the rest is not read.
-    min_share: share of the toxic ones that a telling feature must occur in.
+    min_share: share of the different toxic texts that a telling feature must occur in.
     min_lift: how much oftener it occurs in toxic than in clean ones.
     features: most telling features kept. window: words of a training passage."""
 
@@ -233,12 +233,13 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     if len(used) < 2:
         return None
 
-    # Copies of a document would make all of its words telling.
-    different = chosen.dropDuplicates(["text"])
+    # Copies of a document would make all of its words telling, and hide the words of others.
+    different = chosen.distinct()
+    texts = {r.label: r["count"] for r in different.groupBy("label").count().collect()}
     counts = different.mapInPandas(_count_features, "feature string, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = (F.col("toxic") + 0.5) / (used[1] + 1) / ((F.col("clean") + 0.5) / (used[0] + 1))
-    support = max(2.0, training.min_share * used[1])
+    lift = (F.col("toxic") + 0.5) / (texts[1] + 1) / ((F.col("clean") + 0.5) / (texts[0] + 1))
+    support = max(2.0, training.min_share * texts[1])
     best = counts.where((F.col("toxic") >= support) & (lift >= training.min_lift))
     best = best.orderBy(F.desc("toxic"), "feature").limit(training.features)
     telling = {r.feature: i for i, r in enumerate(best.select("feature").collect())}

@@ -62,6 +62,16 @@ def test_toxic_documents_and_spans(spark):
     assert kept == {i for i in found if found[i].score < 0.5}
 
 
+def test_copies_of_a_toxic_text_hide_no_other_toxic_word(spark):
+    # The insults are made up for the test.
+    rows = [(i, f"{WORDS['aa'][i % 8]} zorgl {WORDS['aa'][i % 7]}" if i < 4 else f"blarghy {WORDS['aa'][i % 8]} {i}", 1, None) for i in range(20)]
+    rows += [(100 + i, " ".join(WORDS["aa"][i % 8 :]) + f" {i}", 0, None) for i in range(200)]
+    rows += [(1000 + i, "blarghy bridge", 1, None) for i in range(1000)]
+    train = _table(spark, rows)
+    tagger = toxicity.train_tagger(train.selectExpr("doc_id id", "text"), train.selectExpr("doc_id id", "label"))
+    assert {"zorgl$", "blarghy$"} <= set(tagger.weights)
+
+
 def test_nothing_to_learn_from(spark):
     empty = _table(spark, [])
     ids = empty.selectExpr("doc_id id", "label")
