@@ -62,25 +62,28 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Texts are equal when they are identical after deleting white space; null
     counts as empty. Of equal texts the one with the most code points stays,
-    then the smallest id. Other columns are ignored.
+    then the smallest id; a null id comes last. Exactly one row of a group is
+    kept, also when ids are null or repeated; keep_id is null when it has no id.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "recipes")
-    recipes(docs, id_column, text_column).write.parquet(f"{folder}/documents")
+    # Rows are told apart by a stored number, since ids may be null or repeated.
+    recipes(docs, id_column, text_column).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
     names = "recipe.proof" if ambiguous_identifiers(rows).take(1) else "recipe.id"
-    rows = rows.select("id", "n_points", "text_sha256", F.col(names).alias("recipe"))
+    rows = rows.select("id", "row", "n_points", "text_sha256", F.col(names).alias("recipe"))
     groups = rows.groupBy("recipe").agg(
         F.count("*").alias("group_size"),
-        F.min_by("id", F.struct(-F.col("n_points"), "id")).alias("keep_id"),
+        F.min(F.struct((-F.col("n_points")).alias("shorter"), F.isnull("id").alias("no_id"), "id", "row")).alias("keep"),
     )
     # Written, so that the join shuffles both sides and can split a very large group.
     groups.where("group_size > 1").write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
     return rows.join(repeated, "recipe", "left").select(
         F.col("id").alias(id_column),
-        F.coalesce("keep_id", "id").alias("keep_id"),
+        F.when(F.isnull("keep"), F.col("id")).otherwise(F.col("keep.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"),
+        F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"),
         "text_sha256",
     )

@@ -42,6 +42,15 @@ def test_exact_copies_match_plain_grouping(spark):
     assert got == _expected_copies(rows)
 
 
+def test_one_row_of_equal_texts_stays_when_ids_are_null_or_repeated(spark):
+    rows = [(None, "a b"), (5, "a b"), (4, "a b"), (4, "a b"), (None, "c"), (None, "c"), (None, "d"), (7, "e"), (7, "f")]
+    got = exact_dedup.exact_duplicates(_documents(spark, rows)).collect()
+    sizes = {hashlib.sha256(t.encode()).hexdigest(): (i, n) for t, i, n in [("ab", 4, 4), ("c", None, 2), ("d", None, 1), ("e", 7, 1), ("f", 7, 1)]}
+    assert len(got) == len(rows) and all((r.keep_id, r.group_size) == sizes[r.text_sha256] for r in got)
+    assert sorted(r.text_sha256 for r in got if r.kept) == sorted(sizes)
+    assert all(r.doc_id == r.keep_id for r in got if r.kept)
+
+
 def test_chunks_rebuild_the_text_and_survive_an_insertion(spark):
     rnd = random.Random(5)
     text = "".join(rnd.choice("abcdefgh.") for _ in range(30000))
