@@ -24,16 +24,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.keep_clean(docs, tagger)
 
 
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``_key`` that no two rows share, ordered by doc_id with null last.
+
+    A doc_id may be null or repeated, so it does not tell which row is a copy.
+    """
+    folder = run_folder(spark, "keyed")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.withColumn("_key", key).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _without(keyed: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is not among ``copies``, without the key."""
+    rows = keyed.withColumn("_row", F.col("_key.row"))
+    return rows.join(copies.select(F.col("_key.row").alias("_row")), "_row", "left_anti").drop("_row", "_key")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(spark, docs)
+    return _without(keyed, exact_dedup.exact_duplicates(keyed, "_key").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(spark, docs)
+    return _without(keyed, simhash.near_duplicates(keyed, "_key", shingle_words=4, max_bits=4).where("_key != component_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
