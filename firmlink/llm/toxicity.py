@@ -172,27 +172,32 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield frame()
 
 
-def _passages(telling: set[str], window: int):
-    """A passage of each document around its first telling word, else its beginning."""
+def _passages(telling: dict[str, int], window: int):
+    """All words of the documents as passages, with how often each occurs within the batch.
+
+    A word is written as the numbers of its telling features, or as - without
+    any. Other words do not matter to the chain, so most passages are alike.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            found = Counter()
             for text, label in zip(batch["text"], batch["label"]):
                 words = [w for w in TOKEN.findall(lower_in_place(text)) if w[0].isalpha()]
-                told = (i for i, w in enumerate(words) if not telling.isdisjoint(features(w)))
-                at = max(0, next(told, 0) - window // 2)
-                rows.append((" ".join(w[:40] for w in words[at : at + window]), label))
-            yield pd.DataFrame(rows, columns=["passage", "label"])
+                written = {w: ",".join(str(telling[f]) for f in features(w) if f in telling) or "-" for w in set(words)}
+                words = [written[w] for w in words]
+                found.update((" ".join(words[at : at + window]), label) for at in range(0, len(words), window))
+            yield pd.DataFrame([(*p, n) for p, n in found.items()], columns=["passage", "label", "uses"])
 
     return run
 
 
-def _fit_chain(passages: pd.DataFrame, telling: dict[str, int], steps: int) -> tuple[np.ndarray, float, np.ndarray]:
-    """Feature weights, bias and moves of highest penalised likelihood, by Adam."""
+def _fit_chain(passages: pd.DataFrame, size: int, steps: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights of the ``size`` features, bias and moves of highest penalised likelihood, by Adam."""
     words = [p.split(" ") for p in passages["passage"]]
     lengths = np.array([len(w) for w in words])
-    flat = [[telling[f] for f in features(w) if f in telling] for chain in words for w in chain]
+    flat = [[] if w == "-" else list(map(int, w.split(","))) for chain in words for w in chain]
+    uses = np.repeat(passages["uses"].to_numpy(dtype=float), lengths)
     token = np.repeat(np.arange(len(flat)), [len(f) for f in flat])
     feature = np.array([f for found in flat for f in found], dtype=np.int64)
     toxic = np.repeat(passages["label"].to_numpy() == 1, lengths)
@@ -201,21 +206,20 @@ def _fit_chain(passages: pd.DataFrame, telling: dict[str, int], steps: int) -> t
     first[np.cumsum(lengths) - lengths] = True
     second = np.flatnonzero(~first)
     seen = np.zeros((2, 2))
-    np.add.at(seen, (truth[second - 1].astype(int), truth[second].astype(int)), 1)
-    size = len(telling)
+    np.add.at(seen, (truth[second - 1].astype(int), truth[second].astype(int)), uses[second])
     at = np.concatenate([np.zeros(size), [-4.0], np.zeros(4)])
     mean, spread = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, steps + 1):
         weights, bias, moves = at[:size], at[size], at[size + 1 :].reshape(2, 2)
         evidence = bias + np.bincount(token, weights[feature], len(flat))
         forward, backward = chain_ratios(evidence, lengths, moves)
-        error = truth - (1 - 1 / (1 + forward * backward))
+        error = uses * (truth - (1 - 1 / (1 + forward * backward)))
         own = np.exp(np.clip(evidence[second], -30, 30)) * backward[second]
         pair = np.exp(moves)[:, :, None] * np.array([np.ones(len(second)), forward[second - 1]])[:, None] * np.array([np.ones(len(second)), own])
         slope = np.concatenate([
             np.bincount(feature, error[token], size) - 0.1 * weights,
             [error.sum()],
-            (seen - (pair / pair.sum(axis=(0, 1))).sum(axis=2) - 0.1 * moves).ravel(),
+            (seen - (pair * (uses[second] / pair.sum(axis=(0, 1)))).sum(axis=2) - 0.1 * moves).ravel(),
         ])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         at = at + 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
@@ -243,11 +247,12 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     best = counts.where((F.col("toxic") >= support) & (lift >= training.min_lift))
     best = best.orderBy(F.desc("toxic"), "feature").limit(training.features)
     telling = {r.feature: i for i, r in enumerate(best.select("feature").collect())}
-    passages = different.mapInPandas(_passages(set(telling), training.window), "passage string, label int")
-    passages = passages.where("passage != ''").toPandas().sort_values(["label", "passage"], ignore_index=True)
+    passages = different.mapInPandas(_passages(telling, training.window), "passage string, label int, uses long")
+    passages = passages.groupBy("passage", "label").agg(F.sum("uses").alias("uses"))
+    passages = passages.toPandas().sort_values(["label", "passage"], ignore_index=True)
     if not len(passages):
         return None
-    weights, bias, moves = _fit_chain(passages, telling, training.steps)
+    weights, bias, moves = _fit_chain(passages, len(telling), training.steps)
     tagger = Tagger({f: float(weights[i]) for f, i in telling.items()}, bias, moves, np.zeros(4))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from firmlink.llm import encoding, language, quality, toxicity
+from firmlink.llm import encoding, language, quality, queries, toxicity
 from firmlink.llm.pieces import load_pieces
+from firmlink.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, label int, lang string, score string, spans int"
 WORDS = {
@@ -72,6 +75,18 @@ def test_copies_of_a_toxic_text_hide_no_other_toxic_word(spark):
     assert {"zorgl$", "blarghy$"} <= set(tagger.weights)
 
 
+def test_every_word_reaches_the_training_passages():
+    # The insults are made up for the test.
+    text = "Zorgl " + "river " * 50 + "blarghy. " + "stone " * 50 + "zorgl!"
+    table = pd.DataFrame({"text": [text, "river " * 85], "label": [1, 0]})
+    (found,) = toxicity._passages({"zorgl$": 0, "zorg": 1, "blarghy$": 2}, 40)([table])
+    words = Counter()
+    for passage, label, uses in found.itertuples(index=False):
+        assert len(passage.split(" ")) <= 40
+        words.update({(w, label): n * uses for w, n in Counter(passage.split(" ")).items()})
+    assert words == {("0,1", 1): 2, ("2", 1): 1, ("-", 1): 100, ("-", 0): 85}
+
+
 def test_nothing_to_learn_from(spark):
     empty = _table(spark, [])
     ids = empty.selectExpr("doc_id id", "label")
@@ -121,6 +136,14 @@ def test_languages_of_held_out_documents(spark):
     assert found[8000] == found[8001] == ("und", 0.0) and found[8002][0] in ("aa", "bb")
 
 
+def test_long_runs_of_letters_are_learned_from(spark):
+    run = "".join(random.Random(4).choices("語文字学習", k=250))
+    docs = _table(spark, [(1, run, 0, "cc"), (2, "river stone", 0, "aa")]).select("text", "lang")
+    counted = language.count_words(docs).where("lang = 'cc'").collect()
+    assert sorted(r.word for r in counted) == sorted([run[:100], run[100:200], run[200:]])
+    assert language.learn_languages(docs).names == ["aa", "cc"]
+
+
 def test_frequent_words_are_limited_per_language(spark):
     rows = [("aa", f"w{i}", 1 + i // 10) for i in range(100)] + [("bb", "only", 3)]
     got = language.frequent_words(spark.createDataFrame(rows, "lang string, word string, uses long"), 25).collect()
