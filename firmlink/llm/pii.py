@@ -17,6 +17,7 @@ To make it learn from neighbours, every node is also shown with its form hidden.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -201,48 +202,50 @@ def find_spans(texts: list[str], field: Field | None) -> list[list[tuple[int, in
 
 
 def train_field(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", documents: int = 20000, steps: int = 1500) -> Field | None:
-    """Learn from at most ``documents`` documents, drawn by a hash of their id; None if they hold no token to learn from."""
+    """Learn from at most ``documents`` documents, drawn by a hash of their id; None if they hold no token to learn from.
+
+    A token counts by its form, its label and its neighbours' labels. These take
+    few different values, so tasks return how often each combination occurs.
+    """
+    kinds = len(KINDS) + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            found = Counter()
             for text in batch["text"]:
-                nodes = nodes_of(text, rule_findings(text))[:200]
+                nodes = nodes_of(text, rule_findings(text))
                 if nodes:
                     forms, a, b, skip = _graph([text], [nodes])
-                    rows.append((forms.ravel(), [n.label for n in nodes], a, b, skip))
-            yield pd.DataFrame(rows, columns=["forms", "labels", "a", "b", "skip"])
+                    truth = np.eye(kinds)[[n.label for n in nodes]]
+                    near = [np.zeros_like(truth), np.zeros_like(truth)]
+                    for tied, votes in enumerate(near):
+                        np.add.at(votes, a[skip == tied], truth[b[skip == tied]])
+                        np.add.at(votes, b[skip == tied], truth[a[skip == tied]])
+                    found.update(map(tuple, np.hstack([truth, *near, forms]).astype(int).tolist()))
+            yield pd.DataFrame({"token": list(map(list, found)), "uses": list(found.values())})
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     drawn = docs.select(F.col(id_column).alias("id")).where("id is not null").orderBy(F.xxhash64("id"), "id").limit(documents)
     # The broadcast side holds at most ``documents`` ids.
-    learned = rows.join(F.broadcast(drawn), "id").mapInPandas(
-        run, "forms array<double>, labels array<int>, a array<long>, b array<long>, skip array<boolean>"
-    ).toPandas()
+    learned = rows.join(F.broadcast(drawn), "id").mapInPandas(run, "token array<int>, uses long")
+    learned = learned.groupBy("token").agg(F.sum("uses").alias("uses")).toPandas()
     if not len(learned):
         return None
-    sizes = learned["labels"].map(len).to_numpy()
-    shift = np.repeat(np.cumsum(sizes) - sizes, learned["a"].map(len))
-    forms = np.concatenate(learned["forms"].to_list()).reshape(sizes.sum(), -1)
-    labels = np.concatenate(learned["labels"].to_list())
-    a, b = (np.concatenate(learned[c].to_list()).astype(np.int64) + shift for c in ("a", "b"))
-    skip = np.concatenate(learned["skip"].to_list()).astype(bool)
-    truth = np.eye(len(KINDS) + 1)[labels]
-    near = {tied: np.zeros_like(truth) for tied in (False, True)}
-    for tied, votes in near.items():
-        np.add.at(votes, a[skip == tied], truth[b[skip == tied]])
-        np.add.at(votes, b[skip == tied], truth[a[skip == tied]])
+    tokens = np.array(learned["token"].to_list(), dtype=float)
+    order = np.lexsort(tokens.T)
+    truth, chain, tied, forms = np.split(tokens[order], [kinds, 2 * kinds, 3 * kinds], axis=1)
+    uses = np.tile(learned["uses"].to_numpy(dtype=float)[order], 2)[:, None]
     # Pseudo-likelihood: each node given its neighbours, once as it is and once without its form.
     hidden = forms.copy()
     hidden[:, 1:] = 0.0
     inputs, truth = np.concatenate([forms, hidden]), np.concatenate([truth, truth])
-    chain, tied = (np.concatenate([near[t], near[t]]) for t in (False, True))
+    chain, tied = np.concatenate([chain, chain]), np.concatenate([tied, tied])
     weights, pull = np.zeros((forms.shape[1], truth.shape[1])), np.zeros(2)
     for step in range(steps):
         score = inputs @ weights + pull[0] * chain + pull[1] * tied
         share = np.exp(score - score.max(axis=1, keepdims=True))
-        error = truth - share / share.sum(axis=1, keepdims=True)
-        rate = 2.0 / len(inputs)
+        error = uses * (truth - share / share.sum(axis=1, keepdims=True))
+        rate = 2.0 / uses.sum()
         weights += rate * (inputs.T @ error - 0.01 * weights)
         pull += rate * (np.array([(error * chain).sum(), (error * tied).sum()]) - 0.01 * pull)
         pull = np.maximum(pull, 0.0)

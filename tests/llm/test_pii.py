@@ -79,6 +79,14 @@ def test_repeated_data_is_found_in_other_forms(spark):
     assert masked[4].text is None and masked[3].text == texts[3] and masked[1].kind == "y"
 
 
+def test_tokens_late_in_a_document_are_learned_from(spark):
+    orders = " ".join(f"order {123456789 + i}/7," for i in range(250))
+    late = _training(spark).selectExpr("doc_id", f"'{orders} ' || text text")
+    plus, email, phone = 6, pii.KINDS.index("email") + 1, pii.KINDS.index("phone") + 1
+    weights = pii.train_field(late).weights
+    assert weights[plus, phone] > weights[plus, email]
+
+
 def test_no_documents_and_nothing_to_learn(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert pii.train_field(empty) is None
