@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlink.llm import encoding, exact_dedup, language, packing, pii, quality, sharding, simhash, toxicity, vectors
+from firmlink.session import run_folder
 from firmlink.sources.tables import read_table
 
 
@@ -90,5 +92,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, each of at most 64 MiB of text."""
-    return sharding.assign_shards(read_table(spark, folder, "documents"), 64 << 20, ["doc_id"])
+    """Write the documents as shards of at most 64 MiB of text, and return each one's shard as read from the files."""
+    docs = read_table(spark, folder, "documents")
+    written = run_folder(spark, "sharded")
+    sharding.write_shards(docs, written, 64 << 20, ["doc_id"])
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    rows = spark.read.schema(StructType().add("row", docs.schema).add("shard", "string")).parquet(written)
+    rows = rows.select("row.doc_id", size.alias("bytes"), F.expr("substring(shard, 2)").alias("shard"))
+    # One row per shard.
+    totals = F.broadcast(rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")))
+    return rows.join(totals, "shard").select("doc_id", "bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")

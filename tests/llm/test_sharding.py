@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from firmlink.llm import queries
 from firmlink.llm.sharding import assign_shards, write_shards
+from firmlink.session import scratch_root
+from firmlink.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, hash string, bytes string, shard int"
 
@@ -47,3 +51,12 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.select("row.*").exceptAll(rows).count() == 0 and back.count() == 301
     assert back.groupBy("shard").agg(F.sum(F.octet_length("row.text")).alias("n")).where("n > 2000").count() == 0
+
+
+def test_documents_are_written_to_their_shards(spark, tiny):
+    docs = read_table(spark, tiny, "documents")
+    found = queries.shard_documents(spark, tiny)
+    (folder,) = Path(scratch_root(spark), "sharded").iterdir()
+    back = spark.read.parquet(str(folder)).select("row.*")
+    assert back.count() == docs.count() and back.exceptAll(docs).count() == 0
+    assert found.exceptAll(assign_shards(docs, 64 << 20, ["doc_id"])).count() == 0 and found.count() == docs.count()
