@@ -51,8 +51,11 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encoding.encode_documents(read_table(spark, folder, "documents"))
+    """Piece ids of every document, and the SHA-256 of the text decoded from them."""
+    encoded = encoding.encode_documents(read_table(spark, folder, "documents"))
+    # The ids travel with the document, so that no join is needed.
+    decoded = encoding.decode_documents(encoded.select(F.struct("doc_id", "ids").alias("document"), "ids"), "document")
+    return decoded.select("document.*", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

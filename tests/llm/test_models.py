@@ -182,6 +182,13 @@ def test_texts_survive_encoding(spark, pieces):
     assert back == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_query_returns_ids_and_what_they_decode_to(spark, tiny):
+    found = queries.encode_pieces(spark, tiny)
+    texts = read_table(spark, tiny, "documents").selectExpr("doc_id", "sha2(coalesce(text, ''), 256) decoded_sha256")
+    assert found.columns == ["doc_id", "ids", "decoded_sha256"] and found.count() == texts.count()
+    assert found.select("doc_id", "decoded_sha256").exceptAll(texts).count() == 0
+
+
 def test_encoding_agrees_with_the_library_on_plain_english(pieces):
     import sentencepiece
 
