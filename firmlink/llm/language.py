@@ -25,6 +25,9 @@ from firmlink.session import run_folder
 
 UNKNOWN = "und"
 WORDS_AT_ONCE = 200_000
+LEARNED_AT_ONCE = 5_000
+# Longer runs of letters, as in scripts without spaces, are learned from in parts.
+LONGEST_WORD = 100
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                counts.setdefault(lang, Counter()).update(w for w in WORD.findall(lower_in_place(text)) if len(w) <= 100)
+                counts.setdefault(lang, Counter()).update(
+                    w[at : at + LONGEST_WORD] for w in WORD.findall(lower_in_place(text)) for at in range(0, len(w), LONGEST_WORD)
+                )
                 if sum(map(len, counts.values())) > WORDS_AT_ONCE:
                     yield frame()
                     counts = {}
@@ -142,7 +147,10 @@ def learn_languages(docs: DataFrame, learning: Learning = Learning(), tokenizer_
         even = np.full(len(pieces.cost), 1 / len(pieces.cost))
         chances = -pieces.cost
         for _ in range(learning.rounds):
-            used = _expected_pieces(words, counts, pieces, chances) + learning.prior * even
+            used = learning.prior * even
+            for at in range(0, len(words), LEARNED_AT_ONCE):
+                part = slice(at, at + LEARNED_AT_ONCE)
+                used = used + _expected_pieces(words[part], counts[part], pieces, chances)
             chances = np.log(used / used.sum())
         columns.append(chances)
     return Languages(names, np.stack(columns, axis=1))
