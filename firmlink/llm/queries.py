@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlink.llm import encoding, exact_dedup, language, packing, pii, quality, sharding, simhash, toxicity, vectors
+from firmlink.llm import encoding, exact_dedup, language, ngrams, packing, phrases, pii, quality, sharding, simhash, toxicity, vectors
 from firmlink.session import run_folder
 from firmlink.sources.tables import read_table
 
@@ -105,3 +105,14 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     # One row per shard.
     totals = F.broadcast(rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")))
     return rows.join(totals, "shard").select("doc_id", "bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of the documents outside the held-out fold."""
+    scored = ngrams.score_documents(read_table(spark, folder, "documents"), _fold(5) != 1)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases that occur 30 times or more."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), least=30, best=2000)
