@@ -25,16 +25,21 @@ from pyspark.sql import functions as F
 
 from firmlink.llm.elias_fano import Trie
 from firmlink.llm.tokens import split_words
-from firmlink.session import run_folder
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 32 << 20
 # A context's words are dealt to so many shards, as one context may precede most words.
 SPREAD = 16
 END, START = xxhash.xxh3_64_intdigest(b"\n"), xxhash.xxh3_64_intdigest(b"\t")
 # Code 0 stands for unseen; codes 1 to 16 for counts of 1 to 16; every later one is 9% higher.
 LEVELS = np.concatenate([[0.0], np.arange(1.0, 17.0), 16 * 1.09 ** np.arange(1.0, 240.0)])
-ASKED = "block long, shard int, words boolean, contexts binary, runs binary, followers binary, counts binary"
+ROWS = "block long, shard int, length int, contexts binary, runs binary, followers binary, counts binary"
+# A context's or word's number takes 32 bits, so that a sequence is told apart by 64.
+HALF = np.uint64(32)
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(LEVELS, counts, side="right") - 1
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -51,128 +56,155 @@ def _to_shards(contexts: np.ndarray, followers: np.ndarray, shards: int) -> tupl
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
-def _block(texts: pa.Array, learn: np.ndarray, order: int, shards: int) -> tuple[dict, dict[bool, list]]:
-    """What a block keeps to put scores together, and its questions (words, longer sequences)."""
+def _packed(kept: dict[str, np.ndarray]) -> bytes:
+    """Whole numbers as compressed bytes, equal places of all numbers together."""
+    planes = {name: a.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes() for name, a in kept.items()}
+    raw = pickle.dumps(planes)
+    return pickle.dumps((len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
+
+
+def _unpacked(packed: bytes) -> dict[str, np.ndarray]:
+    size, data = pickle.loads(packed)
+    planes = pickle.loads(pa.decompress(data, size, codec="zstd", asbytes=True))
+    return {name: np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(4, -1).T).view("<i4")[:, 0] for name, b in planes.items()}
+
+
+def _block(texts: pa.Array, learn: np.ndarray, order: int, shards: int) -> tuple[dict[str, np.ndarray], list[tuple]]:
+    """What a block keeps to put scores together, and its questions for each length of sequence.
+
+    Sequences are numbered in the order in which the shards answer. ``context`` and
+    ``shorter`` are a sequence without its last and without its first word, by their numbers
+    among the sequences one shorter. ``grams`` are each text's longest sequences in any order.
+    """
     found, text_of, _ = split_words(texts)
     coded = found.dictionary_encode()
-    vocabulary = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()] + [END], np.uint64)
     lengths = np.bincount(text_of, minlength=len(texts)) + 1
-    token = np.full(len(coded) + len(texts), len(vocabulary) - 1)
-    token[np.arange(len(coded)) + text_of] = coded.indices.to_numpy(zero_copy_only=False)
+    gram = np.full(len(coded) + len(texts), len(coded.dictionary))
+    gram[np.arange(len(coded)) + text_of] = coded.indices.to_numpy(zero_copy_only=False)
     weight = np.repeat(learn, lengths)
     first = np.cumsum(lengths) - lengths
-
-    # Words: the upper half of a word's key is its context, so that words differ by all 64 bits.
-    contexts, followers = vocabulary >> np.uint64(32), vocabulary.astype(np.uint32)
-    rows, edges = _to_shards(contexts, followers, shards)
-    place = np.empty_like(rows)
-    place[rows] = np.arange(len(rows))
-    token = place[token]
-    keys = vocabulary[rows]
-    asked = {True: [contexts[rows], followers[rows], np.bincount(token[weight], minlength=len(keys)), edges]}
-
-    end = place[-1]
-    gram, gram_keys, parts = token, keys, []
-    for length in range(2, order + 1):
-        # The sequence before each token; texts begin behind a start mark, counted as often as ends.
-        before = np.empty_like(gram)
-        before[1:] = gram[:-1]
-        before[first] = len(gram_keys)
-        code, sample, gram_next = np.unique(before * len(keys) + token, return_index=True, return_inverse=True)
-        context, word = np.divmod(code, len(keys))
-        context_keys = _mixed(np.append(gram_keys, np.uint64(START)) + np.uint64(length))[context]
-        parts.append((context_keys, keys[word].astype(np.uint32), np.bincount(gram_next[weight], minlength=len(code)), context, gram[sample]))
-        gram, gram_keys = gram_next, _mixed(context_keys ^ keys[word])
-
-    # Number the longer sequences in the order in which the shards answer.
-    sizes = [len(p[0]) for p in parts]
-    contexts, followers, counts = (np.concatenate([p[i] for p in parts]) for i in range(3))
-    rows, edges = _to_shards(contexts, followers, shards)
-    place = np.empty_like(rows)
-    place[rows] = np.arange(len(rows))
-    asked[False] = [contexts[rows], followers[rows], counts[rows], edges]
-    levels, offset, below = [], 0, None
-    for size, (_, _, _, context, shorter) in zip(sizes, parts):
-        own = place[offset : offset + size]
-        if below is None:
-            context = np.where(context == len(keys), end, context)
+    keys = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()] + [END], np.uint64)
+    # The upper half of a word's key serves as its context, so that words differ by all 64 bits.
+    contexts, followers, kept, asked = keys >> HALF, keys.astype(np.uint32), {"lengths": lengths}, []
+    for length in range(1, max(order, 1) + 1):
+        if length > 1:
+            # Texts begin behind a start mark, which is as frequent as their ends.
+            before = np.empty_like(gram)
+            before[1:] = gram[:-1]
+            before[first] = len(keys)
+            code, sample, longer = np.unique(before * len(words) + word, return_index=True, return_inverse=True)
+            context, last = np.divmod(code, len(words))
+            contexts = _mixed(np.append(keys, np.uint64(START)) + np.uint64(length))[context]
+            followers, keys, shorter, gram = words[last].astype(np.uint32), _mixed(contexts ^ words[last]), gram[sample], longer
+        rows, edges = _to_shards(contexts, followers, shards)
+        place = np.empty_like(rows)
+        place[rows] = np.arange(len(rows))
+        gram, keys = place[gram], keys[rows]
+        asked.append((contexts[rows].astype(np.uint32), followers[rows], np.bincount(gram[weight], minlength=len(keys)), edges))
+        if length == 1:
+            word, words, kept["end"] = gram, keys, place[-1:]
         else:
-            # A start mark alone is as frequent as the end of a text.
-            context, shorter = np.append(below, -1)[context], below[shorter]
-        levels.append([a.astype(np.int32) for a in (own, context, shorter)])
-        offset, below = offset + size, own
-    kept = {"lengths": lengths.astype(np.int32), "token": token.astype(np.int32), "gram": below[gram].astype(np.int32), "levels": levels, "end": int(end)}
+            kept |= {f"context{length}": context[rows], f"shorter{length}": shorter[rows]}
+    text = np.repeat(np.arange(len(texts)), lengths)
+    kept["grams"] = np.diff(np.sort(text * len(keys) + gram) - text * len(keys), prepend=0)
     return kept, asked
 
 
-def _questions(block: int, words: bool, contexts, followers, counts, edges) -> Iterator[tuple]:
+def _short(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _numbers(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // count}").astype(np.int64)
+
+
+def _questions(block: int, length: int, contexts, followers, counts, edges) -> Iterator[tuple]:
     for shard in np.flatnonzero(np.diff(edges)):
         part = slice(edges[shard], edges[shard + 1])
         own = contexts[part]
         new = np.flatnonzero(np.diff(own, prepend=~own[:1]))
-        runs = np.diff(np.append(new, len(own))).astype(np.uint32)
-        yield (block, int(shard), words, own[new].tobytes(), runs.tobytes(), followers[part].tobytes(), counts[part].astype(np.uint32).tobytes())
+        runs = np.diff(np.append(new, len(own)))
+        yield (block, int(shard), length, own[new].tobytes(), _short(runs), followers[part].tobytes(), _short(counts[part]))
 
 
 def _read_blocks(docs: DataFrame, order: int, shards: int) -> DataFrame:
-    """Questions to the shards, and one row per block (shard null) with what it keeps."""
+    """Questions to the shards, and one row per block (length 0) with what it keeps.
+
+    With order 0 only the words are counted.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         number = TaskContext.get().partitionId() << 32
-        names = [c.split()[0] for c in ASKED.split(", ")]
+        names = [c.split()[0] for c in ROWS.split(", ")]
+        types = [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4]
         for batch in batches:
             step = max(1, len(batch) * BLOCK_BYTES // max(1, batch.column("text").nbytes))
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
                 kept, asked = _block(part.column("text"), part.column("learn").to_numpy(zero_copy_only=False), order, shards)
-                rows = [q for words, a in asked.items() for q in _questions(number, words, *a)]
-                ids = pa.RecordBatch.from_arrays([part.column("id"), part.column("learn")], names=["id", "learn"])
-                rows.append((number, None, None, pickle.dumps(kept), pickle.dumps(ids), None, None))
-                types = [pa.int64(), pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+                rows = [q for length, a in enumerate(asked, 1) for q in _questions(number, length, *a)]
+                if order:
+                    ids = pa.RecordBatch.from_arrays([part.column("id"), part.column("learn")], names=["id", "learn"])
+                    rows.append((number, number % shards, 0, _packed(kept), pickle.dumps(ids), None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                 number += 1
 
-    return docs.mapInArrow(run, ASKED)
+    return docs.mapInArrow(run, ROWS)
+
+
+def _learned(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """All questions of a shard in order, and the different sequences in training texts with their counts."""
+    sizes = [len(f) // 4 for f in rows["followers"]]
+    runs = [_numbers(r, len(c) // 4) for r, c in zip(rows["runs"], rows["contexts"])]
+    contexts = np.repeat(np.frombuffer(b"".join(rows["contexts"]), np.uint32), np.concatenate(runs))
+    asked = contexts.astype(np.uint64) << HALF | np.frombuffer(b"".join(rows["followers"]), np.uint32)
+    counts = np.concatenate([_numbers(c, n) for c, n in zip(rows["counts"], sizes)])
+    seen = np.flatnonzero(counts)
+    seen = seen[np.argsort(asked[seen])]
+    new = np.flatnonzero(np.diff(asked[seen], prepend=~asked[seen][:1]))
+    summed = np.add.reduceat(counts[seen], new) if len(new) else np.zeros(0, np.int64)
+    return asked, asked[seen][new], summed, np.cumsum(sizes)
+
+
+def _word_totals(rows: pd.DataFrame) -> pd.DataFrame:
+    _, _, counts, _ = _learned(rows)
+    return pd.DataFrame({"uses": [counts.sum()], "words": [len(counts)]})
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Build one shard's part of the trie from all blocks' counts, and answer the blocks."""
-    words = bool(rows["words"].iloc[0])
-    read = {c: [np.frombuffer(b, t) for b in rows[c]] for c, t in (("contexts", np.uint64), ("runs", np.uint32), ("followers", np.uint32), ("counts", np.uint32))}
-    contexts = np.concatenate([np.repeat(c, r) for c, r in zip(read["contexts"], read["runs"])])
-    followers, counts = np.concatenate(read["followers"]), np.concatenate(read["counts"])
-    learned = np.flatnonzero(counts)
-    learned = learned[np.lexsort((followers[learned], contexts[learned]))]
-    c, w = contexts[learned], followers[learned]
-    new = np.flatnonzero((np.diff(c, prepend=~c[:1]) != 0) | (np.diff(w, prepend=~w[:1]) != 0))
-    summed = np.add.reduceat(counts[learned].astype(np.int64), new) if len(new) else np.zeros(0, np.int64)
-    stored = summed if words else (np.searchsorted(LEVELS, summed, side="right") - 1).astype(np.uint8)
-    values = Trie(c[new], w[new], stored).find(contexts, followers)
-    ends = np.cumsum([len(f) for f in read["followers"]])
-    totals = np.zeros((len(rows), 2), np.int64)
-    totals[0] = summed.sum(), len(summed)
-    return pd.DataFrame({
-        "block": rows["block"], "shard": rows["shard"], "words": words, "found": [v.tobytes() for v in np.split(values, ends[:-1])],
-        "uses": totals[:, 0], "distinct": totals[:, 1],
-    })
-
-
-def _scores(kept: dict, words: np.ndarray, grams: np.ndarray, total: int, distinct: int, prior: float) -> dict[str, np.ndarray]:
+    """Build one shard's part of the trie from all blocks' counts, and answer the blocks.
+
+    Rows of length 0, which blocks keep for themselves, pass unchanged.
+    """
+    out = rows[["block", "shard", "length"]].copy()
+    length = int(rows["length"].iloc[0])
+    if length == 0:
+        return out.assign(found=rows["contexts"], ids=rows["runs"])
+    asked, known, counts, ends = _learned(rows)
+    trie = Trie((known >> HALF), known.astype(np.uint32), counts if length == 1 else _level(counts).astype(np.uint8))
+    values = trie.find(asked >> HALF, asked.astype(np.uint32))
+    return out.assign(found=[v.tobytes() for v in np.split(values, ends[:-1])], ids=None)
+
+
+def _scores(kept: dict[str, np.ndarray], answers: dict[int, bytes], total: int, distinct: int, prior: float) -> dict[str, np.ndarray]:
     """Token counts and scores of a block's texts."""
-    first = np.cumsum(kept["lengths"]) - kept["lengths"]
-    alone = (words + 0.5) / (total + 0.5 * (distinct + 1))
-    counts, rounded = LEVELS[grams], LEVELS[np.searchsorted(LEVELS, words, side="right") - 1]
-    likely = np.zeros(len(grams))
-    for level, (own, context, shorter) in enumerate(kept["levels"]):
-        if level:
-            above, lower = np.where(context < 0, rounded[kept["end"]], counts[context]), likely[shorter]
-        else:
-            above, lower = rounded[context], alone[shorter]
-        likely[own] = (counts[own] + prior * lower) / (np.maximum(above, counts[own]) + prior)
+    words = np.frombuffer(answers[1], np.int64)
+    alone = np.log10((words + 0.5) / (total + 0.5 * (distinct + 1)))
+    counts, likely = LEVELS[_level(words)], 10**alone
+    last, marks = np.arange(len(words)), counts[kept["end"]]
+    for length in range(2, max(answers) + 1):
+        own = LEVELS[np.frombuffer(answers[length], np.uint8)]
+        shorter = kept[f"shorter{length}"]
+        above = np.append(counts, marks)[kept[f"context{length}"]]
+        likely = (own + prior * likely[shorter]) / (above + prior)
+        counts, last = own, last[shorter]
+    gram = np.cumsum(kept["grams"])
+    word, first = last[gram], np.cumsum(kept["lengths"]) - kept["lengths"]
     return {
-        "n_tokens": kept["lengths"].astype(np.int64), "n_known": np.add.reduceat((words > 0)[kept["token"]].astype(np.int64), first),
-        "base_score": np.add.reduceat(np.log10(alone)[kept["token"]], first), "score": np.add.reduceat(np.log10(likely)[kept["gram"]], first),
+        "n_tokens": kept["lengths"].astype(np.int64), "n_known": np.add.reduceat((words[word] > 0).astype(np.int64), first),
+        "base_score": np.add.reduceat(alone[word], first), "score": np.add.reduceat(np.log10(likely)[gram], first),
     }
 
 
@@ -187,27 +219,19 @@ def score_documents(docs: DataFrame, learn: Column, order: int = 2, prior: float
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "ngrams")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    _read_blocks(texts, order, 1 + size // SHARD_BYTES).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    answers = blocks.where("shard is not null").groupBy("shard", "words").applyInPandas(
-        _answer, "block long, shard int, words boolean, found binary, uses long, distinct long"
-    )
-    answers.write.parquet(f"{folder}/answers")
-    answers = spark.read.parquet(f"{folder}/answers")
-    total, distinct = answers.where("words").agg(F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+    by_shard = _read_blocks(texts, 0, shards).groupBy("shard").applyInPandas(_word_totals, "uses long, words long")
+    total, distinct = by_shard.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        own = rows[rows["shard"].isna()].iloc[0]
-        rest = rows[rows["shard"].notna()].sort_values("shard")
-        found = {w: b"".join(rest.loc[rest["words"] == w, "found"]) for w in (True, False)}
-        ids = pickle.loads(own["ids"]).to_pandas()
-        scores = _scores(pickle.loads(own["found"]), np.frombuffer(found[True], np.int64), np.frombuffer(found[False], np.uint8), total, distinct, prior)
+        found = {length: b"".join(own["found"]) for length, own in rows.sort_values("shard").groupby("length")}
+        ids = pickle.loads(rows.loc[rows["length"] == 0, "ids"].iloc[0]).to_pandas()
+        scores = _scores(_unpacked(found.pop(0)), found, total, distinct, prior)
         return pd.DataFrame({"id": ids["id"], "learned": ids["learn"], "train_tokens": total, **scores})
 
-    kept = blocks.where("shard is null").select("block", "shard", "words", F.col("contexts").alias("found"), F.col("runs").alias("ids"))
-    both = answers.select("block", "shard", "words", "found").unionByName(kept, allowMissingColumns=True)
+    answers = _read_blocks(texts, order, shards).groupBy("shard", "length").applyInPandas(
+        _answer, "block long, shard int, length int, found binary, ids binary"
+    )
     schema = f"id {texts.schema['id'].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return both.groupBy("block").applyInPandas(combine, schema).withColumnRenamed("id", id_column)
+    return answers.groupBy("block").applyInPandas(combine, schema).withColumnRenamed("id", id_column)

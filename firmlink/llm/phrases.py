@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.llm.tokens import split_words
@@ -27,7 +27,7 @@ UNKNOWN_LANGUAGE = "und"
 BLOCK_BYTES = 16 << 20
 # Windows are sorted in ranges of about so many rows, whose limits come from a draw of the texts.
 RANGE_ROWS = 1_000_000
-DRAWN_TEXTS, DRAWN_WINDOWS = 0.01, 20_000
+DRAWN_TEXTS, DRAWN_EVERY, MOST_DRAWN = 0.01, 500, 100_000
 # Inside tasks a zero byte stands between words, so that a word comes before its
 # extensions; a zero byte of the text is a vertical tab, which no word contains.
 JOINT, ZERO = "\x00", "\x0b"
@@ -90,10 +90,10 @@ def _range_edges(docs: DataFrame) -> dict[str, list[str]]:
 
     The draw decides only how evenly tasks are filled.
     """
-    drawn = count_windows(docs.sample(DRAWN_TEXTS, seed=1)).select("lang", "phrase")
-    seen = Observation()
-    kept = drawn.observe(seen, F.count("*").alias("rows")).orderBy(F.xxhash64("lang", "phrase")).limit(DRAWN_WINDOWS).collect()
-    step = max(1, round(RANGE_ROWS * DRAWN_TEXTS * len(kept) / max(1, seen.get["rows"])))
+    luck = F.xxhash64("lang", "phrase")
+    drawn = count_windows(docs.sample(DRAWN_TEXTS, seed=1)).select("lang", "phrase").where(F.pmod(luck, F.lit(DRAWN_EVERY)) == 0)
+    kept = drawn.orderBy(luck).limit(MOST_DRAWN).collect()
+    step = max(1, round(RANGE_ROWS * DRAWN_TEXTS / DRAWN_EVERY))
     edges: dict[str, list[str]] = {}
     for lang, phrase in sorted(kept)[step::step]:
         edges.setdefault(lang, []).append(phrase)

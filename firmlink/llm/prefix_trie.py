@@ -173,9 +173,9 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, task_nodes: int = TASK_NO
     folder, step = run_folder(nodes.sparkSession, "trees"), 0
     tree = ["top", "top_depth"]
     zero = F.lit(0).cast("long")
-    root = nodes.where("depth = 0").select(F.col("conv_id").alias("top"), F.col("depth").alias("top_depth"))
-    # One row: the root that all conversations share.
-    state = nodes.crossJoin(root).withColumns({"leaves": zero, "saved": zero})
+    # All conversations share the root, which the smallest of them names.
+    root = nodes.agg(F.min("conv_id")).first()[0]
+    state = nodes.withColumns({"top": F.lit(root).cast("long"), "top_depth": zero, "leaves": zero, "saved": zero})
     finished = None
     while True:
         state = _stored(state, f"{folder}/trees/{step}")
