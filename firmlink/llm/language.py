@@ -28,6 +28,8 @@ WORDS_AT_ONCE = 200_000
 LEARNED_AT_ONCE = 5_000
 # Longer runs of letters, as in scripts without spaces, are learned from in parts.
 LONGEST_WORD = 100
+# A task remembers the probabilities of about so many words.
+WORDS_KEPT = 300_000
 
 
 @dataclass(frozen=True)
@@ -102,9 +104,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                counts.setdefault(lang, Counter()).update(
-                    w[at : at + LONGEST_WORD] for w in WORD.findall(lower_in_place(text)) for at in range(0, len(w), LONGEST_WORD)
-                )
+                words = WORD.findall(lower_in_place(text))
+                count = counts.setdefault(lang, Counter())
+                count.update(words)
+                for word in [w for w in set(words) if len(w) > LONGEST_WORD]:
+                    uses = count.pop(word)
+                    for at in range(0, len(word), LONGEST_WORD):
+                        count[word[at : at + LONGEST_WORD]] += uses
                 if sum(map(len, counts.values())) > WORDS_AT_ONCE:
                     yield frame()
                     counts = {}
@@ -156,23 +162,42 @@ def learn_languages(docs: DataFrame, learning: Learning = Learning(), tokenizer_
     return Languages(names, np.stack(columns, axis=1))
 
 
-def identify(texts: list[str | None], languages: Languages, pieces: PieceTransducer) -> list[tuple[str, float]]:
+class WordTable:
+    """Log probabilities of words in each language, computed when first asked for."""
+
+    def __init__(self, languages: Languages, pieces: PieceTransducer) -> None:
+        self.languages, self.pieces = languages, pieces
+        self._clear()
+
+    def _clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.chances = np.zeros((0, len(self.languages.names)))
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that ``words`` are in the table; when it is full, others are forgotten."""
+        if len(self.place) > WORDS_KEPT:
+            self._clear()
+        new = [w for w in words if w not in self.place]
+        parts = [word_chances(new[i : i + 50_000], self.pieces, self.languages.chances) for i in range(0, len(new), 50_000)]
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.chances = np.concatenate([self.chances, *parts])
+
+
+def identify(texts: list[str | None], table: WordTable) -> list[tuple[str, float]]:
     """Per text the likeliest language and its probability; (und, 0) without any letter."""
-    if not languages.names:
+    names = table.languages.names
+    if not names:
         return [(UNKNOWN, 0.0)] * len(texts)
     found = [WORD.findall(lower_in_place(t or "")) for t in texts]
-    words = list({w for f in found for w in f})
-    place = dict(zip(words, range(len(words))))
-    parts = [word_chances(words[i : i + 50_000], pieces, languages.chances) for i in range(0, len(words), 50_000)]
-    chances = np.concatenate(parts) if parts else None
+    table.learn({w for f in found for w in f})
     out = []
     for text in found:
         if not any(any(map(str.isalpha, w)) for w in text):
             out.append((UNKNOWN, 0.0))
             continue
-        total = chances[np.fromiter(map(place.__getitem__, text), np.int64, len(text))].sum(axis=0)
+        total = table.chances[np.fromiter(map(table.place.__getitem__, text), np.int64, len(text))].sum(axis=0)
         share = np.exp(total - total.max())
-        out.append((languages.names[int(total.argmax())], float(share.max() / share.sum())))
+        out.append((names[int(total.argmax())], float(share.max() / share.sum())))
     return out
 
 
@@ -188,12 +213,12 @@ def identify_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_pieces(tokenizer_folder)
+        table = WordTable(languages, load_pieces(tokenizer_folder))
         for batch in batches:
             rows = max(1, len(batch) * (4 << 20) // max(1, batch.column("text").nbytes))
             for start in range(0, len(batch), rows):
                 part = batch.slice(start, rows)
-                found = identify(part.column("text").to_pylist(), languages, pieces)
+                found = identify(part.column("text").to_pylist(), table)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                     names=["id", "lang_pred", "score"],

@@ -34,16 +34,21 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's makers split text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TOKEN = 0
+# The vocabulary's only special token; its id follows those of the ranked tokens.
+MARKER = "<|endoftext|>"
 
 
 @dataclass(frozen=True)
 class PackingPlan:
     """tiers: context sizes, powers of two, longest first. step_tokens: tokens
-    of one training step. buffer_tokens: tokens packed together by one task."""
+    of one training step. buffer_tokens: tokens packed together by one task.
+    read_markers: whether the vocabulary's special token, written in a text, is read
+    as that token or as plain text."""
 
     tiers: tuple[int, ...] = (1024, 512, 256, 128)
     step_tokens: int = 16 * 1024
     buffer_tokens: int = 1 << 20
+    read_markers: bool = True
 
 
 @dataclass(frozen=True)
@@ -60,12 +65,13 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     """The vocabulary in ``folder``, ready to encode."""
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
 
 
-def token_ids(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
-    """The ids of a text, special strings read as plain text, and the end token."""
-    return np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_TOKEN).astype("<u4")
+def token_ids(text: str | None, encoding: tiktoken.Encoding, read_markers: bool = True) -> np.ndarray:
+    """The ids of a text and the end token."""
+    ids = encoding.encode_to_numpy(text or "", allowed_special="all" if read_markers else set(), disallowed_special=())
+    return np.append(ids, END_TOKEN).astype("<u4")
 
 
 class Pool:
@@ -178,7 +184,7 @@ def _pack_partition(plan: PackingPlan, folder: str | None):
         for batch in batches:
             id_type = batch.schema.field("id").type
             for name, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = token_ids(text.as_py(), tokenizer)
+                ids = token_ids(text.as_py(), tokenizer, plan.read_markers)
                 waiting.append(Piece(len(names), 0, ids))
                 names.append(name)
                 sizes.append(len(ids))

@@ -179,7 +179,8 @@ def collocations(counts: DataFrame, least: int = 30, covered: int = 80) -> DataF
         cuts = cuts.join(rows.select("lang", F.col("phrase").alias(side), F.col("n").alias(count)).hint("merge"), ["lang", side])
     score = F.call_function("div", _wide("a") * F.lit(2_000_000).cast("decimal(7,0)"), _wide("l") + _wide("r"))
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.cast("long").alias("score"), "cut", "l", "r")).alias("weakest"))
-    return weakest.select("lang", F.translate("phrase", JOINT + ZERO, " " + JOINT).alias("phrase"), "a", "weakest.l", "weakest.r", "weakest.score")
+    written = F.replace(F.replace("phrase", F.lit(JOINT), F.lit(" ")), F.lit(ZERO), F.lit("\x00"))
+    return weakest.select("lang", written.alias("phrase"), "a", "weakest.l", "weakest.r", "weakest.score")
 
 
 def mine_phrases(docs: DataFrame, least: int = 30, covered: int = 80, best: int = 2000) -> DataFrame:

@@ -114,7 +114,7 @@ def _enter_buckets(index: BucketIndex):
             if len(keys):
                 # Vectors of different lengths are not compared.
                 keys = keys * 8191 + batch["vector"].map(len).to_numpy()[:, None]
-                yield pd.DataFrame({"first_id": np.repeat(batch["first_id"].to_numpy(), keys.shape[1]), "bucket": keys.ravel()})
+                yield pd.DataFrame({"number": np.repeat(batch["number"].to_numpy(), keys.shape[1]), "bucket": keys.ravel()})
 
     return run
 
@@ -124,7 +124,7 @@ def _links_in_cells(index: BucketIndex, min_cosine: float):
 
     def links(rows: pd.DataFrame) -> pd.DataFrame | None:
         unit = unit_rows(rows["vector"], index.width)
-        side, copies, ids = (rows[c].to_numpy() for c in ("side", "copies", "first_id"))
+        side, copies, ids = (rows[c].to_numpy() for c in ("side", "copies", "number"))
         near = np.triu(unit @ unit.T >= min_cosine, 1)
         if side[0] >= 0:
             near &= side[:, None] != side
@@ -183,27 +183,28 @@ def near_duplicate_vectors(
     named = rows.withColumn("name", F.when(F.col("usable"), F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(SEED), vector).alias("b"))))
     named.where("usable").groupBy("name").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    ).write.parquet(f"{folder}/distinct")
+    ).withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     count, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     index = choose_index(length or 1, count, min_cosine, recall)
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    entries = distinct.select("first_id", "vector").mapInPandas(_enter_buckets(index), f"first_id {id_type}, bucket long")
-    cells = deal_into_cells(entries.distinct(), ["bucket"], "first_id", cell_rows)
-    cells = cells.join(distinct.select("first_id", "copies", "vector"), "first_id")
+    entries = distinct.select("number", "vector").mapInPandas(_enter_buckets(index), "number long, bucket long")
+    cells = deal_into_cells(entries.distinct(), ["bucket"], "number", cell_rows)
+    cells = cells.join(distinct.select("number", "copies", "vector"), "number")
     cells = cells.repartition("cell").sortWithinPartitions("cell", "bucket")
-    cells.mapInPandas(_links_in_cells(index, min_cosine), f"src {id_type}, dst {id_type}, n_links long").write.parquet(f"{folder}/links")
+    cells.mapInPandas(_links_in_cells(index, min_cosine), "src long, dst long, n_links long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
-    counted = links.groupBy(F.col("src").alias("first_id")).agg(F.sum("n_links").alias("linked"))
-    groups = component_labels(links).withColumnRenamed("node", "first_id")
-    found = distinct.select("name", "first_id", "copies").join(counted, "first_id", "left").join(groups, "first_id", "left")
-    found = found.select(
-        "name",
-        (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-        F.coalesce("cluster", "first_id").alias("component_id"),
+    counted = links.groupBy(F.col("src").alias("number")).agg(F.sum("n_links").alias("linked"))
+    groups = component_labels(links).withColumnRenamed("node", "number")
+    members = distinct.select("name", "number", "first_id", "copies").join(counted, "number", "left").join(groups, "number", "left")
+    members = members.select(
+        "name", "first_id", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("cluster", "number").alias("cluster")
     )
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    smallest = members.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
+    found = members.join(smallest, "cluster").select("name", "n_links", "component_id")
     # Written, so that the join shuffles both sides and can split a very common vector.
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")

@@ -24,10 +24,11 @@ def _texts():
 def test_ids_equal_the_tokenizer_file():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encoding = load_encoding(folder)
-    for text in _texts():
-        assert token_ids(text, encoding).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    for as_text in (False, True):
+        tokenizer.encode_special_tokens = as_text
+        for text in [*_texts(), "a<|endoftext|>b", "<|endoftext|><|endoftext|> "]:
+            assert token_ids(text, encoding, not as_text).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_every_token_is_packed_once_into_full_sequences(spark):

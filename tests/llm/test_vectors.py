@@ -54,3 +54,11 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_no_vectors(spark):
     assert near_duplicate_vectors(_table(spark, [])).count() == 0
+
+
+def test_vectors_that_repeat_an_id_count_as_their_own(spark):
+    one, other, far = np.random.default_rng(5).normal(size=(3, 24))
+    # Near-equal vectors under one id, and unrelated ones under another.
+    vectors = [(i, v.tolist()) for i, v in [(5, one), (5, one + 0.001), (7, other), (7, far), (8, other + 0.001), (3, far - 0.001)]]
+    got = sorted(tuple(r) for r in near_duplicate_vectors(_table(spark, vectors)).collect())
+    assert got == [(3, 1, 3, True), (5, 1, 5, True), (5, 1, 5, True), (7, 1, 3, False), (7, 1, 7, True), (8, 1, 7, False)]
