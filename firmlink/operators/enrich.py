@@ -91,6 +91,35 @@ def _wanted_pages(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     return asked.groupBy("search_type", "query").agg(F.max("html").alias("html"))
 
 
+def fetch_missing_pages(resolved: DataFrame, fetch: Callable[[str, str], str | None], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fetch a page for every lookup of ``resolve_lookups`` without one, each exactly once per call.
+
+    ``fetch`` gets search_type and query and runs in tasks. What it returns is the page;
+    None means that there is none, and an error is noted and ends nothing. Results are
+    written under ``folder`` before they are used. Returns the lookups with html and
+    status ('found', 'nothing' or 'failed'), and the found pages with the columns of the
+    stored ones, to be added to them.
+    """
+    def one(search_type: str, query: str) -> tuple[str | None, str]:
+        try:
+            page = fetch(search_type, query)
+        except Exception:  # whatever the caller's function raises concerns this lookup alone
+            return None, "failed"
+        return page, "nothing" if page is None else "found"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lookups in batches:
+            pages = [one(*lookup) for lookup in zip(lookups["search_type"], lookups["query"])]
+            yield lookups.assign(html=[p for p, _ in pages], status=[s for _, s in pages])
+
+    spark = resolved.sparkSession
+    missing = resolved.where(F.col("html").isNull()).select("search_type", "query").distinct()
+    missing.mapInPandas(run, "search_type string, query string, html string, status string").write.parquet(f"{folder}/lookups")
+    fetched = spark.read.parquet(f"{folder}/lookups")
+    fetched.where("status = 'found'").select("search_type", "query", "html").write.parquet(f"{folder}/pages")
+    return fetched, spark.read.parquet(f"{folder}/pages")
+
+
 def _page_cards(html: str | None) -> list[dict]:
     try:
         return card_parser.extract_cards(html) if isinstance(html, str) and html else []

@@ -1,4 +1,4 @@
-"""Running totals along an order, without sending a group to one task.
+"""Running totals and previous rows along an order, without sending a group to one task.
 
 Rows are dealt to slices by ranges of the order. Each slice adds up its own
 rows; what earlier slices hold is added from a table with one row per slice
@@ -23,11 +23,35 @@ def running_totals(rows: DataFrame, order: list[str], totals: dict[str, tuple],
     together: all of them get the total including all of them.
     """
     keys = keys or []
-    folder = run_folder(rows.sparkSession, "running")
-    # Written once, so that a repeated task finds every row in the same slice.
-    rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).write.parquet(folder)
-    dealt = rows.sparkSession.read.parquet(folder)
+    dealt = _dealt(rows, [*keys, *order])
     within = Window.partitionBy(*keys, "_slice").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = dealt.withColumns({f"_own_{name}": f(c).over(within) for name, (f, c) in totals.items()})
+    joined = _with_earlier_slices(local, dealt, keys, totals)
+    return joined.select(*rows.columns, *[_combined(f, f"_before_{name}", f"_own_{name}").alias(name) for name, (f, _) in totals.items()])
+
+
+def previous_values(rows: DataFrame, keys: list[str], order: str, columns: list[str], name: str = "previous") -> DataFrame:
+    """``rows`` with a struct of ``columns`` of the row before, null for the first row of each key.
+
+    ``order`` is one column, never null, without repeats within a key.
+    """
+    dealt = _dealt(rows, [*keys, order])
+    state = F.struct(order, F.struct(*columns).alias("values"))
+    dealt = dealt.withColumn("_state", state)
+    local = dealt.withColumn("_own", F.lag("_state").over(Window.partitionBy(*keys, "_slice").orderBy(order)))
+    joined = _with_earlier_slices(local, dealt, keys, {"last": (F.max, "_state")})
+    return joined.select(*rows.columns, F.coalesce("_own", "_before_last")["values"].alias(name))
+
+
+def _dealt(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` dealt to slices by ranges of ``order``; written once, so that a repeated task finds every row in the same slice."""
+    folder = run_folder(rows.sparkSession, "running")
+    rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()).write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _with_earlier_slices(local: DataFrame, dealt: DataFrame, keys: list[str], totals: dict[str, tuple]) -> DataFrame:
+    """``local`` with the totals of each key's earlier slices, as ``_before_`` columns."""
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = dealt.groupBy(*keys, "_slice").agg(*[f(c).alias(name) for name, (f, c) in totals.items()])
     slices = slices.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_slice").alias("_part"),
@@ -35,9 +59,7 @@ def running_totals(rows: DataFrame, order: list[str], totals: dict[str, tuple],
     same: Column = F.col("_slice") == F.col("_part")
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
-    local = dealt.withColumns({f"_own_{name}": f(c).over(within) for name, (f, c) in totals.items()})
-    joined = local.join(slices, same)
-    return joined.select(*rows.columns, *[_combined(f, f"_before_{name}", f"_own_{name}").alias(name) for name, (f, _) in totals.items()])
+    return local.join(slices, same)
 
 
 def _combined(aggregate, before: str, own: str) -> Column:

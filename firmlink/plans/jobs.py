@@ -22,7 +22,14 @@ from firmlink.operators.ledger import (
     update_ledger,
 )
 from firmlink.operators.matching import CascadeResult, as_of_literal, match_cascade
-from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID, standardize_clients, standardize_registry, usable_name_filter
+from firmlink.operators.prepare import (
+    CLIENT_ID,
+    REGISTRY_ID,
+    placeholder_name_filter,
+    standardize_clients,
+    standardize_registry,
+    usable_name_filter,
+)
 from firmlink.params import DEFAULT_PARAMS, MatchParams
 from firmlink.sources.sinks import aligned, append_by_name, read_csv, replace_table, save_tables, write_csv
 from firmlink.sources.tables import SOURCE_SCHEMAS, catalog_scan_companies, read_csv_table, read_table
@@ -60,13 +67,24 @@ class Sources:
         return cls(catalog_scan_companies(spark, tables[clients]), *[spark.table(tables[n]) for n in others])
 
 
-def prepared_frames(
-    src: Sources, enrich: bool = True, overwrite: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Prepared clients (enriched, five standard columns) and registry, lazily."""
+@dataclass(frozen=True)
+class Preparation:
+    """enrich: look clients up in the stored directory pages. overwrite: let a card's ICE
+    and register key replace the client's. placeholders: clients whose name contains one
+    of these texts are left out; without any, nobody is."""
+
+    enrich: bool = True
+    overwrite: bool = True
+    placeholders: tuple[str, ...] = ()
+
+
+def prepared_frames(src: Sources, how: Preparation = Preparation()) -> tuple[DataFrame, DataFrame]:
+    """Prepared clients (five standard columns) and registry, lazily."""
     clients = standardize_clients(src.clients, src.identifiers)
-    if enrich:
-        clients = enrich_clients(clients, src.pages, overwrite)
+    if how.placeholders:
+        clients = placeholder_name_filter(clients, how.placeholders)
+    if how.enrich:
+        clients = enrich_clients(clients, src.pages, how.overwrite)
     clients = clients.select(CLIENT_ID, *STANDARD)
     registry = standardize_registry(src.registry, src.cities)
     return clients, registry
@@ -81,13 +99,13 @@ class Prepared:
         return spark.read.parquet(self.clients_path), spark.read.parquet(self.registry_path)
 
 
-def prepare_job(src: Sources, out_folder: str, enrich: bool = True) -> Prepared:
+def prepare_job(src: Sources, out_folder: str, how: Preparation = Preparation()) -> Prepared:
     """Write the prepared client and registry tables as Parquet folders.
 
     Empty inputs give empty, typed tables: the plans are lazy selects, so
     no special case (and no emptiness job) is needed.
     """
-    clients, registry = prepared_frames(src, enrich)
+    clients, registry = prepared_frames(src, how)
     out = Prepared(f"{out_folder}/clients", f"{out_folder}/registry")
     clients.write.mode("overwrite").parquet(out.clients_path)
     registry.write.mode("overwrite").parquet(out.registry_path)
@@ -225,6 +243,7 @@ def incremental_run(
     params: MatchParams = DEFAULT_PARAMS,
     stop_after: str | None = None,
     prepared_tables: tuple[str, str] | None = None,
+    how: Preparation = Preparation(),
 ) -> DataFrame:
     """One scheduled run, safe to restart with the same ``as_of``.
 
@@ -255,7 +274,7 @@ def incremental_run(
         clients_raw = skip_matched_clients(src.clients, history)
         clients_raw = freshness_gate(clients_raw, registry_raw, ledger, as_of)
         run_src = Sources(clients_raw, src.identifiers, registry_raw, src.cities, src.pages)
-        prepared = prepare_job(run_src, f"{work_folder}/prepared")
+        prepared = prepare_job(run_src, f"{work_folder}/prepared", how)
         clients, registry = prepared.read(spark)
         if prepared_tables:
             save_tables(dict(zip(prepared_tables, (clients, registry))))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import minhash as mh
 from firmlink.functions import text as tx
-from firmlink.operators import blocking, clusters, enrich, estimates, ledger, matching, prepare, reports, review
+from firmlink.operators import blocking, clusters, enrich, estimates, history, ledger, matching, near_keys, prepare, reports, review, weights
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
-from firmlink.plans.jobs import RunTables, Sources, incremental_run, match_job, minhash_match_job, prepare_job
+from firmlink.plans.jobs import Preparation, RunTables, Sources, incremental_run, match_job, minhash_match_job, prepare_job
 from firmlink.params import MatchParams
 from firmlink.session import run_database, run_folder
 from firmlink.sources import sinks, tables
@@ -58,7 +58,7 @@ class CascadeRun:
 def run_cascade(spark: SparkSession, folder: str, enrich_clients: bool = True) -> CascadeRun:
     """Prepare and match, writing both jobs' outputs, and read them back."""
     work = run_folder(spark, "cascade")
-    prepared = prepare_job(Sources.load(spark, folder), f"{work}/prepared", enrich=enrich_clients)
+    prepared = prepare_job(Sources.load(spark, folder), f"{work}/prepared", Preparation(enrich=enrich_clients))
     clients, registry = prepared.read(spark)
     path = match_job(clients, registry, work, AS_OF, candidates_folder=f"{work}/candidates")
     return CascadeRun(clients, registry, spark.read.parquet(path), spark.read.parquet(f"{work}/candidates"))
@@ -514,6 +514,30 @@ def match_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return review.match_quality(run_cascade(spark, folder).matches, _t(spark, folder, "labelled_pairs"))
 
 
+def match_threshold_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """The minimum fuzzy score that reaches each of four precisions, and the recall it costs."""
+    return review.threshold_choice(run_cascade(spark, folder).matches, _t(spark, folder, "labelled_pairs"))
+
+
+def _fuzzy_stage_input(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Prepared clients and companies that neither identifier nor register key matched."""
+    run = run_cascade(spark, folder)
+    return matching.residue(run.clients, run.registry, run.matches.where(F.col("stage").isin("ice", "rc")))
+
+
+def near_identifier_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Links by company identifiers with one wrong, missing or extra digit, among rows the exact stages left."""
+    return near_keys.near_identifier_matches(*_fuzzy_stage_input(spark, folder), _t(spark, folder, "labelled_pairs"))
+
+
+def match_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Match probability of every name candidate, without labels; the weights are written beside."""
+    evidence = attach_evidence(spark, folder)
+    path = run_folder(spark, "match_weights")
+    evidence.write.parquet(f"{path}/evidence")
+    return weights.match_probabilities(spark.read.parquet(f"{path}/evidence"), f"{path}/weights")
+
+
 def recheck_match_history(spark: SparkSession, folder: str) -> DataFrame:
     clients, registry = prepare_job(Sources.load(spark, folder), run_folder(spark, "recheck")).read(spark)
     return review.recheck_history(_t(spark, folder, "matched_pairs"), clients, registry)
@@ -528,6 +552,28 @@ def linked_client_master(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# ------------------------------------------------------ history tables
+
+
+def version_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The written history table: from when to when each state of a client or company was valid."""
+    path = f"{run_folder(spark, 'history')}/intervals"
+    history.version_intervals(_t(spark, folder, "personne_host"), _t(spark, folder, "signalitique_info"), _t(spark, folder, "villes")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_history_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted match with the client and company data of its time."""
+    return history.matches_as_of(_t(spark, folder, "matched_pairs"), version_intervals(spark, folder))
+
+
+def monthly_client_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active clients by month, court and category with totals, from stored monthly summaries."""
+    path = f"{run_folder(spark, 'monthly')}/summaries"
+    history.store_monthly_clients(_t(spark, folder, "personne_host"), path)
+    return history.count_monthly_clients(spark.read.parquet(path))
+
+
 # ------------------------------------------------- entities and rounds
 
 
@@ -539,9 +585,7 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def iterative_fuzzy_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy rounds on the cascade's fuzzy-stage input until a round adds
     nothing; each round's matches are written before the next round."""
-    run = run_cascade(spark, folder)
-    exact = run.matches.where(F.col("stage").isin("ice", "rc"))
-    clients, registry = matching.residue(run.clients, run.registry, exact)
+    clients, registry = _fuzzy_stage_input(spark, folder)
     return matching.iterative_fuzzy_rounds(clients, registry, AS_OF, run_folder(spark, "fuzzy_rounds"))
 
 
@@ -619,3 +663,8 @@ def stream_match_new_clients(spark: SparkSession, folder: str) -> DataFrame:
     job = upserts.StreamMatches(spark, root, _t(spark, folder, "identifiant_personne"), registry, AS_OF)
     job.run(_stream(spark, folder, "personne_host"), f"{root}/checkpoint")
     return job.matches()
+
+
+def stream_change_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_bursts")
+    return upserts.change_bursts_stream(_stream(spark, folder, "personne_host"), f"{root}/state", f"{root}/checkpoint")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from firmlink.functions.text import parse_client_time
 from firmlink.operators import enrich, matching, prepare
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
 
@@ -78,6 +79,25 @@ def client_ice_stream(stream: DataFrame, state_path: str, checkpoint: str) -> Da
     return log.rows().groupBy(CLIENT_ID).agg(F.min("ice").alias("ice"))
 
 
+def change_bursts_stream(stream: DataFrame, state_path: str, checkpoint: str, gap: str = "30 days") -> DataFrame:
+    """Clients whose record changed again and again: one row per burst of two or more times.
+
+    Neighbouring times of a client belong to one burst when they are at most ``gap`` apart.
+    The log keeps every client's times, so a late row extends or joins bursts as if it
+    had come in time, and repeated rows change nothing.
+    """
+    def times(rows: DataFrame) -> DataFrame:
+        read = rows.select(CLIENT_ID, parse_client_time("time").alias("at"))
+        return read.where(F.col(CLIENT_ID).isNotNull() & F.col("at").isNotNull()).distinct()
+
+    log = BatchLog(stream.sparkSession, state_path, times(stream).schema)
+    _each_batch(stream, checkpoint, lambda rows, n: log.write(times(rows), n))
+    # A session ends before its last time plus the gap; one microsecond more takes in times exactly that far apart.
+    bursts = log.rows().distinct().groupBy(CLIENT_ID, F.session_window("at", f"{gap} 1 microsecond"))
+    found = bursts.agg(F.min("at").alias("burst_start"), F.max("at").alias("burst_end"), F.count("*").alias("changes"))
+    return found.where("changes > 1").select(CLIENT_ID, "burst_start", "burst_end", "changes")
+
+
 def cards_stream(stream: DataFrame, out_path: str, checkpoint: str) -> str:
     """Append the cards of arriving pages to a Parquet table (exactly once,
     through the file sink's commit log). Returns the table's folder."""

@@ -106,3 +106,38 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_components_of_no_edges(spark):
     df = spark.createDataFrame([], "src long, dst long")
     assert clusters.component_labels(df).count() == 0
+
+
+def test_missing_pages_are_fetched_once_and_failures_end_nothing(spark, tmp_path):
+    lookups = spark.createDataFrame(
+        [("ice", "1", "<html>"), ("ice", "2", ""), ("ice", "3", None), ("ice", "3", None), ("rc", "4", None), ("name", "5", None)],
+        "search_type string, query string, html string",
+    )
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def fetch(search_type, query):
+        # "x" fails when the same lookup is fetched again.
+        (calls / query).open("x").close()
+        if query == "4":
+            raise TimeoutError
+        return None if query == "5" else f"page of {search_type} {query}"
+
+    fetched, pages = enrich.fetch_missing_pages(lookups, fetch, str(tmp_path / "fetched"))
+    found = ("ice", "3", "page of ice 3")
+    assert {tuple(r) for r in fetched.collect()} == {(*found, "found"), ("rc", "4", None, "failed"), ("name", "5", None, "nothing")}
+    assert [tuple(r) for r in pages.collect()] == [found]
+
+
+def test_picked_card_fills_the_client(spark):
+    columns = "numero_personne_host string, raison_sociale string, sigle string, rc_and_ct string, ice string"
+    clients = spark.createDataFrame([("1", "atlas & co", None, "old", None), ("2", "atlas", "a", None, "001122334455667"), ("3", None, None, None, "")], columns)
+    pages = spark.createDataFrame([("rc", "old", PAGE), ("ice", "001122334455667", PAGE)], "search_type string, query string, html string")
+    replaced = {r.numero_personne_host: r for r in enrich.enrich_clients(clients, pages).collect()}
+    kept = {r.numero_personne_host: r for r in enrich.enrich_clients(clients, pages, overwrite=False).collect()}
+    assert (replaced["1"].ice, replaced["1"].rc_and_ct) == ("001122334455667", "4455")
+    assert (kept["1"].ice, kept["1"].rc_and_ct) == (None, "old")
+    for one in (replaced["1"], kept["1"], kept["2"]):
+        assert (one.legal_form_and_capital, one.activity, one.address) == ("SARL au capital de 100 000 DH", "Commerce de gros", "12, Rue des Oliviers, Fes")
+        assert one.pick == "first"
+    assert (replaced["3"].ice, replaced["3"].activity, replaced["3"].pick) == ("", None, None)
