@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlink.functions.minhash import band_keys, minhash_signature
@@ -23,21 +23,29 @@ from firmlink.session import scratch_root
 MAX_BIGRAMS = 36 * 36
 
 
+def busy_tasks(spark: SparkSession) -> int:
+    """How many tasks to deal work to that is heavy for its size.
+
+    Spark merges small partitions unless their number is given, and would leave such
+    work to a few tasks.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def name_rows(df: DataFrame, id_col: str, stop_words=None) -> DataFrame:
     """(id, name, grams, n, skey) for every row with a non-empty bigram set.
 
-    skey, the concatenation of the sorted bigrams, identifies the set.
+    skey, the concatenation of the sorted bigrams, identifies the set. Each different
+    name is cleaned once, and the result is stored in the checkpoint folder: a filter
+    on an unstored result would clean names again.
     """
-    return (
-        df.select(
-            F.col(id_col).alias("id"),
-            F.col("raison_sociale").alias("name"),
-            name_features(F.col("raison_sociale"), stop_words).alias("grams"),
-        )
-        .where(F.col("name").isNotNull() & (F.size("grams") > 0))
-        .withColumn("n", F.size("grams"))
-        .withColumn("skey", F.array_join("grams", ""))
-    )
+    spark = df.sparkSession
+    scratch_root(spark)
+    rows = df.select(F.col(id_col).alias("id"), F.col("raison_sociale").alias("name")).where(F.col("name").isNotNull()).checkpoint()
+    names = rows.select("name").distinct().repartition(busy_tasks(spark), "name")
+    cleaned = names.withColumn("grams", name_features(F.col("name"), stop_words)).checkpoint().where(F.size("grams") > 0)
+    sets = cleaned.select("name", "grams", F.size("grams").alias("n"), F.array_join("grams", "").alias("skey"))
+    return rows.join(sets, "name").select("id", "name", "grams", "n", "skey")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -72,6 +80,24 @@ def _token_pairs(pref: F.Column) -> F.Column:
     )
 
 
+def _marks(tokens: F.Column) -> F.Column:
+    """The tokens of a set as marks on 128 places, in two numbers."""
+    def half(first: int) -> F.Column:
+        def mark(marks: F.Column, token: F.Column) -> F.Column:
+            own = F.when((token % 128 >= first) & (token % 128 < first + 64), F.call_function("shiftleft", F.lit(1).cast("long"), token % 64))
+            return marks.bitwiseOR(F.coalesce(own, F.lit(0).cast("long")))
+
+        return F.aggregate(tokens, F.lit(0).cast("long"), mark)
+
+    return F.struct(half(0).alias("low"), half(64).alias("high"))
+
+
+def _may_share(x: str, y: str) -> F.Column:
+    """At most so many tokens of set ``x`` are in ``y``: those whose place ``y`` marks too."""
+    missing = [F.bit_count(F.col(f"{x}.marks.{h}").bitwiseAND(F.bitwise_not(F.col(f"{y}.marks.{h}")))) for h in ("low", "high")]
+    return F.col(f"{x}.n") - missing[0] - missing[1]
+
+
 def set_pairs_exact(
     sets_c: DataFrame, sets_r: DataFrame, max_distance: float = 0.5
 ) -> DataFrame:
@@ -104,11 +130,12 @@ def set_pairs_exact(
         ranked = sets.select("skey", "n", "grams", F.explode("grams").alias("g")).join(
             F.broadcast(ranks), "g"
         )
-        return ranked.groupBy("skey").agg(
+        sets = ranked.groupBy("skey").agg(
             F.first("n").alias("n"),
             F.first("grams").alias("grams"),
             F.array_sort(F.collect_list("rk")).alias("order"),
         )
+        return sets.withColumn("marks", _marks(F.col("order")))
 
     oc, orr = ordered(sets_c), ordered(sets_r)
 
@@ -117,8 +144,9 @@ def set_pairs_exact(
         return (
             o.where(F.col("n") >= 2)
             .withColumn("pref", pref)
-            .select("skey", "n", "order", "pref", F.explode(_token_pairs(F.col("pref"))).alias("k"))
-            .select("skey", "n", "order", "pref", "k.a", "k.b", "k.jb")
+            .select("skey", "n", "order", "marks", "pref", F.explode(_token_pairs(F.col("pref"))).alias("k"))
+            .select("skey", "n", "order", "marks", "pref", "k.a", "k.b", "k.jb")
+            .repartition(4 * busy_tasks(o.sparkSession), "a", "b")
         )
 
     pc = pair_keys(oc).alias("c")
@@ -140,6 +168,7 @@ def set_pairs_exact(
         # Positional filter: when a and b are the first two shared tokens,
         # only tokens after b in both sets can add to the overlap.
         & (F.least(F.col("c.n") - F.col("c.jb"), F.col("r.n") - F.col("r.jb")) + 2 > need)
+        & (F.least(_may_share("c", "r"), _may_share("r", "c")) > need)
         & (F.slice(F.array_intersect(F.col("c.pref"), F.col("r.pref")), 1, 2) == F.array(F.col("c.a"), F.col("c.b")))
         & (distance("c", "r") < F.lit(max_distance))
     )
@@ -228,11 +257,8 @@ def name_candidates(
     the clients with that name are built: a row outside its name's nearest is
     outside those of every such client.
     """
-    # Name rows feed the set search and the expansion back to rows, and
-    # each set feeds several branches of the search: checkpointing them
-    # (to the session's shared checkpoint folder) computes the upstream
-    # preparation once and cuts its lineage.
-    scratch_root(clients.sparkSession)
+    # Name rows feed the set search and the expansion back to rows, and each set
+    # feeds several branches of the search, so they are stored too.
     rc = name_rows(clients, "numero_personne_host", params.stop_words).checkpoint()
     rr = name_rows(registry, "bilid", params.stop_words).checkpoint()
     sc, sr = _distinct_sets(rc), _distinct_sets(rr)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions.text import edit_similarity, is_missing_value, is_usable_key, normalize_key
 from firmlink.operators.blocking import name_candidates, top_k_candidates
-from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID, usable_name_filter
+from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
 from firmlink.params import DEFAULT_PARAMS, MatchParams
 from firmlink.sources.tables import MATCH_COLUMNS
 
@@ -179,8 +179,7 @@ def fuzzy_match(
     ``candidates`` are rows of ``name_candidates`` found before; without them
     the names are searched."""
     if candidates is None:
-        names = usable_name_filter(clients, CLIENT_ID), usable_name_filter(registry, REGISTRY_ID)
-        top = name_candidates(*names, params, nearest=params.top_k)
+        top = name_candidates(clients, registry, params, nearest=params.top_k)
     else:
         top = top_k_candidates(candidates, params.top_k)
     # The scored candidates (at most top_k per client) feed both the match
@@ -287,8 +286,7 @@ def iterative_fuzzy_rounds(
     under ``folder``, so a lost executor recomputes only the current round.
     """
     spark = clients.sparkSession
-    names = usable_name_filter(clients, CLIENT_ID), usable_name_filter(registry, REGISTRY_ID)
-    name_candidates(*names, params).write.mode("overwrite").parquet(f"{folder}/pairs/0")
+    name_candidates(clients, registry, params).write.mode("overwrite").parquet(f"{folder}/pairs/0")
     pairs = spark.read.parquet(f"{folder}/pairs/0")
     rnd = 0
     while True:

@@ -208,13 +208,11 @@ def _name_inputs(spark: SparkSession, folder: str):
 
 
 def name_candidates_exact(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, c, r = _name_inputs(spark, folder)
-    return blocking.name_candidates(c, r)
+    return blocking.name_candidates(*_std(spark, folder))
 
 
 def name_candidates_lsh(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
-    _, _, c, r = _name_inputs(spark, folder)
-    return blocking.name_candidates(c, r, MatchParams(search="minhash", seed=seed))
+    return blocking.name_candidates(*_std(spark, folder), MatchParams(search="minhash", seed=seed))
 
 
 def top_k_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,8 +220,8 @@ def top_k_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    clients, registry, c, r = _name_inputs(spark, folder)
-    top = blocking.name_candidates(c, r, nearest=10)
+    clients, registry = _std(spark, folder)
+    top = blocking.name_candidates(clients, registry, nearest=10)
     return matching.attach_evidence(top, clients, registry)
 
 
