@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from firmlink.llm.tokens import split_words
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 32 << 20
 # A context's words are dealt to so many shards, as one context may precede most words.
-SPREAD = 16
+SPREAD = 4
 END, START = xxhash.xxh3_64_intdigest(b"\n"), xxhash.xxh3_64_intdigest(b"\t")
 # Code 0 stands for unseen; codes 1 to 16 for counts of 1 to 16; every later one is 9% higher.
 LEVELS = np.concatenate([[0.0], np.arange(1.0, 17.0), 16 * 1.09 ** np.arange(1.0, 240.0)])
@@ -59,13 +60,11 @@ def _to_shards(contexts: np.ndarray, followers: np.ndarray, shards: int) -> tupl
 def _packed(kept: dict[str, np.ndarray]) -> bytes:
     """Whole numbers as compressed bytes, equal places of all numbers together."""
     planes = {name: a.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes() for name, a in kept.items()}
-    raw = pickle.dumps(planes)
-    return pickle.dumps((len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
+    return zstandard.compress(pickle.dumps(planes))
 
 
 def _unpacked(packed: bytes) -> dict[str, np.ndarray]:
-    size, data = pickle.loads(packed)
-    planes = pickle.loads(pa.decompress(data, size, codec="zstd", asbytes=True))
+    planes = pickle.loads(zstandard.decompress(packed))
     return {name: np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(4, -1).T).view("<i4")[:, 0] for name, b in planes.items()}
 
 
@@ -111,11 +110,12 @@ def _block(texts: pa.Array, learn: np.ndarray, order: int, shards: int) -> tuple
 
 
 def _short(numbers: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes as the largest needs."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+    """Whole numbers, most of them small, in few bytes."""
+    return zstandard.compress(numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes())
 
 
-def _numbers(data: bytes, count: int) -> np.ndarray:
+def _numbers(short: bytes, count: int) -> np.ndarray:
+    data = zstandard.decompress(short)
     return np.frombuffer(data, f"<u{len(data) // count}").astype(np.int64)
 
 
@@ -128,10 +128,16 @@ def _questions(block: int, length: int, contexts, followers, counts, edges) -> I
         yield (block, int(shard), length, own[new].tobytes(), _short(runs), followers[part].tobytes(), _short(counts[part]))
 
 
+def _used(contexts, followers, counts, edges) -> tuple:
+    """The questions about sequences that training texts contain."""
+    used = counts > 0
+    return contexts[used], followers[used], counts[used], np.append(0, np.cumsum(used))[edges]
+
+
 def _read_blocks(docs: DataFrame, order: int, shards: int) -> DataFrame:
     """Questions to the shards, and one row per block (length 0) with what it keeps.
 
-    With order 0 only the words are counted.
+    With order 0 only words of training texts are sent.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -144,11 +150,14 @@ def _read_blocks(docs: DataFrame, order: int, shards: int) -> DataFrame:
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
                 kept, asked = _block(part.column("text"), part.column("learn").to_numpy(zero_copy_only=False), order, shards)
+                if not order:
+                    asked = [_used(*asked[0])]
                 rows = [q for length, a in enumerate(asked, 1) for q in _questions(number, length, *a)]
                 if order:
                     ids = pa.RecordBatch.from_arrays([part.column("id"), part.column("learn")], names=["id", "learn"])
                     rows.append((number, number % shards, 0, _packed(kept), pickle.dumps(ids), None, None))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                 number += 1
 
     return docs.mapInArrow(run, ROWS)
@@ -181,21 +190,21 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     out = rows[["block", "shard", "length"]].copy()
     length = int(rows["length"].iloc[0])
     if length == 0:
-        return out.assign(found=rows["contexts"], ids=rows["runs"])
+        return out.assign(found=rows["contexts"], asked=0, ids=rows["runs"])
     asked, known, counts, ends = _learned(rows)
     trie = Trie((known >> HALF), known.astype(np.uint32), counts if length == 1 else _level(counts).astype(np.uint8))
     values = trie.find(asked >> HALF, asked.astype(np.uint32))
-    return out.assign(found=[v.tobytes() for v in np.split(values, ends[:-1])], ids=None)
+    return out.assign(found=[_short(v) for v in np.split(values, ends[:-1])], asked=np.diff(ends, prepend=0), ids=None)
 
 
-def _scores(kept: dict[str, np.ndarray], answers: dict[int, bytes], total: int, distinct: int, prior: float) -> dict[str, np.ndarray]:
+def _scores(kept: dict[str, np.ndarray], answers: dict[int, np.ndarray], total: int, distinct: int, prior: float) -> dict[str, np.ndarray]:
     """Token counts and scores of a block's texts."""
-    words = np.frombuffer(answers[1], np.int64)
+    words = answers[1]
     alone = np.log10((words + 0.5) / (total + 0.5 * (distinct + 1)))
     counts, likely = LEVELS[_level(words)], 10**alone
     last, marks = np.arange(len(words)), counts[kept["end"]]
     for length in range(2, max(answers) + 1):
-        own = LEVELS[np.frombuffer(answers[length], np.uint8)]
+        own = LEVELS[answers[length]]
         shorter = kept[f"shorter{length}"]
         above = np.append(counts, marks)[kept[f"context{length}"]]
         likely = (own + prior * likely[shorter]) / (above + prior)
@@ -221,17 +230,18 @@ def score_documents(docs: DataFrame, learn: Column, order: int = 2, prior: float
         raise ValueError("order must be at least 2")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
-    by_shard = _read_blocks(texts, 0, shards).groupBy("shard").applyInPandas(_word_totals, "uses long, words long")
+    by_shard = _read_blocks(texts, 0, shards).repartition(shards, "shard").groupBy("shard").applyInPandas(_word_totals, "uses long, words long")
     total, distinct = by_shard.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        found = {length: b"".join(own["found"]) for length, own in rows.sort_values("shard").groupby("length")}
-        ids = pickle.loads(rows.loc[rows["length"] == 0, "ids"].iloc[0]).to_pandas()
-        scores = _scores(_unpacked(found.pop(0)), found, total, distinct, prior)
+        own, rest = rows[rows["length"] == 0].iloc[0], rows[rows["length"] > 0].sort_values("shard")
+        found = {length: np.concatenate(list(map(_numbers, r["found"], r["asked"]))) for length, r in rest.groupby("length")}
+        ids = pickle.loads(own["ids"]).to_pandas()
+        scores = _scores(_unpacked(own["found"]), found, total, distinct, prior)
         return pd.DataFrame({"id": ids["id"], "learned": ids["learn"], "train_tokens": total, **scores})
 
-    answers = _read_blocks(texts, order, shards).groupBy("shard", "length").applyInPandas(
-        _answer, "block long, shard int, length int, found binary, ids binary"
-    )
+    # Given numbers of tasks grow with the texts, so that each handles a bounded part.
+    asked = _read_blocks(texts, order, shards).repartition(order * shards, "shard", "length")
+    answers = asked.groupBy("shard", "length").applyInPandas(_answer, "block long, shard int, length int, found binary, asked long, ids binary")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return answers.groupBy("block").applyInPandas(combine, schema).withColumnRenamed("id", id_column)
+    return answers.repartition(2 * shards, "block").groupBy("block").applyInPandas(combine, schema).withColumnRenamed("id", id_column)
