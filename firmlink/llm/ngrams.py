@@ -28,7 +28,7 @@ from firmlink.llm.elias_fano import Trie
 from firmlink.llm.tokens import split_words
 
 BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 # A context's words are dealt to so many shards, as one context may precede most words.
 SPREAD = 4
 END, START = xxhash.xxh3_64_intdigest(b"\n"), xxhash.xxh3_64_intdigest(b"\t")
