@@ -254,3 +254,11 @@ def test_thresholds_compare_stored_distances(spark):
     labels = spark.createDataFrame([("1", "9"), ("4", "6"), ("4", "6")], pair)
     got = {r.threshold: (r.pairs, r.found, r.labels, r.recall) for r in estimates.threshold_sweep(candidates, labels).collect()}
     assert got[0.1] == (1, 0, 2, 0.0) and got[0.2] == (2, 1, 2, 0.5) and got[0.5] == (2, 1, 2, 0.5)
+
+
+def test_preparation_leaves_out_placeholder_names(spark, tiny):
+    src = Sources.load(spark, tiny)
+    everyone, _ = jobs.prepared_frames(src, jobs.Preparation(enrich=False))
+    kept, _ = jobs.prepared_frames(src, jobs.Preparation(enrich=False, placeholders=("client de passage",)))
+    named = everyone.where("raison_sociale is not null and not contains(raison_sociale, 'client de passage')")
+    assert 0 < kept.count() == named.count() < everyone.count()
