@@ -86,3 +86,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = component_labels(edges)
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster").select("node", "cluster", "size")
+
+
+def follow_clusters(batches: list[tuple[str, DataFrame]], folder: str) -> DataFrame:
+    """Keep component labels up to date as links arrive; (batch, node, cluster, old_cluster) of every change.
+
+    ``batches`` are named edges (src, dst) in order of arrival. Each batch starts from the
+    clusters stored under ``folder`` and stores its changes there: nodes that are new
+    (old_cluster is null) or whose label changed. Labels are those of ``component_labels``
+    for all edges so far. They only ever fall, so a node's smallest stored label is its
+    current one. Only the clusters that a batch touches are searched.
+    """
+    stored: list[str] = []
+    spark = batches[0][1].sparkSession
+    for i, (batch, links) in enumerate(batches):
+        links = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
+        ends = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        if stored:
+            known = spark.read.parquet(*stored).groupBy("node").agg(F.min("cluster").alias("old_cluster"))
+            ends = ends.join(known, "node", "left")
+        else:
+            ends = ends.withColumn("old_cluster", F.lit(None).cast("string"))
+        ends = ends.withColumn("label", F.coalesce("old_cluster", "node"))
+        ends.write.parquet(f"{folder}/ends/{i}")
+        ends = spark.read.parquet(f"{folder}/ends/{i}")
+        between = links.join(ends.select(F.col("node").alias("src"), F.col("label").alias("from")), "src")
+        between = between.join(ends.select(F.col("node").alias("dst"), F.col("label").alias("to")), "dst")
+        merged = component_labels(between.select(F.col("from").alias("src"), F.col("to").alias("dst")))
+        merged = merged.withColumnRenamed("node", "label")
+        changed = ends.where("old_cluster is null").join(merged, "label").select("node", "cluster", "old_cluster")
+        if stored:
+            moved = known.withColumn("label", F.col("old_cluster")).join(merged.where("label != cluster"), "label")
+            changed = changed.unionByName(moved.select("node", "cluster", "old_cluster"))
+        changed.select(F.lit(batch).alias("batch"), "node", "cluster", "old_cluster").write.parquet(f"{folder}/changes/{i}")
+        stored.append(f"{folder}/changes/{i}")
+    return spark.read.parquet(*stored)
+
+
+def links_by_month(history: DataFrame, new: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Batches for ``follow_clusters``: old matches by calendar month (UTC) of ``match_time``, then
+    the ``new`` matches with any undated old ones as batch 'new'."""
+    month = F.date_format(F.to_utc_timestamp("match_time", F.current_timezone()), "yyyy-MM")
+    dated = history.withColumn("month", month)
+    months = sorted(r.month for r in dated.where("month is not null").select("month").distinct().collect())
+    batches = [(m, match_edges(dated.where(F.col("month") == m))) for m in months]
+    return [*batches, ("new", match_edges(new, dated.where("month is null")))]

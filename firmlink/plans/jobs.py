@@ -6,12 +6,14 @@ folders or table names; they never name a data location themselves.
 
 from __future__ import annotations
 
+import calendar
 import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.functions.text import parse_client_time, parse_iso_date
 from firmlink.operators.blocking import name_candidates
 from firmlink.operators.enrich import enrich_clients
 from firmlink.operators.ledger import (
@@ -310,3 +312,42 @@ def incremental_run(
             spark.sql(f"DROP TABLE IF EXISTS {finished}")
 
     return spark.table(staged)
+
+
+def month_end(month: str) -> str:
+    """The last second of a month 'YYYY-MM', as 'YYYY-MM-DD HH:MM:SS'."""
+    year, number = map(int, month.split("-"))
+    return f"{month}-{calendar.monthrange(year, number)[1]:02d} 23:59:59"
+
+
+def backfill_runs(
+    spark: SparkSession,
+    src: Sources,
+    tables: RunTables,
+    months: tuple[str, ...],
+    work_folder: str,
+    params: MatchParams = DEFAULT_PARAMS,
+    how: Preparation = Preparation(),
+) -> DataFrame:
+    """Make up for missed scheduled runs: one per month ('YYYY-MM'), oldest first.
+
+    Each run takes place at the month's last second (UTC), on the client and registry
+    versions dated until then, and finds history and ledger as the run before left
+    them. Versions without a readable date are left out; the other tables count whole.
+    Months that an earlier, stopped backfill finished are not run again. Returns the new
+    matches of all runs, told apart by match_time.
+    """
+    found = []
+    for month in sorted(set(months)):
+        end = month_end(month)
+        # Source dates are UTC clock times without a zone, so they are compared as such.
+        dated = replace(
+            src,
+            clients=src.clients.where(parse_client_time("time") <= F.to_timestamp(F.lit(end))),
+            registry=src.registry.where(parse_iso_date("date_technique") <= F.to_date(F.lit(end))),
+        )
+        found.append(incremental_run(spark, dated, tables, f"{end}+00:00", f"{work_folder}/{month}", params, how=how))
+    matches = found[0]
+    for more in found[1:]:
+        matches = matches.unionByName(more)
+    return matches

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import minhash as mh
 from firmlink.functions import text as tx
-from firmlink.operators import blocking, clusters, enrich, estimates, history, ledger, matching, near_keys, prepare, reports, review, weights
+from firmlink.operators import assignment, blocking, clusters, enrich, estimates, history, ledger, matching, near_keys, prepare, reports, review, weights
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
-from firmlink.plans.jobs import Preparation, RunTables, Sources, incremental_run, match_job, minhash_match_job, prepare_job
+from firmlink.plans.jobs import Preparation, RunTables, Sources, backfill_runs, incremental_run, match_job, minhash_match_job, prepare_job
 from firmlink.params import MatchParams
 from firmlink.session import run_database, run_folder
 from firmlink.sources import sinks, tables
@@ -375,13 +375,18 @@ def merge_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ scheduled runs
 
 
-def _run_tables(spark: SparkSession, folder: str) -> RunTables:
+def _run_tables(spark: SparkSession, folder: str, before: str | None = None) -> RunTables:
     """History and ledger as catalog tables of a fresh database, loaded
-    from the given tables, so a run can append to and replace them."""
+    from the given tables, so a run can append to and replace them. With
+    ``before`` only what they held at that time."""
     db = run_database(spark, "run")
     t = RunTables(f"{db}.matched_pairs", f"{db}.match_trace")
-    _t(spark, folder, "matched_pairs").write.saveAsTable(t.history)
-    _t(spark, folder, "match_trace").write.saveAsTable(t.ledger)
+    old_matches, attempts = _t(spark, folder, "matched_pairs"), _t(spark, folder, "match_trace")
+    if before:
+        old_matches = old_matches.where(F.col("match_time") < matching.as_of_literal(before))
+        attempts = attempts.where(F.col("last_attempt_date") < matching.as_of_literal(before))
+    old_matches.write.saveAsTable(t.history)
+    attempts.write.saveAsTable(t.ledger)
     return t
 
 
@@ -401,6 +406,12 @@ def restart_match_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(t.history)
 
 
+def backfill_match_runs(spark: SparkSession, folder: str, months: tuple[str, ...] = ("2024-10", "2024-11", "2024-12")) -> DataFrame:
+    """New matches of the missed ``months``' runs, each on the data of its time."""
+    t = _run_tables(spark, folder, f"{min(months)}-01 00:00:00+00:00")
+    return backfill_runs(spark, Sources.load(spark, folder), t, months, run_folder(spark, "backfill"))
+
+
 def append_match_history(spark: SparkSession, folder: str) -> DataFrame:
     t = _run_tables(spark, folder)
     new = run_cascade(spark, folder).matches  # already written and read back
@@ -580,6 +591,18 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.connected_components(edges)
 
 
+def entity_cluster_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that joined or changed its entity, month by month and with the new matches."""
+    batches = clusters.links_by_month(_t(spark, folder, "matched_pairs"), run_cascade(spark, folder).matches)
+    return clusters.follow_clusters(batches, run_folder(spark, "cluster_changes"))
+
+
+def optimal_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The fuzzy candidates assigned one-to-one for the best total score."""
+    run = run_cascade(spark, folder)
+    return assignment.optimal_assignment(run.candidates, run.matches.where("stage = 'fuzzy'"))
+
+
 def iterative_fuzzy_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy rounds on the cascade's fuzzy-stage input until a round adds
     nothing; each round's matches are written before the next round."""
