@@ -5,8 +5,10 @@ hashes of the text's word shingles. Two texts are near-duplicates when their
 fingerprints differ in few bits.
 
 The search works on distinct fingerprints, so exact copies cost one row. Two
-fingerprints that differ in at most k of 64 bits agree on at least two of k + 2
-bit blocks, so every pair of blocks is a search bucket and no link is missed.
+fingerprints that differ in at most k of 64 bits agree on at least a of k + a
+bit blocks, so every choice of a blocks is a search bucket and no link is missed.
+More blocks mean longer keys and smaller buckets, but more of them; their number
+follows the number of fingerprints, so that buckets do not grow with the table.
 Within a bucket, the distances of all fingerprints to fixed reference
 fingerprints (pivots) are laid out as a table. By the triangle inequality a
 pair whose distances to any pivot differ by more than k cannot be linked; rows
@@ -35,6 +37,9 @@ from firmlink.session import run_folder
 BITS = 64
 SEED = 42
 PIVOTS = np.array([xxhash.xxh64_intdigest(b"pivot", seed) for seed in range(12)], dtype=np.uint64)
+BUCKET_ROWS = 32
+# With four agreeing blocks and 4 bits, keys have 32 bits and every fingerprint 70 of them.
+MOST_AGREEING = 4
 # Bytes of text whose shingles are hashed at once.
 BLOCK_BYTES = 1 << 20
 
@@ -88,11 +93,20 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
-def _bucket_masks(max_bits: int) -> list[int]:
-    """Masks of the bits that every two of the ``max_bits + 2`` blocks cover."""
-    edges = np.linspace(0, BITS, max_bits + 3).astype(int)
-    blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+def _bucket_masks(max_bits: int, blocks: int) -> list[int]:
+    """Masks of the bits that every ``blocks - max_bits`` of the blocks cover."""
+    edges = np.linspace(0, BITS, blocks + 1).astype(int)
+    masks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(masks, blocks - max_bits)]
+
+
+def block_count(fingerprints: int, max_bits: int) -> int:
+    """The fewest blocks whose buckets hold about ``BUCKET_ROWS`` unrelated fingerprints or fewer."""
+    for agreeing in range(2, MOST_AGREEING):
+        key_bits = BITS * agreeing // (max_bits + agreeing)
+        if fingerprints <= BUCKET_ROWS << key_bits:
+            return max_bits + agreeing
+    return max_bits + MOST_AGREEING
 
 
 def _signed(value: int) -> Column:
@@ -126,15 +140,17 @@ def _links_in_cells(max_bits: int):
     return run
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int, cell_rows: int = 1024) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_bits: int, cell_rows: int = 1024, blocks: int | None = None) -> DataFrame:
     """Links (src, dst) that connect the distinct fingerprints differing in ``max_bits`` bits or fewer.
 
     Fingerprints are connected through the returned links exactly when they
-    are connected through all such pairs.
+    are connected through all such pairs. ``blocks`` is the number of bit blocks,
+    by default ``block_count`` of the number of fingerprints; links do not depend on it.
     """
+    blocks = blocks or block_count(prints.count(), max_bits)
     buckets = F.array(*[
         F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(_signed(mask)).alias("bits"))
-        for i, mask in enumerate(_bucket_masks(max_bits))
+        for i, mask in enumerate(_bucket_masks(max_bits, blocks))
     ])
     rows = prints.select("fingerprint", F.explode(buckets).alias("b")).select("fingerprint", "b.part", "b.bits")
     cells = deal_into_cells(rows, ["part", "bits"], "fingerprint", cell_rows)
@@ -156,7 +172,8 @@ def near_duplicates(
     folder = run_folder(docs.sparkSession, "simhash")
     fingerprints(docs, id_column, text_column, shingle_words).write.parquet(f"{folder}/documents")
     rows = docs.sparkSession.read.parquet(f"{folder}/documents")
-    distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")).write.parquet(f"{folder}/distinct")
+    distinct = docs.sparkSession.read.parquet(f"{folder}/distinct")
     links = fingerprint_links(distinct.select("fingerprint"), max_bits)
     groups = component_labels(links).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(groups, "fingerprint", "left").withColumn("cluster", F.coalesce("cluster", "fingerprint"))

@@ -102,8 +102,8 @@ def _plain_components(prints, max_bits):
     return root
 
 
-@pytest.mark.parametrize("cell_rows", [4, 1024])
-def test_links_connect_what_brute_force_connects(spark, cell_rows):
+@pytest.mark.parametrize("cell_rows, blocks", [(4, 6), (1024, None), (1024, 7), (16, 8)])
+def test_links_connect_what_brute_force_connects(spark, cell_rows, blocks):
     rnd = random.Random(11)
     prints = [rnd.getrandbits(64) for _ in range(30)]
     for _ in range(170):
@@ -114,7 +114,7 @@ def test_links_connect_what_brute_force_connects(spark, cell_rows):
     prints = sorted(set(prints))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     df = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
-    links = [(r.src, r.dst) for r in simhash.fingerprint_links(df, 4, cell_rows).collect()]
+    links = [(r.src, r.dst) for r in simhash.fingerprint_links(df, 4, cell_rows, blocks).collect()]
     at = {p: i for i, p in enumerate(signed)}
     root = list(range(len(prints)))
     for a, b in links:
@@ -124,6 +124,10 @@ def test_links_connect_what_brute_force_connects(spark, cell_rows):
     assert root == _plain_components(prints, 4)
 
 
+def test_blocks_grow_with_the_table():
+    assert [simhash.block_count(n, 4) for n in (0, 10**6, 10**9, 10**11)] == [6, 6, 7, 8]
+
+
 def test_near_duplicates_group_documents(spark):
     rnd = random.Random(2)
     base = [" ".join(rnd.choice("abcdefghij") * rnd.randint(1, 4) for _ in range(400)) for _ in range(5)]
