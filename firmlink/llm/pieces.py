@@ -5,7 +5,8 @@ The compiled transducer reads UTF-8 bytes and writes piece ids. Its parts:
 * the normaliser puts a space before a text and reads the vocabulary's space
   mark as a space,
 * the pieces share their beginnings in one trie of states,
-* byte fallback accepts every byte at a high cost, so each input has a path.
+* byte fallback accepts every byte at a high cost, so each input has a path,
+* the vocabulary's merging rules say which piece may follow which.
 
 Composing it with an input gives a lattice whose arcs are the pieces found at
 each position. All positions of many texts are composed at once. No piece
@@ -22,11 +23,15 @@ from dataclasses import dataclass
 import numpy as np
 import sentencepiece
 
+from firmlink.llm.merges import MergeRules
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # More than any piece costs, so bytes are a last resort.
 BYTE_COST = 40.0
 RANK_SHIFT = 250
+# On top of that where pieces follow the merging rules: more than the pieces of any stretch together.
+LAST_RESORT = 1e6
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,10 @@ class PieceTransducer:
             if self.bytes[piece][0] not in children[0] or final[children[0][self.bytes[piece][0]]] < 0:
                 self._enter(children, final, piece)
         self.length = np.array([len(b) for b in self.bytes])
+        self._price = self.cost.copy()
+        self._price[fallback] += LAST_RESORT
+        joined = [None if model.is_byte(p) or not self.bytes[p] else model.id_to_piece(p) for p in range(count)]
+        self._rules = MergeRules(joined, np.array([model.get_score(p) for p in range(count)]))
         # States that go on come first, so that only they need a row of moves.
         inner = [s for s, c in enumerate(children) if c]
         name = np.empty(len(children), dtype=np.int32)
@@ -125,14 +134,23 @@ class PieceTransducer:
         return Lattice(len(data), at[order], to[order], piece[order], steps, starts, stops), np.concatenate([[0], ends[:-1] + 1])
 
     def shortest_paths(self, units: list[bytes]) -> list[np.ndarray]:
-        """Per unit the pieces of its cheapest path (costs add, the least total wins)."""
+        """Per unit the pieces of its cheapest path (costs add, the least total wins).
+
+        Only paths that follow the merging rules count. At every position they agree on
+        the piece before it, so one piece is all that a state has to remember.
+        """
         if not units:
             return []
         lattice, begins = self.compose(units)
         total, last = np.full(lattice.size, np.inf), np.zeros(lattice.size, dtype=np.int32)
         for step, arcs in enumerate(lattice.forward()):
             at, to, piece = lattice.at[arcs], lattice.to[arcs], lattice.piece[arcs]
-            cost = self.cost[piece] + (total[at] if step else 0.0)
+            open_ = self._rules.whole[piece]
+            if step:
+                open_ &= np.isfinite(total[at])
+                open_[open_] = self._rules.neighbours(last[at[open_]], piece[open_])
+            at, to, piece = at[open_], to[open_], piece[open_]
+            cost = self._price[piece] + (total[at] if step else 0.0)
             better = cost < total[to]
             total[to[better]], last[to[better]] = cost[better], piece[better]
         chosen = np.full(lattice.size, -1, dtype=np.int32)

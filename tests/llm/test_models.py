@@ -10,8 +10,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+import sentencepiece
 
 from firmlink.llm import encoding, language, quality, queries, toxicity
+from firmlink.llm.merges import MergeRules
 from firmlink.llm.pieces import load_pieces
 from firmlink.sources.tables import read_table
 
@@ -170,8 +172,7 @@ def test_lattices_cover_every_segmentation(pieces):
     for word, given in zip(words, got):
         paths = list(_segmentations(b" " + word.encode(), pieces, usable))
         assert np.allclose(given, np.logaddexp.reduce([chances[p].sum(axis=0) for p in paths]))
-        least = min(pieces.cost[p].sum() for p in paths)
-        assert np.isclose(pieces.cost[pieces.shortest_paths([b" " + word.encode()])[0]].sum(), least)
+        assert pieces.shortest_paths([b" " + word.encode()])[0].tolist() in paths
 
 
 def test_texts_survive_encoding(spark, pieces):
@@ -189,9 +190,39 @@ def test_query_returns_ids_and_what_they_decode_to(spark, tiny):
     assert found.select("doc_id", "decoded_sha256").exceptAll(texts).count() == 0
 
 
-def test_encoding_agrees_with_the_library_on_plain_english(pieces):
-    import sentencepiece
-
+def test_ids_are_those_of_the_vocabulary(spark, tiny, pieces):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    text = "The engineers measured how many tokens each sentence needed before training, and wrote the result down."
-    assert next(encoding.encode_texts([text], pieces)).tolist() == library.encode(text)
+    rnd = random.Random(8)
+    texts = [r.text for r in read_table(spark, tiny, "documents").select("text").collect() if r.text]
+    # Invented words: few characters, so that many joins compete.
+    texts += ["".join(rnd.choice(letters) for _ in range(rnd.randint(1, 60))) for letters in ("ab", "aelthin  ", "=-. ", "é語\nan ", "0123 ") for _ in range(400)]
+    texts += ["a" * 3000, "   x    y  ", " " * 700, "-" * 999]
+    assert [ids.tolist() for ids in encoding.encode_texts(texts, pieces)] == library.encode(texts)
+
+
+def test_neighbours_are_those_that_joining_step_by_step_leaves():
+    rnd = random.Random(2)
+    for _ in range(20):
+        texts = ["a", "b", "c"]
+
+        def join(text):
+            parts = list(text)
+            while len(parts) > 1:
+                best, at = min((texts.index(x + y) if x + y in texts else 99, i) for i, (x, y) in enumerate(zip(parts, parts[1:])))
+                if best == 99:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            return parts
+
+        while len(texts) < 30:  # as such vocabularies are learned: a new piece joins neighbours of an encoded text
+            parts = join(rnd.choices("abc", k=30))
+            at = rnd.randrange(len(parts) - 1)
+            texts.append(parts[at] + parts[at + 1])
+
+        rules = MergeRules(texts, -np.arange(len(texts)))
+        assert rules.whole.tolist() == [join(t) == [t] for t in texts]
+        whole = np.flatnonzero(rules.whole)
+        left, right = (side.ravel() for side in np.meshgrid(whole, whole))
+        expected = [join(texts[x] + texts[y]) == [texts[x], texts[y]] for x, y in zip(left, right)]
+        for _ in range(2):  # the second time from kept answers
+            assert rules.neighbours(left, right).tolist() == expected
