@@ -102,8 +102,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
     rows = spark.read.schema(StructType().add("row", docs.schema).add("shard", "string")).parquet(written)
     rows = rows.select("row.doc_id", size.alias("bytes"), F.expr("substring(shard, 2)").alias("shard"))
-    # One row per shard.
-    totals = F.broadcast(rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")))
+    totals = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"))
     return rows.join(totals, "shard").select("doc_id", "bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
 
 

@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from firmlink.llm import queries
-from firmlink.llm.sharding import assign_shards, write_shards
-from firmlink.session import scratch_root
+from firmlink.llm.sharding import assign_shards, build_directory, write_shards
+from firmlink.session import run_folder, scratch_root
 from firmlink.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, hash string, bytes string, shard int"
@@ -60,3 +60,12 @@ def test_documents_are_written_to_their_shards(spark, tiny):
     back = spark.read.parquet(str(folder)).select("row.*")
     assert back.count() == docs.count() and back.exceptAll(docs).count() == 0
     assert found.exceptAll(assign_shards(docs, 64 << 20, ["doc_id"])).count() == 0 and found.count() == docs.count()
+
+
+def test_a_text_over_the_limit_splits_only_its_own_bucket(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("hash"), F.when(F.col("id") == 77, 200_000).otherwise(50).cast("long").alias("bytes"))
+    directory, _ = build_directory(rows, 100_000, run_folder(spark, "shards"))
+    found = directory.select("entry", F.explode("buckets").alias("b")).select("entry", "b.*").collect()
+    assert sum({r.shard: r.shard_bytes for r in found}.values()) == 200_000 + 19_999 * 50
+    assert [r.shard_bytes for r in found if r.shard_bytes > 100_000] == [200_000]
+    assert len(found) < 60
