@@ -39,13 +39,15 @@ class Training:
     """documents: labelled documents used per label, the rest is not read.
     min_share: share of the different toxic texts that a telling feature must occur in.
     min_lift: how much oftener it occurs in toxic than in clean ones.
-    features: most telling features kept. window: words of a training passage."""
+    features: most telling features kept. window: words of a training passage.
+    passages: different passages that the chain is fitted to, drawn by a hash."""
 
     documents: int = 5000
     min_share: float = 0.01
     min_lift: float = 12.0
     features: int = 20000
     window: int = 40
+    passages: int = 500_000
     steps: int = 80
 
 
@@ -249,6 +251,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     telling = {r.feature: i for i, r in enumerate(best.select("feature").collect())}
     passages = different.mapInPandas(_passages(telling, training.window), "passage string, label int, uses long")
     passages = passages.groupBy("passage", "label").agg(F.sum("uses").alias("uses"))
+    passages = passages.orderBy(F.xxhash64("passage", "label"), "passage").limit(training.passages)
     passages = passages.toPandas().sort_values(["label", "passage"], ignore_index=True)
     if not len(passages):
         return None
