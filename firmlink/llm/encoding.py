@@ -4,6 +4,9 @@ A text is normalised, cut before each run of spaces (no piece holds a space
 behind another character, so no path is lost) and encoded stretch by stretch
 with the transducer of ``pieces``. Paths of stretches seen before are kept.
 Decoding joins the bytes of the pieces; every text comes back unchanged.
+
+The ids are those of the vocabulary's own library, but for the space mark
+itself (U+2581): the library reads it as a space, here it is kept as bytes.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.pieces import PieceTransducer, load_pieces
+from firmlink.llm.pieces import PieceTransducer, load_piece_bytes, load_pieces
 
 STRETCH = re.compile(rb" *[^ ]+| +")
 PATHS_KEPT = 300_000
@@ -29,7 +32,9 @@ def encode_texts(texts: Iterable[str | None], pieces: PieceTransducer) -> Iterat
 
     def flush(held: list[list[bytes]]) -> Iterator[np.ndarray]:
         new = list({s for stretches in held for s in stretches}.difference(known))
-        known.update((s, ids.tobytes()) for s, ids in zip(new, pieces.shortest_paths(new)))
+        ids, ends = pieces.shortest_paths(new)
+        found, ends = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+        known.update((s, found[a:b]) for s, a, b in zip(new, ends, ends[1:]))
         for stretches in held:
             yield np.frombuffer(b"".join(map(known.__getitem__, stretches)), dtype=np.int32)
         if len(known) > PATHS_KEPT:
@@ -45,9 +50,9 @@ def encode_texts(texts: Iterable[str | None], pieces: PieceTransducer) -> Iterat
     yield from flush(held)
 
 
-def decode_ids(ids: Iterable[int], pieces: PieceTransducer) -> str:
+def decode_ids(ids: Iterable[int], piece_bytes: list[bytes]) -> str:
     """The text that ``ids`` encode."""
-    return b"".join(map(pieces.bytes.__getitem__, ids))[1:].decode()
+    return b"".join(map(piece_bytes.__getitem__, ids))[1:].decode()
 
 
 def encode_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer_folder: str | None = None) -> DataFrame:
@@ -71,10 +76,10 @@ def decode_documents(encoded: DataFrame, id_column: str = "doc_id", ids_column:
     """(id, text) per row of ids; null ids give a null text. Other columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_pieces(tokenizer_folder)
+        piece_bytes = load_piece_bytes(tokenizer_folder)
         for batch in batches:
             for part in _parts(batch, "ids"):
-                texts = [None if (ids := row.values) is None else decode_ids(ids.to_numpy().tolist(), pieces) for row in part.column("ids")]
+                texts = [None if (ids := row.values) is None else decode_ids(ids.to_numpy().tolist(), piece_bytes) for row in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(texts, pa.string())], names=["id", "text"])
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))

@@ -53,6 +53,19 @@ class Lattice:
             yield slice(a, b)
 
 
+def _piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each piece stands for; nothing for control pieces."""
+
+    def written(piece: int) -> bytes:
+        if model.is_byte(piece):
+            return bytes([int(model.id_to_piece(piece)[3:5], 16)])
+        if model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece):
+            return b""
+        return model.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
+
+    return list(map(written, range(model.get_piece_size())))
+
+
 class PieceTransducer:
     """Compiled from a model file; see the module's text."""
 
@@ -60,18 +73,16 @@ class PieceTransducer:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         count = model.get_piece_size()
         self.cost = np.full(count, BYTE_COST)
-        self.bytes: list[bytes] = [b""] * count
+        self.bytes = _piece_bytes(model)
         children: list[dict[int, int]] = [{}]
         final = [-1]
         fallback = []
         for piece in range(count):
             if model.is_byte(piece):
-                self.bytes[piece] = bytes([int(model.id_to_piece(piece)[3:5], 16)])
                 fallback.append(piece)
                 continue
-            if model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece):
+            if not self.bytes[piece]:
                 continue
-            self.bytes[piece] = model.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
             # The file scores pieces by minus their rank. By the Zipf-Mandelbrot law
             # frequencies fall with the shifted rank, and costs are their negative logs.
             self.cost[piece] = np.log(RANK_SHIFT + min(-model.get_score(piece), count))
@@ -133,14 +144,14 @@ class PieceTransducer:
         steps = np.concatenate([[0], np.flatnonzero(np.diff(offset[order])) + 1, [len(order)]]) if len(order) else np.zeros(1, np.int64)
         return Lattice(len(data), at[order], to[order], piece[order], steps, starts, stops), np.concatenate([[0], ends[:-1] + 1])
 
-    def shortest_paths(self, units: list[bytes]) -> list[np.ndarray]:
-        """Per unit the pieces of its cheapest path (costs add, the least total wins).
+    def shortest_paths(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of each unit's cheapest path, one after another, and where each unit's end.
 
-        Only paths that follow the merging rules count. At every position they agree on
+        Costs add, and the least total wins. Only paths that follow the merging rules count. At every position they agree on
         the piece before it, so one piece is all that a state has to remember.
         """
         if not units:
-            return []
+            return np.empty(0, np.int32), np.empty(0, np.int64)
         lattice, begins = self.compose(units)
         total, last = np.full(lattice.size, np.inf), np.zeros(lattice.size, dtype=np.int32)
         for step, arcs in enumerate(lattice.forward()):
@@ -161,9 +172,18 @@ class PieceTransducer:
             chosen[place] = piece
             place, start = place[place > start], start[place > start]
         where = np.flatnonzero(chosen >= 0)
-        return np.split(chosen[where], np.searchsorted(where, begins[1:]))
+        return chosen[where], np.append(np.searchsorted(where, begins[1:]), len(where))
+
+
+def _model_file(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
 def load_pieces(folder: str | None = None) -> PieceTransducer:
     """The vocabulary in ``folder``, by default the one TOKENIZER_DIR names on this machine."""
-    return PieceTransducer(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    return PieceTransducer(_model_file(folder))
+
+
+def load_piece_bytes(folder: str | None = None) -> list[bytes]:
+    """What each piece of that vocabulary stands for: all that decoding needs."""
+    return _piece_bytes(sentencepiece.SentencePieceProcessor(model_file=_model_file(folder)))
