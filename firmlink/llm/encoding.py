@@ -23,7 +23,7 @@ from firmlink.llm.pieces import PieceTransducer, load_piece_bytes, load_pieces
 
 STRETCH = re.compile(rb" *[^ ]+| +")
 PATHS_KEPT = 300_000
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 
 
 def encode_texts(texts: Iterable[str | None], pieces: PieceTransducer) -> Iterator[np.ndarray]:
