@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -26,6 +27,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(c: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(c)`` with ``c`` computed once per row, however often ``use`` reads it.
+
+    Spark puts an expression in at every place that reads it; inside a lambda it would be
+    computed anew for each element.
+    """
+    return F.transform(F.array(c), use).getItem(0)
+
+
 def clean_text(c: Column | str) -> Column:
     """Lower-case (Unicode-aware), then strip leading and trailing spaces only."""
     return F.trim(F.lower(_col(c)))
@@ -100,22 +110,19 @@ def clean_name(folded: Column | str, stop_words: tuple[str, ...] | None = None)
     """Matching core of a folded name: drop stop words (whole words split at
     whitespace), join the rest, keep only a-z and 0-9."""
     words = stop_words if stop_words is not None else ENGLISH_STOP_WORDS
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     tokens = F.split(_col(folded), "\\s+")
-    kept = F.filter(tokens, lambda w: ~F.array_contains(stop, w))
+    kept = F.filter(tokens, lambda w: ~w.isin(*words)) if words else tokens
     return F.regexp_replace(F.array_join(kept, ""), "[^a-z0-9]", "")
 
 
 def name_bigrams(cleaned: Column | str) -> Column:
     """Sorted distinct two-character substrings at every position; empty
     when the text has fewer than two characters."""
-    s = _col(cleaned)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.length(s) - 1), lambda i: F.substring(s, i, 2)
-    )
-    return F.when(
-        F.length(s) >= 2, F.array_sort(F.array_distinct(grams))
-    ).otherwise(F.array().cast("array<string>"))
+    def grams(s: Column) -> Column:
+        every = F.transform(F.sequence(F.lit(1), F.length(s) - 1), lambda i: F.substring(s, i, 2))
+        return F.when(F.length(s) >= 2, F.sort_array(F.array_distinct(every))).otherwise(F.array().cast("array<string>"))
+
+    return computed_once(_col(cleaned), grams)
 
 
 def name_features(name: Column | str, stop_words: tuple[str, ...] | None = None) -> Column:

@@ -19,7 +19,7 @@ from firmlink.operators import assignment, blocking, clusters, enrich, estimates
 from firmlink.operators.prepare import CLIENT_ID, REGISTRY_ID
 from firmlink.plans.jobs import Preparation, RunTables, Sources, backfill_runs, incremental_run, match_job, minhash_match_job, prepare_job
 from firmlink.params import MatchParams
-from firmlink.session import run_database, run_folder
+from firmlink.session import busy_tasks, run_database, run_folder
 from firmlink.sources import sinks, tables
 from firmlink.sources.tables import MATCH_COLUMNS
 from firmlink.streaming import upserts
@@ -275,6 +275,7 @@ def _distinct_names(spark: SparkSession, folder: str) -> DataFrame:
         clients.select(F.col("raison_sociale").alias("value"))
         .unionByName(registry.select(F.col("raison_sociale").alias("value")))
         .where(F.col("value").isNotNull())
+        .repartition(busy_tasks(spark), "value")
         .distinct()
     )
 
