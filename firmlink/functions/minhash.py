@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmlink.functions.text import computed_once
+
 
 def _hash_seed(seed: int, i: int) -> int:
     return seed * 1_000_003 + i
@@ -24,9 +26,7 @@ def _hasher(s: int):
 
 def minhash_signature(grams: Column, n: int = 48, seed: int = 17) -> Column:
     """array<bigint> of ``n`` MinHash values of a non-empty string array."""
-    return F.array(
-        *[F.array_min(F.transform(grams, _hasher(_hash_seed(seed, i)))) for i in range(n)]
-    )
+    return computed_once(grams, lambda g: F.array(*[F.array_min(F.transform(g, _hasher(_hash_seed(seed, i)))) for i in range(n)]))
 
 
 def band_keys(signature: Column, bands: int, rows_per_band: int) -> Column:
