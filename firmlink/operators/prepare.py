@@ -20,6 +20,7 @@ from firmlink.functions.text import (
     parse_client_time,
     parse_iso_date,
 )
+from firmlink.session import busy_tasks
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +61,9 @@ def usable_key_filter(df: DataFrame, column: str) -> DataFrame:
 
 def usable_name_filter(df: DataFrame, id_col: str) -> DataFrame:
     """(id, raison_sociale) of rows whose name has at least one bigram."""
-    return df.select(id_col, "raison_sociale").where(
-        F.col("raison_sociale").isNotNull()
-        & (F.size(name_features(F.col("raison_sociale"))) > 0)
-    )
+    # Dealt anew, since standardized rows may lie in few partitions and cleaning is slow for their size.
+    named = df.select(id_col, "raison_sociale").where(F.col("raison_sociale").isNotNull()).repartition(busy_tasks(df.sparkSession))
+    return named.where(F.size(name_features(F.col("raison_sociale"))) > 0)
 
 
 # ------------------------------------------------------- keyed reductions

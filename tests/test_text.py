@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import text as tx
 from firmlink.functions.minhash import minhash_signature, signature_agreement
+from firmlink.operators.prepare import usable_name_filter
+from firmlink.session import busy_tasks
 
 
 def one(spark, expr, *values, schema="v string"):
@@ -77,3 +79,20 @@ def test_name_ratio_counts_common_blocks():
     assert name_ratio("abc", "xyz") == 0.0
     assert name_ratio("abcd", "bcde") == pytest.approx(2 * 3 / 8)
     assert name_ratio("Maroc Bois", "maroc") == pytest.approx(2 * 5 / 15)
+
+
+def test_an_expression_read_often_is_computed_once(spark):
+    pair = spark.range(20).select(tx.computed_once(F.rand(), lambda x: F.array(x, x)).alias("p")).collect()
+    assert all(r.p[0] == r.p[1] for r in pair)
+
+
+def test_names_are_cleaned_once_for_all_their_hashes(spark):
+    names = spark.createDataFrame([("Atlas Nord",)], "name string")
+    signed = names.select(minhash_signature(tx.name_features("name"), 48).alias("s"))
+    plan = signed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
+
+
+def test_name_filter_is_dealt_to_all_tasks(spark):
+    rows = spark.createDataFrame([(str(i), "atlas") for i in range(50)], "id string, raison_sociale string").coalesce(1)
+    assert usable_name_filter(rows, "id").rdd.getNumPartitions() == busy_tasks(spark)
