@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from firmlink.params import MatchParams
-from firmlink.operators import blocking
+from firmlink.operators import blocking, set_search
 from firmlink.operators.estimates import candidate_volume_estimate
 
 
@@ -97,3 +97,28 @@ def test_top_k_keeps_nearest(spark):
     df = spark.createDataFrame(rows, "numero_personne_host string, bilid string, rs_client string, rs_registry string, jaccardDist double")
     kept = sorted(x.bilid for x in blocking.top_k_candidates(df, 10).collect())
     assert kept == sorted(f"r{i}" for i in range(10))
+
+
+def test_nearest_equal_the_cut_of_all_candidates(spark, monkeypatch):
+    # Companies dealt to several groups, of which each finds its own nearest.
+    monkeypatch.setattr(set_search, "TASK_SETS", 40)
+    _, _, clients, registry = _frames(spark, seed=9)
+    every = blocking.top_k_candidates(blocking.name_candidates(clients, registry), 3)
+    near = blocking.name_candidates(clients, registry, nearest=3)
+    assert sorted(near.collect()) == sorted(every.collect())
+
+
+def test_search_lists_only_near_pairs(spark):
+    # Every name shares bigrams with every other, but is near to itself alone.
+    names = [f"societe {a}{b}{c}{d}{a}{c}{b}{d}" for a, b, c, d in zip("abcdefgh", "ijklmnop", "qrstuvwx", "yz012345")]
+    keys = spark.createDataFrame([(n,) for n in names], "raison_sociale string").selectExpr("raison_sociale as id", "raison_sociale")
+    sets = blocking.name_rows(keys, "id").select("skey")
+    dealt = set_search._deal(sets, sets.selectExpr("skey", "1 as rows"), [])
+    assert dealt.count() == 2 * len(names)
+    assert {(r.skey_c, r.skey_r) for r in set_search.near_sets(sets, sets, 0.3).collect()} == {(r.skey, r.skey) for r in sets.collect()}
+
+
+def test_rows_are_counted_per_client_set(spark):
+    clients = spark.createDataFrame([("abbc",), ("xyyz",)], "skey string")
+    companies = spark.createDataFrame([("abbc", 3), ("abbccd", 4), ("zz", 5)], "skey string, rows long")
+    assert [tuple(r) for r in set_search.count_near_rows(clients, companies, 0.5).collect()] == [("abbc", 7)]
