@@ -7,7 +7,7 @@ machine word. No pair is listed before its overlap is known to suffice.
 
 Both sides are dealt into groups, and every pair of groups is one task. A task holds
 a bounded number of company sets and reads client sets as a stream. The number of
-tasks follows the cluster; client sets are sent once per group of companies.
+tasks follows the cluster, and the groups are chosen so that few copies of sets are sent.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ BIGRAMS = len(LETTERS) ** 2
 # Sets of one block (its rows of bits stay in a processor's cache) and of one task.
 BLOCK_SETS = 1 << 19
 TASK_SETS = 1 << 21
-# Client sets below which another task costs more than it saves, and rows sent at once.
+# Client and company sets below which another task costs more than it saves, and rows sent at once.
 LEAST_CLIENTS = 2000
+LEAST_COMPANIES = 50_000
 ROWS_AT_ONCE = 100_000
 
 
@@ -171,13 +172,23 @@ def _search(max_distance: float, nearest: int | None, count: bool):
     return run
 
 
-def _deal(sets_c: DataFrame, sets_r: DataFrame, order: list[str]) -> DataFrame:
+def choose_groups(clients: int, companies: int, tasks: int, found: int = 0) -> tuple[int, int]:
+    """How many groups to deal company sets and client sets into, for about ``tasks`` pairs of groups.
+
+    A company set is sent once per group of clients, a client set once per group of companies,
+    and each time up to ``found`` rows come back for it. The fewest rows win.
+    """
+    least = max(1, -(-companies // TASK_SETS))
+    most_down = max(1, -(-clients // LEAST_CLIENTS))
+    choices = [(across, min(most_down, -(-tasks // across))) for across in range(least, max(least, min(tasks, companies // LEAST_COMPANIES)) + 1)]
+    busiest = max(min(tasks, across * down) for across, down in choices)
+    return min((c for c in choices if min(tasks, c[0] * c[1]) == busiest), key=lambda c: companies * c[1] + clients * c[0] * (1 + found))
+
+
+def _deal(sets_c: DataFrame, sets_r: DataFrame, order: list[str], found: int = 0) -> DataFrame:
     """Both sides' sets, so that every client set meets every company set in one task, where
     company sets come first, by ``order``."""
-    spark = sets_c.sparkSession
-    clients, companies = sets_c.count(), sets_r.count()
-    across = max(1, -(-companies // TASK_SETS))
-    down = max(1, min(-(-3 * spark.sparkContext.defaultParallelism // across), -(-clients // LEAST_CLIENTS)))
+    across, down = choose_groups(sets_c.count(), sets_r.count(), sets_c.sparkSession.sparkContext.defaultParallelism, found)
 
     def group(groups: int):
         return F.pmod(F.xxhash64("skey"), F.lit(groups)).cast("int")
@@ -199,7 +210,7 @@ def near_sets(sets_c: DataFrame, sets_r: DataFrame, max_distance: float, nearest
     client set may be left out, but never one of its first ``nearest`` by distance, then by the
     columns ``order`` of ``sets_r``.
     """
-    dealt = _deal(sets_c, sets_r.withColumn("rows", F.lit(1)), list(order))
+    dealt = _deal(sets_c, sets_r.withColumn("rows", F.lit(1)), list(order), nearest or 0)
     return dealt.mapInArrow(_search(max_distance, nearest, False), "skey_c string, skey_r string, jaccardDist double")
 
 

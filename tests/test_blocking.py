@@ -122,3 +122,19 @@ def test_rows_are_counted_per_client_set(spark):
     clients = spark.createDataFrame([("abbc",), ("xyyz",)], "skey string")
     companies = spark.createDataFrame([("abbc", 3), ("abbccd", 4), ("zz", 5)], "skey string, rows long")
     assert [tuple(r) for r in set_search.count_near_rows(clients, companies, 0.5).collect()] == [("abbc", 7)]
+
+
+def test_few_copies_of_sets_are_sent():
+    # A drawn part of the clients against all companies: no company set is sent twice.
+    assert set_search.choose_groups(20_000, 4_000_000, 12) == (12, 1)
+    # Found rows count too, and a task holds a bounded number of company sets.
+    assert set_search.choose_groups(3_000_000, 4_000_000, 12, found=10) == (2, 6)
+    assert set_search.choose_groups(0, 0, 12) == (1, 1)
+
+
+def test_groups_on_both_sides_find_every_pair(spark, monkeypatch):
+    c, r, clients, registry = _frames(spark)
+    monkeypatch.setattr(set_search, "LEAST_CLIENTS", 20)
+    monkeypatch.setattr(set_search, "LEAST_COMPANIES", 20)
+    got = {(x.numero_personne_host, x.bilid, round(x.jaccardDist, 9)) for x in blocking.name_candidates(clients, registry).collect()}
+    assert got == _brute(c, r)
