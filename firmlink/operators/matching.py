@@ -133,29 +133,27 @@ def weighted_score(evidence: DataFrame, params: MatchParams = DEFAULT_PARAMS) ->
     return evidence.withColumn("score", score).select(*SCORED_COLUMNS)
 
 
-def _first_by(df: DataFrame, group: str, order: list[Column], columns: tuple[str, ...]) -> DataFrame:
-    """The first row of each group under ``order`` (ascending, nulls first),
-    as a min over a struct: an aggregate that combines map-side."""
-    payload = [c for c in columns if c != group]
-    keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                     *[F.col(c) for c in payload])
+def _first_by(df: DataFrame, group: str, order: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    """The row of each group with the highest score, then the first under ``order`` (ascending,
+    nulls first), as a min over a struct: an aggregate that combines map-side. Each column is
+    held once."""
+    rest = [c for c in columns if c not in (group, "score", *order)]
+    keyed = F.struct((-F.col("score")).alias("_below"), *order, *rest)
     best = df.groupBy(group).agg(F.min(keyed).alias("_best"))
-    return best.select(group, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*columns)
+    values = {group: F.col(group), "score": -F.col("_best._below")}
+    return best.select(*[values.get(c, F.col(f"_best.{c}")).alias(c) for c in columns])
 
 
 def best_per_client(scored: DataFrame) -> DataFrame:
     """One row per client: highest score, nearest name, smallest bilid, then
     the evidence columns (nulls first)."""
-    order = [-F.col("score"), F.col("jaccardDist"), F.col(REGISTRY_ID),
-             *[F.col(c) for c in TIE_COLUMNS]]
-    return _first_by(scored, CLIENT_ID, order, SCORED_COLUMNS)
+    return _first_by(scored, CLIENT_ID, ("jaccardDist", REGISTRY_ID, *TIE_COLUMNS), SCORED_COLUMNS)
 
 
 def one_to_one(best: DataFrame, as_of=None) -> DataFrame:
     """One row per bilid among the clients' best rows: highest score, then
     smallest client id. Losers get no second choice."""
-    order = [-F.col("score"), F.col(CLIENT_ID), *[F.col(c) for c in TIE_COLUMNS]]
-    return _first_by(best, REGISTRY_ID, order, SCORED_COLUMNS).withColumn(
+    return _first_by(best, REGISTRY_ID, (CLIENT_ID, *TIE_COLUMNS), SCORED_COLUMNS).withColumn(
         "match_time", as_of_literal(as_of)
     ).select(*MATCH_COLUMNS)
 
