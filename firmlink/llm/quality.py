@@ -1,10 +1,13 @@
 """Text quality by Bradley-Terry ranking.
 
-Every text is measured by a few figures that do not depend on its language. From
-documents labelled good or poor, pairs of one each are drawn, and the good one is
+Every text is measured by a few figures that do not depend on its language. All
+documents labelled good or poor are put into pairs of one each, and the good one is
 to win: a logistic loss on the difference of the two texts' figures gives the
 weight of each figure, and with it a score for any text. The threshold is a
-quantile of the scores of labelled documents, by default the share of poor ones.
+quantile of the scores of all labelled documents, by default the share of poor ones.
+
+Texts are measured where they are read, so only their figures are shuffled. Spark adds
+up the loss over all pairs; the driver gets sums.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.learning import draw_labelled, fit_logistic
+from firmlink.operators.running import running_totals
+from firmlink.session import stored
 
 BYTES = np.arange(256)
 LETTERS = ((BYTES | 32) >= ord("a")) & ((BYTES | 32) <= ord("z")) | (BYTES >= 128)
@@ -35,13 +39,14 @@ KINDS = np.array([
 
 @dataclass(frozen=True)
 class Ranking:
-    """documents: labelled documents used per label. pairs: preference pairs
-    drawn from them. poor_share: quantile of the threshold, None for the share
-    of poor documents among the labelled ones."""
+    """rounds: pairs that each document of the more frequent label takes part in.
+    poor_share: quantile of the threshold, None for the share of poor documents
+    among the labelled ones. ridge: weight of the penalty on large weights, as a
+    share of the mean loss."""
 
-    documents: int = 5000
-    pairs: int = 50000
+    rounds: int = 5
     poor_share: float | None = None
+    ridge: float = 2e-4
 
 
 @dataclass(frozen=True)
@@ -66,30 +71,66 @@ def measure(text: str | None) -> np.ndarray:
     return np.concatenate([np.log1p(100 * np.array([*kinds, follow, bare])), [again, np.log1p(len(words)), np.log1p(len(data) / max(1, len(words)))]])
 
 
-def train_ranker(docs: DataFrame, labels: DataFrame, ranking: Ranking = Ranking()) -> Ranker | None:
-    """Learn from ``docs`` (id, text) and ``labels`` (id, label: 1 good, 0 poor); None without both."""
-    chosen, used, share = draw_labelled(docs, labels, ranking.documents)
-    if len(used) < 2:
-        return None
+def measure_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, label, measured) of every labelled document with a text.
+
+    Null ids, labels and texts are left out, and repeated labels count once. Of several
+    documents with one id, the one with the smallest figures is used.
+    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "measured": [measure(t) for t in batch["text"]]})
-
-    rows = chosen.mapInPandas(run, "label int, measured array<double>").toPandas()
-    measured, label = np.stack(rows["measured"].to_list()), rows["label"].to_numpy()
-    order = np.lexsort([*measured.T, label])
-    measured, label = measured[order], label[order]
-    centre, spread = measured.mean(axis=0), measured.std(axis=0) + 1e-6
-    scaled = (measured - centre) / spread
-    rng = np.random.default_rng(7)
-    good, poor = (rng.choice(np.flatnonzero(label == v), ranking.pairs) for v in (1, 0))
-    weights = fit_logistic(scaled[good] - scaled[poor], np.ones(ranking.pairs), np.full(ranking.pairs, 0.1), constant=False)
-    scores, stands_for = scaled @ weights, np.array([share[v] for v in label])
-    by_score = np.argsort(scores, kind="stable")
-    below = np.cumsum(stands_for[by_score]) / stands_for.sum()
-    poor_share = ranking.poor_share if ranking.poor_share is not None else stands_for[label == 0].sum() / stands_for.sum()
-    return Ranker(centre, spread, weights, float(scores[by_score][min(np.searchsorted(below, poor_share), len(scores) - 1)]))
+            measured = pa.array([measure(t.as_py()) for t in batch.column("text")], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), measured], names=["id", "measured"])
+
+    known = labels.select("id", F.col("label").cast("int").alias("label")).where("id is not null and label in (0, 1)").distinct()
+    texts = docs.select("id", F.col("text").cast("string").alias("text")).where("id is not null and text is not null")
+    measured = texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, measured array<double>")
+    return measured.join(known, "id").groupBy("id", "label").agg(F.min("measured").alias("measured"))
+
+
+def opposed_pairs(measured: DataFrame, sizes: dict[int, int], rounds: int) -> DataFrame:
+    """(difference, label) of pairs of a good and a poor document of ``measured`` (id, label, measured).
+
+    Documents are numbered by a hash of their id. Each one of the more frequent label meets ``rounds`` of
+    the other, which are taken in turn, so every document takes part. Label 1 marks good minus poor, 0 the
+    reverse; both say the same.
+    """
+    many, few = (1, 0) if sizes[1] >= sizes[0] else (0, 1)
+    hashed = measured.select("label", "measured", F.xxhash64("id").alias("hash"), "id", F.lit(1).alias("one"))
+    placed = stored(running_totals(hashed, ["hash", "id"], {"place": (F.sum, "one")}, ["label"]), "placed")
+    others = placed.where(F.col("label") == few).select((F.col("place") - 1).alias("partner"), F.col("measured").alias("other"))
+    turns = placed.where(F.col("label") == many).select("place", "measured", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("turn"))
+    pairs = turns.withColumn("partner", (F.col("place") + F.col("turn")) % sizes[few]).join(others, "partner")
+    label = (F.col("place") + F.col("turn")) % 2
+    ahead = F.when(label == many, 1.0).otherwise(-1.0)
+    return pairs.select(
+        F.zip_with("measured", "other", lambda x, y: (x - y) * ahead).alias("difference"), label.cast("double").alias("label")
+    )
+
+
+def train_ranker(docs: DataFrame, labels: DataFrame, ranking: Ranking = Ranking()) -> Ranker | None:
+    """Learn from all of ``docs`` (id, text) that ``labels`` (id, label: 1 good, 0 poor) name; None without both labels."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    measured = stored(measure_labelled(docs, labels), "measured")
+    sizes = {r.label: r["count"] for r in measured.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return None
+    figures = [F.col("measured")[i] for i in range(len(measure("")))]
+    found = measured.agg(F.array(*map(F.avg, figures)), F.array(*map(F.stddev_pop, figures))).first()
+    centre, spread = np.array(found[0]), np.array(found[1]) + 1e-6
+    scale = F.array(*map(F.lit, spread.tolist()))
+    pairs = opposed_pairs(measured, sizes, ranking.rounds)
+    pairs = pairs.select("label", array_to_vector(F.zip_with("difference", scale, lambda x, y: x / y)).alias("features"))
+    fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=ranking.ridge).fit(pairs)
+    weights = fitted.coefficients.toArray()
+    score = sum((c - F.lit(float(m))) * F.lit(float(w)) for c, m, w in zip(figures, centre, weights / spread))
+    poor_share = ranking.poor_share if ranking.poor_share is not None else sizes[0] / sum(sizes.values())
+    threshold = measured.agg(F.percentile_approx(score, F.lit(float(poor_share)), 100_000)).first()[0]
+    # Rounding must not put the document at the threshold below it.
+    return Ranker(centre, spread, weights, threshold - 1e-9)
 
 
 def score_documents(docs: DataFrame, ranker: Ranker | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

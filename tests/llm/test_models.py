@@ -118,6 +118,17 @@ def _shout(rnd, words):
     return [w.upper() + "!!" for w in words] if rnd.random() < 0.5 else [words[0]] * len(words)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    rows = [(i, int(i % 5 > 0), [float(1 << i)]) for i in range(20)]
+    measured = spark.createDataFrame(rows, "id long, label int, measured array<double>")
+    used = set()
+    for difference, label in quality.opposed_pairs(measured, {0: 4, 1: 16}, rounds=2).collect():
+        good, poor = next((a, b) for a in range(20) for b in range(20) if a != b and abs(difference[0]) == abs((1 << a) - (1 << b)) and a % 5 and b % 5 == 0)
+        assert difference[0] == ((1 << good) - (1 << poor)) * (1 if label else -1)
+        used |= {good, poor}
+    assert used == set(range(20))
+
+
 def test_quality_ranks_held_out_documents(spark):
     rows = [(i, t, 1 - y, v) for i, t, y, v in _corpus(_shout, 2)]
     train = _table(spark, rows[:250])
