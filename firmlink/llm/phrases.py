@@ -24,7 +24,9 @@ from firmlink.session import run_folder
 
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+# Windows written out and handed to Spark at once; the rest of a block is held as numbers.
+WINDOWS_AT_ONCE = 1 << 17
 # Windows are sorted in ranges of about so many rows, whose limits come from a draw of the texts.
 RANGE_ROWS = 1_000_000
 DRAWN_TEXTS, DRAWN_EVERY, MOST_DRAWN = 0.01, 500, 100_000
@@ -34,27 +36,35 @@ JOINT, ZERO = "\x00", "\x0b"
 COUNTS = "lang string, phrase string, n long"
 
 
-def _windows(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct windows of the texts in text order, and how often each occurs."""
+def _windows(text: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The distinct windows of the texts in text order, and how often each occurs, some at a time."""
     words, text_of, breaks = split_words(text, b" \t", b".,;:!?\n\x0b\x0c\r", {0: ord(ZERO)})
     if not len(words):
-        return pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+        return
     coded = words.dictionary_encode()
+    del words
     order = pc.sort_indices(coded.dictionary).to_numpy()
     rank = np.empty(len(order), np.int64)
     # Rank 0 stands for no word, as behind the end of a piece.
     rank[order] = np.arange(1, len(order) + 1)
     size, base = len(coded), len(order) + 1
+    ranked = coded.dictionary.take(pa.array(order))
     ranks = np.append(rank[coded.indices.to_numpy(zero_copy_only=False)], [0, 0, 0])
     piece = np.append(text_of + breaks, [-1, -1, -1])
+    del coded, text_of, breaks
     pairs = ranks[:-1] * base + np.where(piece[1:] == piece[:-1], ranks[1:], 0)
+    del ranks
     pairs, pair = np.unique(pairs, return_inverse=True)
-    later = np.where(piece[2 : size + 2] == piece[:size], pair[2 : size + 2], 0)
-    found, counts = np.unique(pair[:size] * len(pairs) + later, return_counts=True)
-    ranked = coded.dictionary.take(pa.array(order))
-    parts = [r for half in np.divmod(found, len(pairs)) for r in np.divmod(pairs[half], base)]
-    texts = [ranked.take(pa.array(r - 1, mask=r == 0)) for r in parts]
-    return pc.binary_join_element_wise(*texts, pa.scalar(JOINT.encode(), pa.large_binary()), null_handling="skip"), counts
+    windows = pair[:size] * len(pairs) + np.where(piece[2 : size + 2] == piece[:size], pair[2 : size + 2], 0)
+    del piece, pair
+    found, counts = np.unique(windows, return_counts=True)
+    del windows
+    for start in range(0, len(found), WINDOWS_AT_ONCE):
+        halves = np.divmod(found[start : start + WINDOWS_AT_ONCE], len(pairs))
+        parts = [r for half in halves for r in np.divmod(pairs[half], base)]
+        texts = [ranked.take(pa.array(r - 1, mask=r == 0)) for r in parts]
+        joined = pc.binary_join_element_wise(*texts, pa.scalar(JOINT.encode(), pa.large_binary()), null_handling="skip")
+        yield joined, counts[start : start + WINDOWS_AT_ONCE]
 
 
 def count_windows(docs: DataFrame, ranges: dict[str, list[str]] | None = None) -> DataFrame:
@@ -65,6 +75,7 @@ def count_windows(docs: DataFrame, ranges: dict[str, list[str]] | None = None) -
     ranges = ranges or {}
     names = sorted(ranges)
     first = dict(zip(names, np.cumsum([0] + [len(ranges[v]) + 1 for v in names]).tolist()))
+    coded_edges = {name: [edge.encode() for edge in ranges[name]] for name in names}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,15 +83,18 @@ def count_windows(docs: DataFrame, ranges: dict[str, list[str]] | None = None) -
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
                 for lang in part.column("lang").unique():
-                    texts, counts = _windows(part.column("text").filter(pc.equal(part.column("lang"), lang)))
                     name = lang.as_py()
-                    edges = [bisect.bisect_left(texts, edge.encode(), key=lambda s: s.as_py()) for edge in ranges.get(name, [])]
-                    place = np.zeros(len(texts), np.int32)
-                    np.add.at(place, [e for e in edges if e < len(texts)], 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(texts)), texts.cast(pa.string()), pa.array(counts, pa.int64()), pa.array(np.cumsum(place) + first.get(name, 0), pa.int32())],
-                        names=["lang", "phrase", "n", "range"],
-                    )
+                    edges = coded_edges.get(name, [])
+                    for texts, counts in _windows(part.column("text").filter(pc.equal(part.column("lang"), lang))):
+                        # A window's range is the number of edges up to it.
+                        before, upto = (bisect.bisect_right(edges, texts[i].as_py()) for i in (0, len(texts) - 1))
+                        place = np.zeros(len(texts), np.int32)
+                        np.add.at(place, [bisect.bisect_left(texts, edge, key=lambda s: s.as_py()) for edge in edges[before:upto]], 1)
+                        place = np.cumsum(place) + before + first.get(name, 0)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(texts)), texts.cast(pa.string()), pa.array(counts, pa.int64()), pa.array(place, pa.int32())],
+                            names=["lang", "phrase", "n", "range"],
+                        )
 
     return docs.select("lang", "text").mapInArrow(run, f"{COUNTS}, range int")
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from firmlink.llm import phrases
@@ -46,6 +47,24 @@ def test_phrases_match_plain_counting(spark, monkeypatch, rows_per_range):
     assert got == _expected(rows, 5, 40)
 
 
+def test_a_block_is_handed_over_in_small_parts(monkeypatch):
+    text = pa.array([" ".join(f"w{i}" for i in range(50))])
+    whole = [w for texts, _ in phrases._windows(text) for w in texts.to_pylist()]
+    monkeypatch.setattr(phrases, "WINDOWS_AT_ONCE", 7)
+    parts = [texts.to_pylist() for texts, _ in phrases._windows(text)]
+    assert max(map(len, parts)) == 7
+    assert [w for part in parts for w in part] == whole and len(whole) == 50
+
+
+def test_ranges_follow_the_edges_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WINDOWS_AT_ONCE", 3)
+    docs = spark.createDataFrame([("en", "a. b. c. d. e. f. g. h"), ("fr", "a. z")], "lang string, text string")
+    rows = phrases.count_windows(docs, {"en": ["b", "dd", "h", "x"], "fr": ["m"]}).collect()
+    assert {(r["lang"], r["phrase"]): r["range"] for r in rows} == {
+        **{("en", w): n for w, n in zip("abcdefgh", [0, 1, 1, 1, 2, 2, 2, 3])}, ("fr", "a"): 5, ("fr", "z"): 6,
+    }
+
+
 def test_scores_of_huge_counts_are_exact(spark):
     a, left, right = 4 * 10**17 + 1, 9 * 10**17 + 7, 8 * 10**17 + 3
     counts = spark.createDataFrame([("en", "a\x00b", a), ("en", "a", left), ("en", "b", right), ("en", "", right)], phrases.COUNTS)
