@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlink.llm import encoding, exact_dedup, language, ngrams, packing, phrases, pii, quality, sharding, simhash, toxicity, vectors
-from firmlink.session import run_folder
+from firmlink.session import busy_tasks, run_folder
 from firmlink.sources.tables import read_table
 
 
@@ -19,7 +19,9 @@ def _fold(folds: int) -> Column:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as training sequences of at most 1024 tokens, one row per piece."""
-    pieces = packing.pack_documents(read_table(spark, folder, "documents"))
+    # A file is read by no more tasks than it has row groups, so documents are dealt to all tasks first.
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
+    pieces = packing.pack_documents(docs.repartition(busy_tasks(spark), "place"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_group"
     )

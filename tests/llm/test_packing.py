@@ -7,9 +7,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from firmlink.llm.packing import PackingPlan, load_encoding, pack_documents, step_groups, token_ids
+from firmlink.llm.queries import pack_sequences
 
 SMALL = PackingPlan(tiers=(64, 32, 16), step_tokens=256, buffer_tokens=700)
 SCHEMA = "doc_id long, text string, id string, ids int, start string"
@@ -78,3 +80,10 @@ def test_step_groups_share_the_attention_work():
 
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), plan=SMALL).count() == 0
+
+
+def test_documents_of_one_row_group_are_packed_by_all_tasks(spark, tmp_path):
+    spark.range(200).selectExpr("id as doc_id", "'a text' as text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = pack_sequences(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    assert packed.select("task").distinct().count() > 1
+    assert packed.select("doc_id").distinct().count() == 200
