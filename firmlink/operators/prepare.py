@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import (
+    clean_name,
     clean_text,
     composite_key,
+    fold_accents,
     is_usable_key,
-    name_features,
     normalize_key,
     parse_client_time,
     parse_iso_date,
@@ -63,7 +64,8 @@ def usable_name_filter(df: DataFrame, id_col: str) -> DataFrame:
     """(id, raison_sociale) of rows whose name has at least one bigram."""
     # Dealt anew, since standardized rows may lie in few partitions and cleaning is slow for their size.
     named = df.select(id_col, "raison_sociale").where(F.col("raison_sociale").isNotNull()).repartition(busy_tasks(df.sparkSession))
-    return named.where(F.size(name_features(F.col("raison_sociale"))) > 0)
+    # Two letters make a bigram, so none needs to be built.
+    return named.where(F.length(clean_name(fold_accents("raison_sociale"))) >= 2)
 
 
 # ------------------------------------------------------- keyed reductions
