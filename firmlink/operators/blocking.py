@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions.minhash import band_keys, minhash_signature
 from firmlink.functions.text import jaccard_distance, name_features
-from firmlink.operators.set_search import near_sets
+from firmlink.operators.set_search import near_sets, nearest_rows
 from firmlink.params import DEFAULT_PARAMS, MatchParams
 from firmlink.session import busy_tasks, stored
 
@@ -96,22 +96,28 @@ def name_candidates(
     With ``nearest``, only that many rows per client are returned, in the order
     of ``top_k_candidates``. They are cut once per client name before the rows of
     the clients with that name are built: a row outside its name's nearest is
-    outside those of every such client.
+    outside those of every such client. For the same reason only as many rows of
+    each company name take part, however many companies share it.
     """
     # Name rows feed the set search and the expansion back to rows, so they are stored too.
     rc = stored(name_rows(clients, "numero_personne_host", params.stop_words), "client_names")
     rr = stored(name_rows(registry, "bilid", params.stop_words), "company_names")
     sc = rc.select("skey").distinct()
+    c = rc.select(F.col("skey").alias("skey_c"), F.col("id").alias("numero_personne_host"), F.col("name").alias("rs_client"))
+    if nearest is not None:
+        rr = _first_rows(rr, "skey", ["id", "name"], nearest)
+    if params.search == "exact" and nearest is not None:
+        # A client's rows are brought together while its nearest companies are still one array.
+        near = c.join(nearest_rows(sc, rr, params.max_distance, nearest), "skey_c").repartition("numero_personne_host")
+        rows = near.select("numero_personne_host", "rs_client", F.inline("near").alias("jaccardDist", "bilid", "rs_registry"))
+        return top_k_candidates(rows.select("numero_personne_host", "bilid", "rs_client", "rs_registry", "jaccardDist"), nearest)
     if params.search == "exact":
-        # A set's rows are not cut here, so its first row decides whether it can be among the nearest.
-        sr = rr.groupBy("skey").agg(F.min(F.struct("id", "name")).alias("first")) if nearest else rr.select("skey").distinct()
-        pairs = near_sets(sc, sr, params.max_distance, nearest, ("first",) if nearest else ())
+        pairs = near_sets(sc, rr.select("skey").distinct(), params.max_distance)
     elif params.search == "minhash":
         sets = [side.withColumn("grams", _bigrams(F.col("skey"))) for side in (sc, rr.select("skey").distinct())]
         pairs = set_pairs_lsh(*sets, params.max_distance, params.seed, params.bands, params.rows_per_band)
     else:
         raise ValueError(f"unknown search {params.search!r}")
-    c = rc.select(F.col("skey").alias("skey_c"), F.col("id").alias("numero_personne_host"), F.col("name").alias("rs_client"))
     r = rr.select(F.col("skey").alias("skey_r"), F.col("id").alias("bilid"), F.col("name").alias("rs_registry"))
     near = pairs.join(r, "skey_r")
     if nearest is not None:

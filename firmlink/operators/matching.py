@@ -94,10 +94,11 @@ def residue(
 
 def attach_evidence(candidates: DataFrame, clients: DataFrame, registry: DataFrame) -> DataFrame:
     """Candidates with register key, acronym and ICE of both sides (inner joins
-    by id, so tied versions multiply rows)."""
+    by id, so tied versions multiply rows). Companies come first, so that what is sent to them
+    is narrow and a client's candidates end up together."""
     c = clients.select(CLIENT_ID, *[F.col(e).alias(f"{e}_client") for e in EVIDENCE])
     r = registry.select(REGISTRY_ID, *[F.col(e).cast("string").alias(f"{e}_registry") for e in EVIDENCE])
-    return candidates.join(c, CLIENT_ID).join(r, REGISTRY_ID).select(
+    return candidates.join(r, REGISTRY_ID).join(c, CLIENT_ID).select(
         CLIENT_ID, REGISTRY_ID, "rs_client", "rs_registry",
         "rc_and_ct_client", "rc_and_ct_registry", "sigle_client", "sigle_registry",
         "ice_client", "ice_registry", "jaccardDist",
@@ -171,12 +172,14 @@ def fuzzy_match(
     as_of=None,
     params: MatchParams = DEFAULT_PARAMS,
     candidates: DataFrame | None = None,
+    folder: str | None = None,
 ) -> FuzzyResult:
     """Name-similarity stage: candidates below the distance threshold, the
     top k per client, evidence, score, best per client, then one per bilid.
 
     ``candidates`` are rows of ``name_candidates`` found before; without them
-    the names are searched."""
+    the names are searched. The scored candidates are written to ``folder``,
+    or where that is not given to a fresh one."""
     if candidates is None:
         top = name_candidates(clients, registry, params, nearest=params.top_k)
     else:
@@ -184,7 +187,7 @@ def fuzzy_match(
     # The scored candidates (at most top_k per client) feed both the match
     # selection and the candidate output: store them once, so the
     # candidate search runs once however many outputs are written.
-    scored = stored(weighted_score(attach_evidence(top, clients, registry), params), "scored_candidates")
+    scored = stored(weighted_score(attach_evidence(top, clients, registry), params), "scored_candidates", folder)
     best = best_per_client(scored)
     if params.min_score > 0:
         best = best.where(F.col("score") >= F.lit(params.min_score))
@@ -229,6 +232,7 @@ def match_cascade(
     as_of=None,
     params: MatchParams = DEFAULT_PARAMS,
     persist: bool = False,
+    candidates_folder: str | None = None,
 ) -> CascadeResult:
     """Exact ICE, then exact register key on what is left, then fuzzy names
     on what is left after that. No id appears in two stages.
@@ -236,6 +240,7 @@ def match_cascade(
     With ``persist`` the residues are cached (memory and disk) because each
     feeds several branches; call ``release()`` after the last action.
     Without it, Spark reuses the identical shuffles within one action.
+    ``candidates_folder`` is where the fuzzy stage keeps its scored candidates.
     """
     kept: list[DataFrame] = []
 
@@ -251,7 +256,7 @@ def match_cascade(
     rc = exact_match(c1, r1, "rc_and_ct", as_of)
     c2, r2 = residue(c1, r1, rc)
     c2, r2 = hold(c2), hold(r2)
-    fz = fuzzy_match(c2, r2, as_of, params)
+    fz = fuzzy_match(c2, r2, as_of, params, folder=candidates_folder)
     matches = (
         with_stage(ice, "ice")
         .unionByName(with_stage(rc, "rc"))

@@ -129,33 +129,74 @@ def at_least(digits: list[np.ndarray], least: int) -> np.ndarray:
     return enough
 
 
+class CompanyRows:
+    """The company rows of a task in their order, and their different sets."""
+
+    def __init__(self, batches: list[pa.RecordBatch]) -> None:
+        self.rows = pa.Table.from_batches(batches).combine_chunks()
+        keys = self.rows["skey"].combine_chunks().dictionary_encode()
+        # Sets are numbered in the order of their first rows.
+        self.sets, owner = keys.dictionary, keys.indices.to_numpy()
+        self.weights = np.bincount(owner, self.rows["rows"].to_numpy(), len(self.sets)).astype(np.int64)
+        self.by_set = np.argsort(owner, kind="stable")
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(self.sets)))])
+        self.blocks = [(a, SetBlock(self.sets.slice(a, BLOCK_SETS).to_pylist())) for a in range(0, len(self.sets), BLOCK_SETS)]
+
+    def near(self, grams: np.ndarray, max_distance: float) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the sets nearer than ``max_distance``, and their distances."""
+        parts = [(a + place, distance) for a, block in self.blocks for place, distance in [block.near(grams, max_distance)]]
+        place, distance = (np.concatenate(p) for p in zip(*parts))
+        return place, distance
+
+    def first_rows(self, client: np.ndarray, place: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(client, row, distance) of each client's first ``k`` rows of the sets found, by distance, then by the rows' order."""
+        sizes = self.first[place + 1] - self.first[place]
+        ends = np.cumsum(sizes)
+        row = self.by_set[np.arange(sizes.sum()) + np.repeat(self.first[place] - ends + sizes, sizes)]
+        client, distance = np.repeat(client, sizes), np.repeat(distance, sizes)
+        ranked = np.lexsort((row, distance, client))
+        client = client[ranked]
+        kept = np.arange(len(client)) - np.searchsorted(client, client) < k
+        return client[kept], row[ranked][kept], distance[ranked][kept]
+
+
 def _search(max_distance: float, nearest: int | None, count: bool):
-    """Reads a task's company sets, then finds what is near each client set."""
+    """Reads a task's company rows, then finds what is near each client set."""
+
+    def found_rows(known: CompanyRows, clients: pa.Array, which: np.ndarray, place: np.ndarray, far: np.ndarray) -> pa.RecordBatch:
+        if count:
+            return pa.RecordBatch.from_arrays([clients.take(pa.array(which)), pa.array(place, pa.int64())], names=["skey_c", "partners"])
+        if nearest is None:
+            return pa.RecordBatch.from_arrays([clients.take(pa.array(which)), known.sets.take(pa.array(place)), pa.array(far)], names=["skey_c", "skey_r", "jaccardDist"])
+        which, row, far = known.first_rows(which, place, far, nearest)
+        client, start = np.unique(which, return_index=True)
+        ids, names = (known.rows[c].take(pa.array(row)).combine_chunks() for c in ("id", "name"))
+        near = pa.StructArray.from_arrays([pa.array(far), ids, names], names=["jaccardDist", "id", "name"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(start, len(row)), pa.int32()), near)
+        return pa.RecordBatch.from_arrays([clients.take(pa.array(client)), lists], names=["skey_c", "near"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, rows, blocks = [], [], []
-        names = ["skey_c", "partners"] if count else ["skey_c", "skey_r", "jaccardDist"]
+        held_rows, known = [], None
         for batch in batches:
-            # Company sets come first.
+            # Company rows come first.
             companies = int(np.count_nonzero(~batch.column("client").to_numpy(zero_copy_only=False)))
-            keys.append(batch.column("skey").slice(0, companies))
-            rows.append(batch.column("rows").slice(0, companies).to_numpy())
+            if companies:
+                held_rows.append(batch.slice(0, companies))
             clients = batch.column("skey").slice(companies)
             if not len(clients):
                 continue
-            if not blocks:
-                known, weights = pa.chunked_array(keys).combine_chunks(), np.concatenate(rows)
-                if not len(known):
+            if known is None:
+                if not held_rows:
                     return
-                blocks = [(a, SetBlock(known.slice(a, BLOCK_SETS).to_pylist())) for a in range(0, len(known), BLOCK_SETS)]
+                known = CompanyRows(held_rows)
+                held_rows = []
             grams, sizes = bigram_numbers(clients.to_pylist())
             ends = np.cumsum(sizes)
             which, found, far, held = [], [], [], 0
             for i, (start, end) in enumerate(zip(ends - sizes, ends)):
-                parts = [(a + place, distance) for a, block in blocks for place, distance in [block.near(grams[start:end], max_distance)]]
-                place, distance = (np.concatenate(p) for p in zip(*parts))
+                place, distance = known.near(grams[start:end], max_distance)
                 if count:
-                    place, distance = np.array([weights[place].sum()]), distance[:0]
+                    place, distance = np.array([known.weights[place].sum()]), distance[:0]
                 elif nearest is not None and len(place) > nearest:
                     close = np.flatnonzero(distance <= np.partition(distance, nearest - 1)[nearest - 1])
                     close = close[np.lexsort((place[close], distance[close]))[:nearest]]
@@ -165,8 +206,7 @@ def _search(max_distance: float, nearest: int | None, count: bool):
                 far.append(distance)
                 held += len(place)
                 if held >= ROWS_AT_ONCE or i == len(sizes) - 1:
-                    client, place = clients.take(pa.array(np.concatenate(which))), pa.array(np.concatenate(found), pa.int64())
-                    yield pa.RecordBatch.from_arrays([client, place] if count else [client, known.take(place), pa.array(np.concatenate(far))], names=names)
+                    yield found_rows(known, clients, *map(np.concatenate, (which, found, far)))
                     which, found, far, held = [], [], [], 0
 
     return run
@@ -187,7 +227,7 @@ def choose_groups(clients: int, companies: int, tasks: int, found: int = 0) -> t
 
 def _deal(sets_c: DataFrame, sets_r: DataFrame, order: list[str], found: int = 0) -> DataFrame:
     """Both sides' sets, so that every client set meets every company set in one task, where
-    company sets come first, by ``order``."""
+    company sets come first, by the columns ``order``, which they keep."""
     across, down = choose_groups(sets_c.count(), sets_r.count(), sets_c.sparkSession.sparkContext.defaultParallelism, found)
 
     def group(groups: int):
@@ -200,18 +240,30 @@ def _deal(sets_c: DataFrame, sets_r: DataFrame, order: list[str], found: int = 0
     )
     both = r.unionByName(c, allowMissingColumns=True).withColumn("task", F.col("own") + F.col("other"))
     dealt = both.repartitionById(down * across, "task").sortWithinPartitions("client", *order)
-    return dealt.select("client", "skey", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    return dealt.select("client", "skey", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), *order)
 
 
-def near_sets(sets_c: DataFrame, sets_r: DataFrame, max_distance: float, nearest: int | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+def near_sets(sets_c: DataFrame, sets_r: DataFrame, max_distance: float) -> DataFrame:
     """(skey_c, skey_r, jaccardDist) of the pairs of sets with a distance below ``max_distance``.
 
-    Both sides hold each set once, as ``skey``. With ``nearest`` the farther company sets of a
-    client set may be left out, but never one of its first ``nearest`` by distance, then by the
-    columns ``order`` of ``sets_r``.
+    Both sides hold each set once, as ``skey``.
+    """
+    dealt = _deal(sets_c, sets_r.withColumn("rows", F.lit(1)), [])
+    return dealt.mapInArrow(_search(max_distance, None, False), "skey_c string, skey_r string, jaccardDist double")
+
+
+def nearest_rows(sets_c: DataFrame, rows_r: DataFrame, max_distance: float, nearest: int) -> DataFrame:
+    """(skey_c, near): for each client set the first ``nearest`` company rows with a distance below
+    ``max_distance``, by distance, id and name, as an array of (jaccardDist, id, name).
+
+    ``rows_r`` are company rows (skey, id, name). Client sets without any near row are left out.
     """
-    dealt = _deal(sets_c, sets_r.withColumn("rows", F.lit(1)), list(order), nearest or 0)
-    return dealt.mapInArrow(_search(max_distance, nearest, False), "skey_c string, skey_r string, jaccardDist double")
+    found = f"array<struct<jaccardDist: double, id: {rows_r.schema['id'].dataType.simpleString()}, name: string>>"
+    dealt = _deal(sets_c, rows_r.select("skey", "id", "name", F.lit(1).alias("rows")), ["id", "name"], nearest)
+    parts = dealt.mapInArrow(_search(max_distance, nearest, False), f"skey_c string, near {found}")
+    # Each group of companies has found its own nearest.
+    near = F.sort_array(F.flatten(F.collect_list("near")))
+    return parts.groupBy("skey_c").agg(F.slice(near, 1, nearest).alias("near"))
 
 
 def count_near_rows(sets_c: DataFrame, sets_r: DataFrame, max_distance: float) -> DataFrame:

@@ -125,14 +125,12 @@ def match_job(
     """Run the cascade on prepared tables and write the match table.
 
     Residues are cached while the write runs and released afterwards.
-    Optionally also writes the fuzzy stage's scored candidates.
+    The fuzzy stage's scored candidates are kept in ``candidates_folder``, if given.
     """
-    res: CascadeResult = match_cascade(clients, registry, as_of, params, persist=True)
+    res: CascadeResult = match_cascade(clients, registry, as_of, params, persist=True, candidates_folder=candidates_folder)
     try:
         path = f"{out_folder}/matches"
         res.matches.write.mode("overwrite").parquet(path)
-        if candidates_folder:
-            res.fuzzy.candidates.write.mode("overwrite").parquet(candidates_folder)
     finally:
         res.release()
     return path
@@ -281,16 +279,14 @@ def incremental_run(
         if prepared_tables:
             save_tables(dict(zip(prepared_tables, (clients, registry))))
             clients, registry = map(spark.table, prepared_tables)
-        res = match_cascade(clients, registry, as_of, params, persist=True)
+        res = match_cascade(clients, registry, as_of, params, persist=True, candidates_folder=f"{work_folder}/candidates")
         try:
             res.matches.write.mode("overwrite").saveAsTable(staged)
-            cand = f"{work_folder}/candidates"
-            res.fuzzy.candidates.write.mode("overwrite").parquet(cand)
         finally:
             res.release()
         matches = spark.table(staged)
         new_ledger = update_ledger(
-            ledger, best_score_per_pair(spark.read.parquet(cand)), matches, as_of
+            ledger, best_score_per_pair(res.fuzzy.candidates), matches, as_of
         )
         at_run_time = history.where(F.col("match_time") == as_of_literal(as_of))
         at_run_time.write.mode("overwrite").saveAsTable(tables.earlier_rows(run_id))

@@ -108,6 +108,21 @@ def test_nearest_equal_the_cut_of_all_candidates(spark, monkeypatch):
     assert sorted(near.collect()) == sorted(every.collect())
 
 
+def test_companies_with_one_name_take_part_up_to_the_number_wanted(spark, monkeypatch):
+    clients = spark.createDataFrame([(f"c{i}", "atlas nord") for i in range(4)], "numero_personne_host string, raison_sociale string")
+    registry = spark.createDataFrame([(f"r{i:02}", "atlas nord") for i in range(50)] + [("r99", "atlas norda")], "bilid string, raison_sociale string")
+    taking_part = []
+
+    def watched(sets_c, rows_r, *args):
+        taking_part.append(rows_r.count())
+        return set_search.nearest_rows(sets_c, rows_r, *args)
+
+    monkeypatch.setattr(blocking, "nearest_rows", watched)
+    near = blocking.name_candidates(clients, registry, nearest=3).collect()
+    assert taking_part == [4]
+    assert sorted((r.numero_personne_host, r.bilid) for r in near) == [(f"c{i}", f"r{j:02}") for i in range(4) for j in range(3)]
+
+
 def test_search_lists_only_near_pairs(spark):
     # Every name shares bigrams with every other, but is near to itself alone.
     names = [f"societe {a}{b}{c}{d}{a}{c}{b}{d}" for a, b, c, d in zip("abcdefgh", "ijklmnop", "qrstuvwx", "yz012345")]
