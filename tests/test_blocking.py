@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from firmlink.params import MatchParams
 from firmlink.operators import blocking, set_search
 from firmlink.operators.estimates import candidate_volume_estimate
@@ -133,6 +135,32 @@ def test_search_lists_only_near_pairs(spark):
     assert {(r.skey_c, r.skey_r) for r in set_search.near_sets(sets, sets, 0.3).collect()} == {(r.skey, r.skey) for r in sets.collect()}
 
 
+def test_few_sets_are_compared_one_by_one(monkeypatch):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
+    names = sorted({"".join(draw.sample(words, 2)) for _ in range(3000)})
+    sets = [{n[i : i + 2] for i in range(len(n) - 1)} for n in names]
+    keys = ["".join(sorted(s)) for s in sets]
+    compared = []
+    members = set_search.SetBlock._near_members
+
+    def watched(self, grams, row, bunch, *args):
+        compared.append(8 * len(row))
+        return members(self, grams, row, bunch, *args)
+
+    monkeypatch.setattr(set_search.SetBlock, "_near_members", watched)
+    monkeypatch.setattr(set_search, "BUNCHES_AT_ONCE", 50)
+    block, found = set_search.SetBlock(keys), set()
+    grams, sizes = set_search.bigram_numbers(keys[:100])
+    starts = sizes.cumsum() - sizes
+    for some in set_search.alike(sizes):
+        together = [grams[starts[i] : starts[i] + sizes[i]] for i in some]
+        found |= {(int(some[r]), int(p), float(d)) for r, p, d in zip(*block.near(np.array(together), 0.5))}
+    distances = {(i, j): 1.0 - len(a & b) / len(a | b) for i, a in enumerate(sets[:100]) for j, b in enumerate(sets)}
+    assert found == {(i, j, d) for (i, j), d in distances.items() if d < 0.5}
+    assert sum(compared) < 100 * len(sets) / 4
+
+
 def test_rows_are_counted_per_client_set(spark):
     clients = spark.createDataFrame([("abbc",), ("xyyz",)], "skey string")
     companies = spark.createDataFrame([("abbc", 3), ("abbccd", 4), ("zz", 5)], "skey string, rows long")
